@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitcounts.operators import counts, reconcile
+from transitcounts.session import materialize
 from transitcounts.sources import reports as rp
 from transitcounts.sources.reports import K
 
@@ -29,16 +30,17 @@ class TripFacts:
 
     @cached_property
     def reports(self) -> DataFrame:
-        """Typed latest valid report per upload id."""
-        return rp.parse_reports(rp.latest_uploads(self.uploads))
+        """Typed latest valid report per upload id (without way points), materialised."""
+        return materialize(rp.parse_reports(rp.latest_uploads(self.uploads)))
 
     @cached_property
     def door_counts(self) -> DataFrame:
-        return counts.door_counts(self.reports)
+        """Distinct door counts, partitioned by trip key, materialised."""
+        return materialize(counts.door_counts(self.reports))
 
     @cached_property
     def primary(self) -> DataFrame:
-        return counts.primary_device(self.reports)
+        return materialize(counts.primary_device(self.reports))
 
     @cached_property
     def ranks(self) -> DataFrame:
@@ -46,7 +48,7 @@ class TripFacts:
 
     @cached_property
     def nominal(self) -> DataFrame:
-        return counts.nominal_stops(self.reports, self.ranks)
+        return materialize(counts.nominal_stops(self.reports, self.ranks))
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -56,7 +58,7 @@ class TripFacts:
     def assigned(self) -> DataFrame:
         """Door counts of trips with a primary, with their event numbers."""
         dc = self.door_counts.join(self.primary.select(*K), K, "left_semi")
-        return reconcile.assign_events(dc)
+        return materialize(reconcile.assign_events(dc))
 
     @cached_property
     def events(self) -> DataFrame:

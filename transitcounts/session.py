@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
+
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for.  AQE re-plans joins from runtime sizes
@@ -40,6 +44,37 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    return value or None
+    """The shared checkpoint folder of the session, if any.
+
+    Reads the folder the cluster names in `spark.checkpoint.dir`.  Only a
+    local session (tests, a single machine) without one gets a fresh folder
+    of its own; a cluster session without one gets none.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if not named and sc.master.startswith("local"):
+        named = tempfile.mkdtemp(prefix="transitcounts-ckpt-")
+    if named:
+        sc.setCheckpointDir(named)
+        return sc.getCheckpointDir()
+    return None
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of an intermediate that many later steps share.
+
+    Writes a reliable checkpoint (which survives lost executors and keeps
+    the data's partitioning) when a checkpoint folder is available;
+    otherwise keeps the rows persisted in memory and on disk, recomputable
+    from lineage.
+    """
+    if checkpoint_dir(df.sparkSession):
+        # Persist first so that writing the checkpoint does not compute the rows twice.
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = cached.checkpoint(eager=True)
+        cached.unpersist(blocking=False)
+        return out
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

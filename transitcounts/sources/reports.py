@@ -199,20 +199,75 @@ def report_checks(v: Column) -> list[tuple[str, Column]]:
     return checks
 
 
+def _and(*cols: Column) -> Column:
+    out = cols[0]
+    for c in cols[1:]:
+        out = out & c
+    return out
+
+
+def _count_ok(c: Column) -> Column:
+    return _and(_present(c), *[test(c[name]) for name, test in _COUNT_FIELDS])
+
+
+def _event_ok(e: Column) -> Column:
+    return _and(_present(e), _is_integer(e["after_stop_sequence"]), _is_number(e["latitude"]),
+                _is_number(e["longitude"]), _all(e["counting_sequences"], _count_ok))
+
+
+def _stop_time_ok(s: Column) -> Column:
+    stop = s["stop"]
+    return _and(_present(s), _is_integer(s["sequence"]), _is_integer(s["arrival_timestamp"]),
+                _is_integer(s["departure_timestamp"]), _present(stop),
+                _is_integer(stop["stop_id"]), _is_integer(stop["parent_id"]), _is_string(stop["name"]),
+                _is_number(stop["latitude"]), _is_number(stop["longitude"]),
+                _optional_string(stop["international_id"]),
+                _all(s["passenger_counting_events"], _event_ok))
+
+
+def report_ok(v: Column) -> Column:
+    """The whole schema check as one predicate (one pass per array level)."""
+    return _and(
+        v.isNotNull(), v["_corrupt"].isNull(),
+        _is_string(v["device_id"]), _is_string(v["vca_version"]), _is_string(v["vehicle_id"]),
+        _is_integer(v["vehicle_num_doors"]), _is_integer(v["direction"]), _is_integer(v["next_trip_id"]),
+        _is_integer(v["operation_day"]), _is_integer(v["trip_id"]), _is_string(v["headsign"]),
+        _present(v["line"]), _is_integer(v["line"]["line_id"]), _is_string(v["line"]["name"]),
+        _optional_string(v["line"]["international_id"]), _optional_string(v["international_id"]),
+        _absent_or_null(v["stop_times"]),
+        _all(v["counted_stop_times"], _stop_time_ok),
+        _all(v["unmatched_passenger_counting_events"], _event_ok))
+
+
+def _parsed_for_validation() -> Column:
+    return F.from_json(F.col("body"), VALIDATION_SCHEMA,
+                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+
+
+def _is_object_text() -> Column:
+    return F.ltrim(F.col("body")).startswith("{")
+
+
+def valid_uploads(uploads: DataFrame) -> DataFrame:
+    """The uploads that pass the report schema (input columns only)."""
+    ok = F.coalesce(report_ok(_parsed_for_validation()) & _is_object_text(), F.lit(False))
+    return uploads.where(ok)
+
+
 def validate_reports(uploads: DataFrame) -> DataFrame:
     """One row per upload: valid flag and the first failing path (null when valid).
 
     Keeps the input columns, adds `valid` and `reason`.  The body is parsed
-    once; a body that is not one JSON object fails with reason `body`.
+    once; a body that is not one JSON object fails with reason `body`.  The
+    per-path reason is only evaluated for uploads that fail.
     """
-    parsed = F.from_json(F.col("body"), VALIDATION_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
     v = F.col("_v")
     checks = report_checks(v)
-    not_object = v.isNull() | v["_corrupt"].isNotNull() | ~F.ltrim(F.col("body")).startswith("{")
-    reason = F.when(not_object, F.lit("body")).otherwise(
-        F.coalesce(*[F.when(~ok, F.lit(path)) for path, ok in checks]))
-    return (uploads.withColumn("_v", parsed)
+    not_object = v.isNull() | v["_corrupt"].isNotNull() | ~_is_object_text()
+    ok = F.coalesce(report_ok(v) & ~not_object, F.lit(False))
+    reason = (F.when(ok, F.lit(None).cast("string")).when(not_object, F.lit("body"))
+              .otherwise(F.coalesce(*[F.when(~c, F.lit(path)) for path, c in checks], F.lit("schema"))))
+    return (uploads.withColumn("_v", _parsed_for_validation())
             .withColumn("reason", reason)
             .withColumn("valid", F.col("reason").isNull())
             .drop("_v"))
@@ -224,7 +279,7 @@ def latest_uploads(uploads: DataFrame) -> DataFrame:
     The choice is a max over (received_at, body) per id, which Spark combines
     map-side, so at most one body per id and input partition is shuffled.
     """
-    valid = validate_reports(uploads).where("valid")
+    valid = valid_uploads(uploads)
     best = valid.groupBy("upload_guid").agg(F.max(F.struct("received_at", "body")).alias("_b"))
     return best.select("upload_guid", F.col("_b.received_at").alias("received_at"), F.col("_b.body").alias("body"))
 
