@@ -45,8 +45,13 @@ def terminal_coverage(door_counts: DataFrame, nominal: DataFrame) -> DataFrame:
     return _finding(no_first, FIRST_NOT_COUNTED).unionByName(_finding(no_last, LAST_NOT_COUNTED))
 
 
-def terminal_position(events: DataFrame, nominal: DataFrame) -> DataFrame:
-    """901/902: the earliest-ending event at the first or last stop lies over 500 m from it."""
+def terminal_position(events: DataFrame, nominal: DataFrame,
+                      order: tuple[str, ...] = ("end_ts", "device_id", "event_no")) -> DataFrame:
+    """901/902: the earliest-ending event at the first or last stop lies over 500 m from it.
+
+    `order` names the columns that pick the earliest-ending event (end time
+    first, then tie-breaks).
+    """
     last = nominal.groupBy(*K).agg(F.max("sequence").alias("last_seq"))
     nom = nominal.join(last, K).select(*K, "sequence", "last_seq", F.col("latitude").alias("s_lat"),
                                         F.col("longitude").alias("s_lon"))
@@ -54,7 +59,7 @@ def terminal_position(events: DataFrame, nominal: DataFrame) -> DataFrame:
     ev = ev.where((F.col("sequence") == 1) | (F.col("sequence") == F.col("last_seq")))
     pick = ev.groupBy(*K, "sequence", "last_seq").agg(F.min_by(
         F.struct("latitude", "longitude", "s_lat", "s_lon"),
-        F.struct("end_ts", "device_id", "event_no")).alias("_e"))
+        F.struct(*order)).alias("_e"))
     far = pick.where(haversine_m(F.col("_e.latitude"), F.col("_e.longitude"),
                                  F.col("_e.s_lat"), F.col("_e.s_lon")) > MAX_TERMINAL_DISTANCE_M)
     first = _finding(far.where(F.col("sequence") == 1), FIRST_POSITION)
@@ -62,6 +67,25 @@ def terminal_position(events: DataFrame, nominal: DataFrame) -> DataFrame:
     return first.unionByName(lastf)
 
 
+def list_terminal_coverage(rows: DataFrame, nominal: DataFrame) -> DataFrame:
+    """801/802 on an event list: no listed event at sequence 1, or at the last nominal sequence."""
+    return terminal_coverage(rows.where(F.col("sequence").isNotNull()), nominal)
+
+
+def door_mismatch(counted: DataFrame, headers: DataFrame) -> DataFrame:
+    """903 for trips whose counted door ids (`doors`, an array) differ from '1'..'n'."""
+    n = F.col("vehicle_num_doors")
+    expected = F.when(n >= 1, F.array_join(F.array_sort(
+        F.transform(F.sequence(F.lit(1), n), lambda x: x.cast("string"))), ",")).otherwise(F.lit(""))
+    j = headers.select(*K, expected.alias("expected")).join(
+        counted.select(*K, F.array_join(F.array_sort("doors"), ",").alias("counted")), K)
+    bad = j.where(F.col("counted") != F.col("expected"))
+    return bad.select(
+        *K, F.lit(DOOR_MISMATCH_CODE).alias("log_code"), F.lit(ERROR).alias("log_level"),
+        F.format_string("Counted door IDs (%s) does not match the expected door IDs (%s)",
+                        F.col("counted"), F.col("expected")).alias("log_message"))
+
+
 def door_coverage(door_counts: DataFrame, nominal: DataFrame, stop_counts: DataFrame,
                   headers: DataFrame) -> DataFrame:
     """903: counted door ids (journey rules) differ from '1'..'n' of the vehicle."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitcounts.operators import counts, reconcile
-from transitcounts.session import materialize
+from transitcounts.session import keep, materialize
 from transitcounts.sources import reports as rp
 from transitcounts.sources.reports import K
 
@@ -40,7 +40,7 @@ class TripFacts:
 
     @cached_property
     def primary(self) -> DataFrame:
-        return materialize(counts.primary_device(self.reports))
+        return keep(counts.primary_device(self.reports))
 
     @cached_property
     def ranks(self) -> DataFrame:
@@ -48,7 +48,7 @@ class TripFacts:
 
     @cached_property
     def nominal(self) -> DataFrame:
-        return materialize(counts.nominal_stops(self.reports, self.ranks))
+        return keep(counts.nominal_stops(self.reports, self.ranks))
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -58,7 +58,7 @@ class TripFacts:
     def assigned(self) -> DataFrame:
         """Door counts of trips with a primary, with their event numbers."""
         dc = self.door_counts.join(self.primary.select(*K), K, "left_semi")
-        return materialize(reconcile.assign_events(dc))
+        return keep(reconcile.assign_events(dc))
 
     @cached_property
     def events(self) -> DataFrame:

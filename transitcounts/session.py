@@ -78,3 +78,12 @@ def materialize(df: DataFrame) -> DataFrame:
         cached.unpersist(blocking=False)
         return out
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Cache an intermediate that several later steps read, without running it now.
+
+    The first action fills the cache; a lost executor's blocks are
+    recomputed from lineage, which here starts at a checkpointed input.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
