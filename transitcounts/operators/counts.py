@@ -31,19 +31,21 @@ def _count_fields(c) -> list:
     ]
 
 
-def door_counts(reports: DataFrame, partition: bool = True) -> DataFrame:
+def door_counts(reports: DataFrame, partition: bool = True, carry: list[str] | None = None) -> DataFrame:
     """Flatten typed reports into distinct door counts.
 
     Matched rows carry their stop and scheduled times (0 read as null);
     unmatched rows carry `after_stop_sequence` and null stop columns.
     Rows equal in every column appear once, which also drops a report
-    re-sent under another id.
+    re-sent under another id.  `carry` names report columns to keep on
+    every row (they take part in the distinct).
     """
-    base = reports.select(*K, "device_id", "r")
-    st = base.select(*K, "device_id", F.explode("r.counted_stop_times").alias("st"))
-    ev = st.select(*K, "device_id", "st", F.explode("st.passenger_counting_events").alias("e"))
-    matched = ev.select(*K, "device_id", "st", "e", F.explode("e.counting_sequences").alias("c")).select(
-        *K, "device_id",
+    carry = list(carry or [])
+    base = reports.select(*K, "device_id", "r", *carry)
+    st = base.select(*K, "device_id", *carry, F.explode("r.counted_stop_times").alias("st"))
+    ev = st.select(*K, "device_id", *carry, "st", F.explode("st.passenger_counting_events").alias("e"))
+    matched = ev.select(*K, "device_id", *carry, "st", "e", F.explode("e.counting_sequences").alias("c")).select(
+        *K, "device_id", *carry,
         F.col("st.stop.stop_id").alias("stop_id"), F.col("st.stop.parent_id").alias("parent_id"),
         F.col("st.sequence").alias("sequence"),
         zero_as_null(F.col("st.arrival_timestamp")).alias("scheduled_arrival"),
@@ -52,9 +54,9 @@ def door_counts(reports: DataFrame, partition: bool = True) -> DataFrame:
         F.col("e.latitude").alias("latitude"), F.col("e.longitude").alias("longitude"),
         *_count_fields(F.col("c")),
     )
-    un = base.select(*K, "device_id", F.explode("r.unmatched_passenger_counting_events").alias("e"))
-    unmatched = un.select(*K, "device_id", "e", F.explode("e.counting_sequences").alias("c")).select(
-        *K, "device_id",
+    un = base.select(*K, "device_id", *carry, F.explode("r.unmatched_passenger_counting_events").alias("e"))
+    unmatched = un.select(*K, "device_id", *carry, "e", F.explode("e.counting_sequences").alias("c")).select(
+        *K, "device_id", *carry,
         F.lit(None).cast("bigint").alias("stop_id"), F.lit(None).cast("bigint").alias("parent_id"),
         F.lit(None).cast("int").alias("sequence"),
         F.lit(None).cast("bigint").alias("scheduled_arrival"), F.lit(None).cast("bigint").alias("scheduled_departure"),
