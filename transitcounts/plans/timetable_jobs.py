@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from transitcounts.operators import edits
 from transitcounts.operators import timetable as tt
 from transitcounts.session import table
+from transitcounts.sinks import x10_writer
 from transitcounts.sources import x10
 
 
@@ -196,3 +197,9 @@ def x10_column_edits(spark, data_dir):
                                  "rec_ort", "ORT_POS_HOEHE")
     return edited.where(F.col("kind") == "rec_ort").select(
         "delivery_id", "file_name", "line_no", "columns", "types", "values")
+
+
+def write_x10_tables(spark, data_dir):
+    """Every delivered file rendered back to X10 text lines from its parsed records."""
+    t = _tt(spark, data_dir)
+    return x10_writer.render_x10(t.recs, t.lines)
