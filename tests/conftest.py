@@ -15,6 +15,8 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "6g")
         .config("spark.checkpoint.dir", ckpt)
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
