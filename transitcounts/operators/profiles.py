@@ -197,7 +197,9 @@ def merge_devices(records: DataFrame, consider_time: bool = True) -> DataFrame:
         merged = F.transform(acc, lambda a, j: F.when(j == idx - 1, combine_events(a, e)).otherwise(a))
         return F.when((e["rank"] == 1) | (idx == 0), appended).otherwise(merged)
 
-    out = grouped.select(*K, F.aggregate("evs", _typed_empty(EVENT_TYPE), step).alias("evs"))
+    # A position that only one event occupies needs no fold.
+    folded = F.when(F.size("evs") == 1, F.col("evs")).otherwise(F.aggregate("evs", _typed_empty(EVENT_TYPE), step))
+    out = grouped.select(*K, folded.alias("evs"))
     return out.select(*K, F.explode("evs").alias("ev"))
 
 
@@ -219,7 +221,12 @@ def coalesce_neighbours(merged: DataFrame) -> DataFrame:
         return F.when(hit, F.concat(F.slice(acc, 1, n - 1), F.array(combine_events(last, e))))\
             .otherwise(F.concat(acc, F.array(e)))
 
-    folded = F.when(F.col("_devices") > 1, F.aggregate("evs", _typed_empty(EVENT_TYPE), step)).otherwise(F.col("evs"))
+    # Only a list with two neighbours at one position can change; others pass as they are.
+    evs = F.col("evs")
+    touching = F.exists(F.sequence(F.lit(1), F.greatest(F.size(evs) - 1, F.lit(1))),
+                        lambda i: same_position(F.get(evs, i - 1), F.get(evs, i)))
+    folded = F.when((F.col("_devices") > 1) & F.coalesce(touching, F.lit(False)),
+                    F.aggregate("evs", _typed_empty(EVENT_TYPE), step)).otherwise(evs)
     return per_trip.select(*K, F.explode(folded).alias("ev"))
 
 

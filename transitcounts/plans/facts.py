@@ -44,7 +44,7 @@ class TripFacts:
 
     @cached_property
     def ranks(self) -> DataFrame:
-        return counts.secondary_devices(self.reports, self.primary)
+        return keep(counts.secondary_devices(self.reports, self.primary))
 
     @cached_property
     def nominal(self) -> DataFrame:
@@ -52,7 +52,7 @@ class TripFacts:
 
     @cached_property
     def headers(self) -> DataFrame:
-        return counts.trip_headers(self.reports, self.primary, self.nominal)
+        return keep(counts.trip_headers(self.reports, self.primary, self.nominal))
 
     @cached_property
     def assigned(self) -> DataFrame:
@@ -62,7 +62,7 @@ class TripFacts:
 
     @cached_property
     def events(self) -> DataFrame:
-        return reconcile.sessionize_events(self.assigned)
+        return keep(reconcile.sessionize_events(self.assigned))
 
     @cached_property
     def hosts(self) -> DataFrame:
@@ -70,7 +70,7 @@ class TripFacts:
 
     @cached_property
     def conflicts(self) -> DataFrame:
-        return reconcile.door_conflicts(self.assigned, self.hosts)
+        return keep(reconcile.door_conflicts(self.assigned, self.hosts))
 
     @cached_property
     def stop_counts(self) -> DataFrame:
