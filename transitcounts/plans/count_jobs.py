@@ -129,6 +129,16 @@ def late_uploads(spark, data_dir):
     return quality.late_uploads(rp.latest_upload_keys(uploads(spark, data_dir)))
 
 
+# Reference SQL: each upload with the daily batch (ending 03:00 Europe/Berlin) that takes it.
+BATCH_LEDGER_SQL = """
+SELECT upload_guid, received_at,
+       strftime(CAST(CAST(timezone('Europe/Berlin', received_at) - INTERVAL 3 HOUR - INTERVAL 1 MICROSECOND
+                          AS DATE) + INTERVAL 1 DAY AS DATE), '%Y%m%d') || '030000' AS archive_name,
+       'Archive' AS status
+FROM count_uploads
+"""
+
+
 def batch_ledger(spark, data_dir):
     return quality.batch_ledger(uploads(spark, data_dir))
 
@@ -142,6 +152,28 @@ def unknown_object_classes(spark, data_dir):
     return master.unknown_object_classes(facts(spark, data_dir).door_counts, table(spark, data_dir, "object_classes"))
 
 
+# Reference SQL (DuckDB, tables as views): vehicles whose trimmed door count is an integer.
+REFRESH_MASTER_DATA_SQL = """
+SELECT name, CAST(regexp_replace(num_doors, '^\\s+|\\s+$', '', 'g') AS INTEGER) AS num_doors
+FROM fleet_vehicles
+WHERE regexp_full_match(regexp_replace(num_doors, '^\\s+|\\s+$', '', 'g'), '[+-]?[0-9]+')
+"""
+
+# Reference SQL: vehicle and object-class lists numbered by name, then value.
+MASTER_DATA_LISTS_SQL = """
+WITH v AS (
+    SELECT 'vehicle' AS kind, name,
+           CAST(CAST(regexp_replace(num_doors, '^\\s+|\\s+$', '', 'g') AS INTEGER) AS VARCHAR) AS value
+    FROM fleet_vehicles
+    WHERE regexp_full_match(regexp_replace(num_doors, '^\\s+|\\s+$', '', 'g'), '[+-]?[0-9]+')),
+o AS (SELECT 'object_class' AS kind, name, description AS value FROM object_classes),
+u AS (SELECT * FROM v UNION ALL SELECT * FROM o)
+SELECT kind, CAST(row_number() OVER (PARTITION BY kind ORDER BY name, value NULLS FIRST) AS INTEGER) AS position,
+       name, value
+FROM u
+"""
+
+
 def refresh_master_data(spark, data_dir):
     vehicles, _ = master.vehicles(table(spark, data_dir, "fleet_vehicles"))
     return vehicles

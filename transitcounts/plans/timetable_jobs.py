@@ -51,6 +51,47 @@ def _tt(spark: SparkSession, data_dir: str) -> Timetable:
     return Timetable(table(spark, data_dir, "x10_lines"))
 
 
+# Reference SQL (DuckDB, tables as views): required files each delivery lacks.
+DELIVERY_CHECK_SQL = """
+WITH d AS (SELECT DISTINCT delivery_id FROM x10_lines),
+req AS (SELECT unnest(['rec_ort.x10', 'rec_lid.x10', 'lid_verlauf.x10', 'firmenkalender.x10',
+                       'sel_fzt_feld.x10', 'ort_hztf.x10', 'rec_frt_hzt.x10', 'rec_frt.x10']) AS missing_file),
+present AS (SELECT DISTINCT delivery_id, lower(file_name) AS f FROM x10_lines)
+SELECT d.delivery_id, req.missing_file
+FROM d CROSS JOIN req
+WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.delivery_id = d.delivery_id AND p.f = req.missing_file)
+"""
+
+# Reference SQL: files whose declared end count is missing or differs from their record lines.
+X10_COUNT_AUDIT_SQL = """
+WITH s AS (
+    SELECT delivery_id, file_name, line_no, line, trim(split_part(line, ';', 1)) AS tag FROM x10_lines),
+r AS (SELECT delivery_id, file_name, count(*) FILTER (WHERE tag = 'rec') AS records FROM s GROUP BY ALL),
+e AS (SELECT delivery_id, file_name, TRY_CAST(trim(split_part(line, ';', 2)) AS BIGINT) AS declared,
+             row_number() OVER (PARTITION BY delivery_id, file_name ORDER BY line_no) AS rn
+      FROM s WHERE tag = 'end')
+SELECT r.delivery_id, r.file_name, r.records, e.declared
+FROM r LEFT JOIN e ON r.delivery_id = e.delivery_id AND r.file_name = e.file_name AND e.rn = 1
+WHERE e.declared IS NULL OR e.declared <> r.records
+"""
+
+# Reference SQL: day type of each calendar day of each delivery, first row in line order winning.
+DAY_TYPES_SQL = """
+WITH s AS (
+    SELECT delivery_id, file_name, line_no, list_transform(string_split(line, ';'), lambda x: trim(x)) AS parts
+    FROM x10_lines WHERE lower(file_name) = 'firmenkalender.x10'),
+h AS (SELECT delivery_id, file_name, arg_min(parts, line_no) AS atr FROM s WHERE parts[1] = 'atr' GROUP BY ALL),
+v AS (
+    SELECT s.delivery_id, s.line_no,
+           TRY_CAST(s.parts[list_position(h.atr, 'BETRIEBSTAG')] AS INTEGER) AS operation_day,
+           TRY_CAST(s.parts[list_position(h.atr, 'TAGESART_NR')] AS INTEGER) AS day_type
+    FROM s JOIN h ON s.delivery_id = h.delivery_id AND s.file_name = h.file_name
+    WHERE s.parts[1] = 'rec')
+SELECT delivery_id, operation_day, arg_min(day_type, line_no) AS day_type
+FROM v WHERE operation_day IS NOT NULL GROUP BY ALL
+"""
+
+
 def build_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated stop times of every complete delivery, all calendar days."""
     return _tt(spark, data_dir).stop_times()
