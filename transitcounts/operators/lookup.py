@@ -36,11 +36,17 @@ def searchable_stations(stops_df: DataFrame, starting: DataFrame) -> DataFrame:
 
 
 def station_search(requests: DataFrame, stations: DataFrame) -> DataFrame:
-    """Best station matches (score > 0.5, at most 30) for every 'stops' request."""
-    q = requests.where((F.col("kind") == "stops") & F.col("name_query").isNotNull()).select(
+    """Best station matches (score > 0.5, at most 30) for every 'stops' request.
+
+    Search texts repeat across requests, so each distinct normalised text
+    is scored and ranked once and the ranking is joined back to its
+    requests; the similarity UDF sees every (text, admissible station) pair
+    exactly once, and a popular text costs no more than a rare one.
+    """
+    req = requests.where((F.col("kind") == "stops") & F.col("name_query").isNotNull()).select(
         "request_id", F.coalesce("only_starting", F.lit(False)).alias("only_starting"),
         normalize_name(F.col("name_query")).alias("q"))
-    q = q.withColumn("q_len", F.length("q"))
+    q = req.select("only_starting", "q").distinct().withColumn("q_len", F.length("q"))
     # Admissible station lengths L: 3*min(L, q_len) > max(L, q_len); an empty
     # query only pairs with an empty name (two empty strings score 1).
     lo = F.floor(F.col("q_len") / 3) + 1
@@ -49,10 +55,11 @@ def station_search(requests: DataFrame, stations: DataFrame) -> DataFrame:
         F.when(F.col("q_len") == 0, F.array(F.lit(0))).otherwise(F.sequence(lo.cast("int"), hi.cast("int")))))
     pairs = q.join(stations, ["only_starting", "norm_len"])
     scored = pairs.withColumn("score", similarity(F.col("norm"), F.col("q"))).where(F.col("score") > MIN_SCORE)
-    w = Window.partitionBy("request_id").orderBy(F.col("score").desc(), "parent_id", "name")
+    w = Window.partitionBy("only_starting", "q").orderBy(F.col("score").desc(), "parent_id", "name")
     ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= MAX_STATION_MATCHES)
-    return ranked.select("request_id", F.col("rank").cast("int"), "parent_id", "name", "score",
-                         "latitude", "longitude")
+    answers = req.join(ranked, ["only_starting", "q"])
+    return answers.select("request_id", F.col("rank").cast("int"), "parent_id", "name", "score",
+                          "latitude", "longitude")
 
 
 def search_misses(requests: DataFrame, matches: DataFrame) -> DataFrame:
