@@ -15,6 +15,10 @@ CASES = {
     "delivery_check": (timetable_jobs.delivery_check, timetable_jobs.DELIVERY_CHECK_SQL),
     "x10_count_audit": (timetable_jobs.x10_count_audit, timetable_jobs.X10_COUNT_AUDIT_SQL),
     "day_types": (timetable_jobs.day_types, timetable_jobs.DAY_TYPES_SQL),
+    "lines": (timetable_jobs.lines, timetable_jobs.LINES_SQL),
+    "variant_directions": (timetable_jobs.variant_directions, timetable_jobs.VARIANT_DIRECTIONS_SQL),
+    "through_links": (timetable_jobs.through_links, timetable_jobs.THROUGH_LINKS_SQL),
+    "run_times": (timetable_jobs.run_times, timetable_jobs.RUN_TIMES_SQL),
 }
 TABLES = ["x10_lines", "count_uploads", "fleet_vehicles", "object_classes", "lookup_requests"]
 
@@ -31,7 +35,7 @@ def _rows(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_reference_sql(spark, data_root, sf, name):
     data_dir = os.path.join(data_root, sf)

@@ -92,6 +92,85 @@ FROM v WHERE operation_day IS NOT NULL GROUP BY ALL
 """
 
 
+def _x10_records_sql(file_name: str) -> str:
+    """CTE text: `r` holds the record lines of one X10 file kind with their file's column names.
+
+    Fields split at ';' outside double quotes, are trimmed, lose one pair of
+    outer quotes ("" inside stands for one quote), and the token NULL is null.
+    """
+    return f"""
+WITH raw AS (
+    SELECT delivery_id, file_name, line_no,
+           regexp_extract_all(';' || line, ';\\s*("(?:[^"]|"")*"|[^;]*)', 1) AS f
+    FROM x10_lines WHERE lower(file_name) = '{file_name}'),
+cells AS (
+    SELECT delivery_id, file_name, line_no, trim(f[1]) AS tag,
+           list_transform(f[2:], lambda x: CASE
+               WHEN trim(x) = 'NULL' THEN NULL
+               WHEN length(trim(x)) >= 2 AND starts_with(trim(x), '"') AND ends_with(trim(x), '"')
+                   THEN replace(trim(x)[2:-2], '""', '"')
+               ELSE trim(x) END) AS v
+    FROM raw),
+h AS (SELECT delivery_id, file_name, first(v ORDER BY line_no) AS atr FROM cells WHERE tag = 'atr' GROUP BY ALL),
+r AS (SELECT c.delivery_id, c.line_no, c.v, h.atr
+      FROM cells c JOIN h ON c.delivery_id = h.delivery_id AND c.file_name = h.file_name
+      WHERE c.tag = 'rec')
+"""
+
+
+def _int_sql(expr: str) -> str:
+    return f"CASE WHEN regexp_full_match({expr}, '[+-]?[0-9]+') THEN CAST({expr} AS BIGINT) END"
+
+
+def _col_sql(name: str) -> str:
+    return f"v[list_position(atr, '{name}')]"
+
+
+# Reference SQL: one line per (delivery, LI_NR), first row winning, default dialect.
+LINES_SQL = _x10_records_sql("rec_lid.x10") + f"""
+, t AS (
+    SELECT delivery_id, line_no, {_int_sql(_col_sql("LI_NR"))} AS line_id, {_col_sql("LIDNAME")} AS name,
+           CASE WHEN list_position(atr, 'LinienID') > 0 THEN {_col_sql("LinienID")} END AS international_id
+    FROM r)
+SELECT delivery_id, line_id, first(name ORDER BY line_no) AS name,
+       first(international_id ORDER BY line_no) AS international_id
+FROM t WHERE line_id IS NOT NULL GROUP BY delivery_id, line_id
+"""
+
+# Reference SQL: direction of each line variant, first row winning.
+VARIANT_DIRECTIONS_SQL = _x10_records_sql("rec_lid.x10") + f"""
+, t AS (
+    SELECT delivery_id, line_no, {_int_sql(_col_sql("LI_NR"))} AS line_id, {_col_sql("STR_LI_VAR")} AS variant,
+           CAST({_int_sql(_col_sql("LI_RI_NR"))} AS INTEGER) AS direction
+    FROM r)
+SELECT delivery_id, line_id, variant, first(direction ORDER BY line_no) AS direction
+FROM t WHERE line_id IS NOT NULL AND variant IS NOT NULL GROUP BY delivery_id, line_id, variant
+"""
+
+# Reference SQL: successor trip of each linked trip, last row winning.
+THROUGH_LINKS_SQL = _x10_records_sql("rec_frt_durchbindung.x10") + f"""
+, t AS (
+    SELECT delivery_id, line_no, {_int_sql(_col_sql("FRT_FID1"))} AS trip_id,
+           {_int_sql(_col_sql("FRT_FID2"))} AS next_trip_id
+    FROM r)
+SELECT delivery_id, trip_id, last(next_trip_id ORDER BY line_no) AS next_trip_id
+FROM t WHERE trip_id IS NOT NULL GROUP BY delivery_id, trip_id
+"""
+
+# Reference SQL: run time per timing group and stop pair (both stop points), last row winning.
+RUN_TIMES_SQL = _x10_records_sql("sel_fzt_feld.x10") + f"""
+, t AS (
+    SELECT delivery_id, line_no, {_int_sql(_col_sql("FGR_NR"))} AS timing_group,
+           {_int_sql(_col_sql("ORT_NR"))} AS from_stop_id, {_int_sql(_col_sql("SEL_ZIEL"))} AS to_stop_id,
+           {_int_sql(_col_sql("SEL_FZT"))} AS seconds,
+           {_int_sql(_col_sql("ONR_TYP_NR"))} AS from_type, {_int_sql(_col_sql("SEL_ZIEL_TYP"))} AS to_type
+    FROM r)
+SELECT delivery_id, timing_group, from_stop_id, to_stop_id, last(seconds ORDER BY line_no) AS seconds
+FROM t WHERE from_type = 1 AND to_type = 1
+GROUP BY delivery_id, timing_group, from_stop_id, to_stop_id
+"""
+
+
 def build_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated stop times of every complete delivery, all calendar days."""
     return _tt(spark, data_dir).stop_times()
