@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from transitcounts.operators import profiles, quality, reconcile
 from transitcounts.plans.count_jobs import facts
 from transitcounts.plans.facts import TripFacts
-from transitcounts.session import keep, materialize
+from transitcounts.session import materialize
 from transitcounts.sinks import messages
 from transitcounts.sources.reports import K
 
@@ -60,17 +60,17 @@ class ProfileExport:
     @cached_property
     def _listed_and_dropped(self) -> tuple[DataFrame, DataFrame | None]:
         if self.profile == EVENT:
-            return keep(profiles.event_profile_list(self.records)), None
+            return materialize(profiles.event_profile_list(self.records)), None
         ok = self.records.join(self.f.conflicts.select(*K).distinct(), K, "left_anti")
         listed, dropped = profiles.journey_stop_events(ok, self.f.nominal)
-        return keep(listed), dropped
+        return materialize(listed), dropped
 
     @cached_property
     def conflict_keys(self) -> DataFrame:
         if self.profile == EVENT:
             listed, _ = self._listed_and_dropped
-            return keep(listed.where(F.col("ev.conflict")).select(*K).distinct())
-        return keep(self.f.conflicts.select(*K).distinct())
+            return materialize(listed.where(F.col("ev.conflict")).select(*K).distinct())
+        return materialize(self.f.conflicts.select(*K).distinct())
 
     @cached_property
     def listed(self) -> DataFrame:
@@ -81,14 +81,14 @@ class ProfileExport:
     @cached_property
     def trips(self) -> DataFrame:
         """Keys of the trips in `listed`."""
-        return keep(self.listed.select(*K).distinct())
+        return materialize(self.listed.select(*K).distinct())
 
     @cached_property
     def findings(self) -> DataFrame:
         """Terminal and door findings, checked before gap filling."""
         rows = profiles.event_rows(self.listed)
         nominal = self.f.nominal.join(self.trips, K, "left_semi")
-        return keep(quality.findings(
+        return materialize(quality.findings(
             quality.list_terminal_coverage(rows, nominal),
             quality.terminal_position(rows, nominal, order=("end_us", "rank", "no")),
             quality.door_mismatch(profiles.counted_doors(self.listed), self.f.headers)))
@@ -97,7 +97,7 @@ class ProfileExport:
     def _filled(self) -> tuple[DataFrame, DataFrame]:
         uncounted = profiles.uncounted_nominal(self.listed, self.f.nominal.join(self.trips, K, "left_semi"))
         placeholders, bad = reconcile.fill_stops(uncounted, self.f.nominal)
-        return keep(placeholders), bad
+        return materialize(placeholders), bad
 
     @cached_property
     def missing_times(self) -> DataFrame:
@@ -107,7 +107,7 @@ class ProfileExport:
         if self.profile == JOURNEY:
             h = self.f.headers.where(F.col("departure_ts").isNull() | F.col("arrival_ts").isNull())
             keys = keys.unionByName(h.join(self.trips, K, "left_semi").select(*K))
-        return keep(keys.distinct())
+        return materialize(keys.distinct())
 
     @cached_property
     def ordered(self) -> DataFrame:
@@ -115,12 +115,12 @@ class ProfileExport:
         placeholders, _ = self._filled
         listed = self.listed.join(self.missing_times, K, "left_anti")
         placeholders = placeholders.join(self.missing_times, K, "left_anti")
-        return keep(profiles.repaired_order(listed, placeholders))
+        return materialize(profiles.repaired_order(listed, placeholders))
 
     @cached_property
     def verdicts(self) -> DataFrame:
         trips = self.trips.join(self.missing_times, K, "left_anti")
-        return keep(quality.trip_verdicts(trips, self.findings))
+        return materialize(quality.trip_verdicts(trips, self.findings))
 
     @cached_property
     def rejects(self) -> DataFrame:

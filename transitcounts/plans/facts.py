@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitcounts.operators import counts, reconcile
-from transitcounts.session import keep, materialize
+from transitcounts.session import materialize
 from transitcounts.sources import reports as rp
 from transitcounts.sources.reports import K
 
@@ -40,29 +40,29 @@ class TripFacts:
 
     @cached_property
     def primary(self) -> DataFrame:
-        return keep(counts.primary_device(self.reports))
+        return materialize(counts.primary_device(self.reports))
 
     @cached_property
     def ranks(self) -> DataFrame:
-        return keep(counts.secondary_devices(self.reports, self.primary))
+        return materialize(counts.secondary_devices(self.reports, self.primary))
 
     @cached_property
     def nominal(self) -> DataFrame:
-        return keep(counts.nominal_stops(self.reports, self.ranks))
+        return materialize(counts.nominal_stops(self.reports, self.ranks))
 
     @cached_property
     def headers(self) -> DataFrame:
-        return keep(counts.trip_headers(self.reports, self.primary, self.nominal))
+        return materialize(counts.trip_headers(self.reports, self.primary, self.nominal))
 
     @cached_property
     def assigned(self) -> DataFrame:
         """Door counts of trips with a primary, with their event numbers."""
         dc = self.door_counts.join(self.primary.select(*K), K, "left_semi")
-        return keep(reconcile.assign_events(dc))
+        return materialize(reconcile.assign_events(dc))
 
     @cached_property
     def events(self) -> DataFrame:
-        return keep(reconcile.sessionize_events(self.assigned))
+        return materialize(reconcile.sessionize_events(self.assigned))
 
     @cached_property
     def hosts(self) -> DataFrame:
@@ -70,7 +70,7 @@ class TripFacts:
 
     @cached_property
     def conflicts(self) -> DataFrame:
-        return keep(reconcile.door_conflicts(self.assigned, self.hosts))
+        return materialize(reconcile.door_conflicts(self.assigned, self.hosts))
 
     @cached_property
     def stop_counts(self) -> DataFrame:

@@ -67,9 +67,11 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of an intermediate that many later steps share.
 
     Writes a reliable checkpoint (which survives lost executors and keeps
-    the data's partitioning) when a checkpoint folder is available;
-    otherwise keeps the rows persisted in memory and on disk, recomputable
-    from lineage.
+    the data's partitioning) when a checkpoint folder is available.  Later
+    plans then start from a scan of the checkpoint, so they stay small
+    however many folds and joins produced the rows, and nothing stays
+    registered in the session's cache.  Without a checkpoint folder the
+    rows are persisted on local disk, recomputable from lineage.
     """
     if checkpoint_dir(df.sparkSession):
         # Persist first so that writing the checkpoint does not compute the rows twice.
@@ -77,13 +79,5 @@ def materialize(df: DataFrame) -> DataFrame:
         out = cached.checkpoint(eager=True)
         cached.unpersist(blocking=False)
         return out
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return df.persist(StorageLevel.DISK_ONLY)
 
-
-def keep(df: DataFrame) -> DataFrame:
-    """Cache an intermediate that several later steps read, without running it now.
-
-    The first action fills the cache; a lost executor's blocks are
-    recomputed from lineage, which here starts at a checkpointed input.
-    """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
