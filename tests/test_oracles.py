@@ -19,6 +19,8 @@ CASES = {
     "variant_directions": (timetable_jobs.variant_directions, timetable_jobs.VARIANT_DIRECTIONS_SQL),
     "through_links": (timetable_jobs.through_links, timetable_jobs.THROUGH_LINKS_SQL),
     "run_times": (timetable_jobs.run_times, timetable_jobs.RUN_TIMES_SQL),
+    "stops": (timetable_jobs.stops, timetable_jobs.STOPS_SQL),
+    "station_centroids": (timetable_jobs.station_centroids, timetable_jobs.STATION_CENTROIDS_SQL),
 }
 TABLES = ["x10_lines", "count_uploads", "fleet_vehicles", "object_classes", "lookup_requests"]
 

@@ -171,6 +171,46 @@ GROUP BY delivery_id, timing_group, from_stop_id, to_stop_id
 """
 
 
+def _coordinate_sql(expr: str) -> str:
+    """Packed DDDMMSSsss text -> decimal degrees; under 7 characters or null is 0.0."""
+    digits = f"lpad(ltrim({expr}, '+-'), 10, '0')"
+    value = (f"(CAST(substr({digits}, 1, 3) AS DOUBLE) + CAST(substr({digits}, 4, 2) AS DOUBLE) / 60"
+             f" + CAST(substr({digits}, 6, 5) AS DOUBLE) / 1000 / 3600)")
+    return (f"CASE WHEN {expr} IS NULL OR length({expr}) < 7 THEN 0.0 "
+            f"WHEN starts_with({expr}, '-') THEN -{value} ELSE {value} END")
+
+
+# Reference SQL: stop points (type 1) of each delivery, last row per id winning, coordinates decoded.
+STOPS_SQL = _x10_records_sql("rec_ort.x10") + f"""
+, t AS (
+    SELECT delivery_id, line_no, {_int_sql(_col_sql("ORT_NR"))} AS stop_id,
+           {_int_sql(_col_sql("ONR_TYP_NR"))} AS stop_type,
+           {_int_sql(_col_sql("ORT_REF_ORT"))} AS parent_id, {_col_sql("ORT_REF_ORT_NAME")} AS name,
+           {_coordinate_sql(_col_sql("ORT_POS_BREITE"))} AS latitude,
+           {_coordinate_sql(_col_sql("ORT_POS_LAENGE"))} AS longitude,
+           CASE WHEN list_position(atr, 'HST_NR_INTERNATIONAL') > 0 THEN {_col_sql("HST_NR_INTERNATIONAL")}
+                WHEN list_position(atr, 'ORT_GLOBAL_ID') > 0 THEN {_col_sql("ORT_GLOBAL_ID")} END AS international_id
+    FROM r)
+SELECT delivery_id, stop_id, last(parent_id ORDER BY line_no) AS parent_id, last(name ORDER BY line_no) AS name,
+       last(latitude ORDER BY line_no) AS latitude, last(longitude ORDER BY line_no) AS longitude,
+       last(international_id ORDER BY line_no) AS international_id
+FROM t WHERE stop_type = 1 AND stop_id IS NOT NULL GROUP BY delivery_id, stop_id
+"""
+
+# Reference SQL: mean position of each station (parent id and name) over stops of complete deliveries.
+STATION_CENTROIDS_SQL = """
+WITH complete AS (
+    SELECT delivery_id FROM x10_lines
+    WHERE lower(file_name) IN ('rec_ort.x10', 'rec_lid.x10', 'lid_verlauf.x10', 'firmenkalender.x10',
+                               'sel_fzt_feld.x10', 'ort_hztf.x10', 'rec_frt_hzt.x10', 'rec_frt.x10')
+    GROUP BY delivery_id HAVING count(DISTINCT lower(file_name)) = 8),
+s AS (""" + STOPS_SQL.replace("\n", "\n    ") + """)
+SELECT parent_id, name, avg(latitude) AS latitude, avg(longitude) AS longitude, count(*) AS stop_count
+FROM s WHERE delivery_id IN (SELECT delivery_id FROM complete)
+GROUP BY parent_id, name
+"""
+
+
 def build_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated stop times of every complete delivery, all calendar days."""
     return _tt(spark, data_dir).stop_times()
