@@ -20,6 +20,9 @@ CASES = {
     "through_links": (timetable_jobs.through_links, timetable_jobs.THROUGH_LINKS_SQL),
     "run_times": (timetable_jobs.run_times, timetable_jobs.RUN_TIMES_SQL),
     "stops": (timetable_jobs.stops, timetable_jobs.STOPS_SQL),
+    "dwell_times": (timetable_jobs.dwell_times, timetable_jobs.DWELL_TIMES_SQL),
+    "route_patterns": (timetable_jobs.route_patterns, timetable_jobs.ROUTE_PATTERNS_SQL),
+    "service_trips": (timetable_jobs.service_trips, timetable_jobs.SERVICE_TRIPS_SQL),
     "station_centroids": (timetable_jobs.station_centroids, timetable_jobs.STATION_CENTROIDS_SQL),
 }
 TABLES = ["x10_lines", "count_uploads", "fleet_vehicles", "object_classes", "lookup_requests"]

@@ -211,6 +211,58 @@ GROUP BY parent_id, name
 """
 
 
+def _dwell_sql(file_name: str, kind: str, owner: str, seconds: str) -> str:
+    return _x10_records_sql(file_name) + f"""
+, t AS (
+    SELECT delivery_id, line_no, {_int_sql(_col_sql(owner))} AS owner, {_int_sql(_col_sql("ORT_NR"))} AS stop_id,
+           {_int_sql(_col_sql(seconds))} AS seconds, {_int_sql(_col_sql("ONR_TYP_NR"))} AS stop_type
+    FROM r)
+SELECT delivery_id, '{kind}' AS kind, owner, stop_id, last(seconds ORDER BY line_no) AS seconds
+FROM t WHERE stop_type = 1 GROUP BY delivery_id, owner, stop_id
+"""
+
+
+# Reference SQL: dwell seconds per timing group and stop, and per trip and stop, last row winning.
+DWELL_TIMES_SQL = (
+    "SELECT * FROM (" + _dwell_sql("ort_hztf.x10", "group", "FGR_NR", "HP_HZT") + ") "
+    "UNION ALL SELECT * FROM (" + _dwell_sql("rec_frt_hzt.x10", "trip", "FRT_FID", "FRT_HZT_ZEIT") + ")")
+
+# Reference SQL: stop points of each line variant numbered in line order, each with the next one.
+ROUTE_PATTERNS_SQL = _x10_records_sql("lid_verlauf.x10") + f"""
+, t AS (
+    SELECT delivery_id, line_no, {_int_sql(_col_sql("LI_NR"))} AS line_id, {_col_sql("STR_LI_VAR")} AS variant,
+           {_int_sql(_col_sql("ORT_NR"))} AS stop_id, {_int_sql(_col_sql("ONR_TYP_NR"))} AS stop_type
+    FROM r),
+n AS (
+    SELECT delivery_id, line_id, variant, stop_id,
+           CAST(row_number() OVER (PARTITION BY delivery_id, line_id, variant ORDER BY line_no) AS INTEGER)
+               AS sequence,
+           lead(stop_id) OVER (PARTITION BY delivery_id, line_id, variant ORDER BY line_no) AS next_stop_id
+    FROM t WHERE stop_type = 1)
+SELECT delivery_id, line_id, variant, sequence, stop_id, next_stop_id FROM n
+"""
+
+
+# Reference SQL: trips that run on each calendar day of their delivery, by day type.
+SERVICE_TRIPS_SQL = """
+WITH days AS (""" + DAY_TYPES_SQL.replace("\n", "\n    ") + """),
+trips AS (""" + (_x10_records_sql("rec_frt.x10") + f"""
+, t AS (
+    SELECT delivery_id, line_no, {_int_sql(_col_sql("FRT_FID"))} AS trip_id,
+           {_int_sql(_col_sql("TAGESART_NR"))} AS day_type, {_int_sql(_col_sql("LI_NR"))} AS line_id,
+           {_col_sql("STR_LI_VAR")} AS variant, {_int_sql(_col_sql("FGR_NR"))} AS timing_group,
+           {_int_sql(_col_sql("FRT_START"))} AS start_seconds
+    FROM r)
+SELECT delivery_id, trip_id, last(day_type ORDER BY line_no) AS day_type, last(line_id ORDER BY line_no) AS line_id,
+       last(variant ORDER BY line_no) AS variant, last(timing_group ORDER BY line_no) AS timing_group,
+       last(start_seconds ORDER BY line_no) AS start_seconds
+FROM t WHERE trip_id IS NOT NULL GROUP BY delivery_id, trip_id
+""").replace("\n", "\n    ") + """)
+SELECT d.delivery_id, d.operation_day, t.trip_id, t.line_id, t.variant, t.timing_group, t.start_seconds
+FROM days d JOIN trips t ON d.delivery_id = t.delivery_id AND d.day_type = t.day_type
+"""
+
+
 def build_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated stop times of every complete delivery, all calendar days."""
     return _tt(spark, data_dir).stop_times()
