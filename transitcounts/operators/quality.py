@@ -123,16 +123,6 @@ def trip_rejects(trip_keys: DataFrame, primary: DataFrame, conflicts: DataFrame)
     return j.select(*K, reason.alias("reason"), "devices").where(F.col("reason").isNotNull())
 
 
-def overlap_warnings(events: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Events whose begin lies inside the previous event's interval in merge-list order (advisory)."""
-    e = events.join(ranks, [*K, "device_id"])
-    w = Window.partitionBy(*K).orderBy("device_rank", "event_no")
-    e = e.withColumn("_pb", F.lag("begin_ts").over(w)).withColumn("_pe", F.lag("end_ts").over(w))
-    hit = e.where((F.col("_pb") <= F.col("begin_ts")) & (F.col("begin_ts") <= F.col("_pe")))
-    return hit.select(*K, "device_id", "event_no", "begin_ts", "end_ts",
-                      F.col("_pb").alias("previous_begin_ts"), F.col("_pe").alias("previous_end_ts"))
-
-
 def findings(*parts: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, [p.select(*FINDING_COLUMNS) for p in parts])
 

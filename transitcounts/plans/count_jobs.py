@@ -116,11 +116,6 @@ def trip_rejects(spark, data_dir):
     return quality.trip_rejects(f.trip_keys, f.primary, f.conflicts)
 
 
-def overlap_warnings(spark, data_dir):
-    f = facts(spark, data_dir)
-    return quality.overlap_warnings(f.events, f.ranks)
-
-
 def upload_quality_summary(spark, data_dir):
     return quality.upload_quality_summary(facts(spark, data_dir).validated)
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitcounts.operators import profiles, quality, reconcile
@@ -207,6 +207,21 @@ def repair_times(spark, data_dir):
                     "shift_us")
 
 
+def overlap_warnings(spark, data_dir):
+    """Advisory: events of the merged event-profile list whose begin lies inside the previous event's interval.
+
+    The list is in merge order (device rank, then event number of the event
+    that starts each entry), after the neighbour pass.
+    """
+    listed = _flat_events(_export(spark, data_dir, EVENT)._listed_and_dropped[0])
+    w = Window.partitionBy(*K).orderBy("host_rank", "host_event_no")
+    e = listed.withColumn("previous_begin_ts", F.lag("begin_ts").over(w)).withColumn(
+        "previous_end_ts", F.lag("end_ts").over(w))
+    hit = e.where((F.col("previous_begin_ts") <= F.col("begin_ts")) & (F.col("begin_ts") <= F.col("previous_end_ts")))
+    return hit.select(*K, F.col("host_device").alias("device_id"), F.col("host_event_no").alias("event_no"),
+                      "sequence", "after_stop_sequence", "begin_ts", "end_ts", "previous_begin_ts", "previous_end_ts")
+
+
 def trip_verdicts(spark, data_dir):
     e = _export(spark, data_dir, EVENT)
     errors = e.findings.where(F.col("log_level") == quality.ERROR).groupBy(*K).agg(F.count(F.lit(1)).alias("errors"))
