@@ -210,3 +210,14 @@ def test_fold_helpers_match_event_rules(spark):
     # The placeholder door gives way; the guest's repeated key is summed into its first count.
     assert [(c.door_id, c.count_in, c.count_out, c.begin_us) for c in r.c.counts] == [("2", 5, 1, 1)]
     assert r.rt is True and r.c.conflict is False
+
+
+def test_repeated_rows_and_partitioning_do_not_change_stop_counts(spark):
+    rows = _uploads()
+    once = spark.createDataFrame(rows, UPLOAD_SCHEMA)
+    # Every upload twice, the same report under a fresh id, shuffled over other partitions.
+    twice = once.unionByName(once).unionByName(
+        spark.createDataFrame([("copy-" + rows[0][0], rows[0][1], rows[0][2])], UPLOAD_SCHEMA)).repartition(3)
+    a = sorted(map(tuple, TripFacts(once).stop_counts.collect()))
+    b = sorted(map(tuple, TripFacts(twice).stop_counts.collect()))
+    assert a == b and len(a) > 0
