@@ -18,24 +18,24 @@ US = 1_000_000
 
 def _uploads():
     rows = [
-        upload("c1a", device_a("C1", doors=2)), upload("c1b", device_b("C1", doors=2)),
-        upload("c2a", device_a("C2", doors=2)), upload("c2b", device_b("C2", s1=(10, 20), doors=2)),
-        upload("c3a", device_a("C3")), upload("c3b", device_b("C3", door="1")),
-        upload("c4a", device_a("C4", unmatched=[(2, [count(200, 210, 1, 0)])])),
-        upload("c6a", report("C6", "A", {1: [[count(380, 400, 5, 0)]], 4: [[count(900, 920, 0, 5)]]})),
-        upload("c7a", report("C7", "A", {1: [[count(-20, 0, 5, 0)]], 4: [[count(150, 160, 0, 5)]]})),
-        upload("c8a", report("C8", "A", {1: [[count(1950, 1966, 5, 0)]], 4: [[count(2500, 2520, 0, 5)]]})),
-        upload("c8b", report("C8b", "A", {1: [[count(1950, 1965, 5, 0)]], 4: [[count(2500, 2520, 0, 5)]]})),
-        upload("c9a", report("C9", "A", {2: [[count(120, 160, 2, 1)]]})),
-        upload("c10a", device_a("C10", lat_shift={1: 0.005})),
-        upload("c10b", device_a("C10ok", lat_shift={1: 0.004})),
-        upload("c11a", device_a("C11", events={3: [[count(340, 340, 0, 0, door="0")]]})),
-        upload("c12a", device_a("C12", events={2: [[count(120, 130, 2, 1), count(140, 160, 1, 0)]]})),
-        upload("c13a", report("C13", "A", {1: [[count(-20, 0, 5, 0)]]}, doors=2)),
-        upload("c13b", report("C13", "B", {1: [[count(-15, 5, 3, 0, door="2")]]}, doors=2)),
-        upload("c14a", device_a("C14", doors=2)), upload("c14b", device_b("C14", doors=2)),
-        upload("c14c", device_a("C14", doors=2), minute=5),
-        upload("c15a", report("C15", "A", unmatched=[(2, [count(200, 210, 1, 0)])])),
+        upload("u1a", device_a("merge", doors=2)), upload("u1b", device_b("merge", doors=2)),
+        upload("u2a", device_a("no-overlap", doors=2)), upload("u2b", device_b("no-overlap", s1=(10, 20), doors=2)),
+        upload("u3a", device_a("conflict")), upload("u3b", device_b("conflict", door="1")),
+        upload("u4a", device_a("unmatched", unmatched=[(2, [count(200, 210, 1, 0)])])),
+        upload("u6a", report("late", "A", {1: [[count(380, 400, 5, 0)]], 4: [[count(900, 920, 0, 5)]]})),
+        upload("u7a", report("early", "A", {1: [[count(-20, 0, 5, 0)]], 4: [[count(150, 160, 0, 5)]]})),
+        upload("u8a", report("limit", "A", {1: [[count(1950, 1966, 5, 0)]], 4: [[count(2500, 2520, 0, 5)]]})),
+        upload("u8b", report("limit-edge", "A", {1: [[count(1950, 1965, 5, 0)]], 4: [[count(2500, 2520, 0, 5)]]})),
+        upload("u9a", report("terminals", "A", {2: [[count(120, 160, 2, 1)]]})),
+        upload("u10a", device_a("far", lat_shift={1: 0.005})),
+        upload("u10b", device_a("near", lat_shift={1: 0.004})),
+        upload("u11a", device_a("run-through", events={3: [[count(340, 340, 0, 0, door="0")]]})),
+        upload("u12a", device_a("reopened", events={2: [[count(120, 130, 2, 1), count(140, 160, 1, 0)]]})),
+        upload("u13a", report("single-events", "A", {1: [[count(-20, 0, 5, 0)]]}, doors=2)),
+        upload("u13b", report("single-events", "B", {1: [[count(-15, 5, 3, 0, door="2")]]}, doors=2)),
+        upload("u14a", device_a("reupload", doors=2)), upload("u14b", device_b("reupload", doors=2)),
+        upload("u14c", device_a("reupload", doors=2), minute=5),
+        upload("u15a", report("unmatched-only", "A", unmatched=[(2, [count(200, 210, 1, 0)])])),
     ]
     return rows
 
@@ -81,91 +81,91 @@ def _verdict(export, vehicle):
 def test_two_devices_merge_into_one_event_per_stop(exports):
     expected = [(1, -20, 5, 8, 0, False), (2, 120, 160, 2, 1, False), (3, 345, 345, 0, 0, True),
                 (4, 470, 495, 0, 9, False)]
-    assert _ordered(exports[JOURNEY], "C1") == expected
-    assert _ordered(exports[EVENT], "C1") == expected
-    assert _findings(exports[EVENT], "C1") == []
-    assert _verdict(exports[EVENT], "C1") == "success"
+    assert _ordered(exports[JOURNEY], "merge") == expected
+    assert _ordered(exports[EVENT], "merge") == expected
+    assert _findings(exports[EVENT], "merge") == []
+    assert _verdict(exports[EVENT], "merge") == "success"
 
 
 def test_no_time_overlap_keeps_two_events_in_event_profile(exports):
-    ev = _ordered(exports[EVENT], "C2")
+    ev = _ordered(exports[EVENT], "no-overlap")
     assert [e[0] for e in ev].count(1) == 2
-    assert _ordered(exports[JOURNEY], "C2")[0] == (1, -20, 20, 8, 0, False)
+    assert _ordered(exports[JOURNEY], "no-overlap")[0] == (1, -20, 20, 8, 0, False)
 
 
 def test_door_conflict_rejects_only_that_trip(exports):
     for p in (EVENT, JOURNEY):
         rej = {(r.vehicle_id, r.reason) for r in exports[p].rejects}
-        assert ("C3", "door_conflict") in rej
-        assert _ordered(exports[p], "C3") == []
-        assert _ordered(exports[p], "C1") != []
+        assert ("conflict", "door_conflict") in rej
+        assert _ordered(exports[p], "conflict") == []
+        assert _ordered(exports[p], "merge") != []
 
 
 def test_unmatched_event_moves_to_next_stop_in_journey_profile(exports):
-    j = _ordered(exports[JOURNEY], "C4")
+    j = _ordered(exports[JOURNEY], "unmatched")
     assert (3, 200, 210, 1, 0, False) in j
-    e = _ordered(exports[EVENT], "C4")
+    e = _ordered(exports[EVENT], "unmatched")
     assert len(e) == 5 and sum(1 for x in e if x[0] is None) == 1
 
 
 def test_late_vehicle_pushes_placeholders_later(exports):
-    ev = _ordered(exports[EVENT], "C6")
+    ev = _ordered(exports[EVENT], "late")
     placeholders = [x for x in ev if x[5]]
     assert [(x[0], x[1]) for x in placeholders] == [(2, 410.00002), (3, 420.00004)]
 
 
 def test_early_vehicle_pulls_placeholder_earlier(exports):
-    ev = _ordered(exports[EVENT], "C7")
+    ev = _ordered(exports[EVENT], "early")
     assert [x[0] for x in ev] == [1, 3, 4, 2]
     assert ev[1][1] == pytest.approx(139.99998, abs=1e-6)
     assert ev[3][1] == 165
 
 
 def test_repair_limit_of_thirty_minutes(exports):
-    assert [x[0] for x in _ordered(exports[EVENT], "C8")] == [2, 3, 1, 4]
-    moved = [(x[0], x[1]) for x in _ordered(exports[EVENT], "C8b") if x[5]]
+    assert [x[0] for x in _ordered(exports[EVENT], "limit")] == [2, 3, 1, 4]
+    moved = [(x[0], x[1]) for x in _ordered(exports[EVENT], "limit-edge") if x[5]]
     assert moved == [(2, 1975.00002), (3, 1985.00004)]
 
 
 def test_uncounted_terminals_warn_but_succeed(exports):
-    codes = [c for c, _ in _findings(exports[EVENT], "C9")]
+    codes = [c for c, _ in _findings(exports[EVENT], "terminals")]
     assert codes == [801, 802]
-    assert _verdict(exports[EVENT], "C9") == "success"
+    assert _verdict(exports[EVENT], "terminals") == "success"
 
 
 def test_terminal_position_limit(exports):
-    assert _findings(exports[EVENT], "C10ok") == []
-    assert [c for c, _ in _findings(exports[EVENT], "C10")] == [901]
-    assert _verdict(exports[EVENT], "C10") == "dubious"
+    assert _findings(exports[EVENT], "near") == []
+    assert [c for c, _ in _findings(exports[EVENT], "far")] == [901]
+    assert _verdict(exports[EVENT], "far") == "dubious"
 
 
 def test_recorded_run_through_raises_door_finding(exports):
-    assert _findings(exports[EVENT], "C11") == [
+    assert _findings(exports[EVENT], "run-through") == [
         (903, "Counted door IDs (0,1) does not match the expected door IDs (1)")]
 
 
 def test_reopened_door_counts_are_summed(exports):
-    assert (2, 120, 160, 3, 1, False) in _ordered(exports[JOURNEY], "C12")
+    assert (2, 120, 160, 3, 1, False) in _ordered(exports[JOURNEY], "reopened")
 
 
 def test_single_events_of_two_devices_merge(exports):
-    assert _ordered(exports[JOURNEY], "C13")[0] == (1, -20, 5, 8, 0, False)
-    assert [c for c, _ in _findings(exports[EVENT], "C13")] == [802]
+    assert _ordered(exports[JOURNEY], "single-events")[0] == (1, -20, 5, 8, 0, False)
+    assert [c for c, _ in _findings(exports[EVENT], "single-events")] == [802]
 
 
 def test_reupload_under_new_id_changes_nothing(exports):
     for p in (EVENT, JOURNEY):
-        assert _ordered(exports[p], "C14") == _ordered(exports[p], "C1")
+        assert _ordered(exports[p], "reupload") == _ordered(exports[p], "merge")
 
 
 def test_trip_without_matched_event_is_rejected(exports):
     rej = {(r.vehicle_id, r.reason) for r in exports[EVENT].rejects}
-    assert ("C15", "no_matched_event") in rej
-    assert "C15" not in exports[EVENT].messages
+    assert ("unmatched-only", "no_matched_event") in rej
+    assert "unmatched-only" not in exports[EVENT].messages
 
 
 def test_event_message_layout(exports):
-    root = ET.fromstring(exports[EVENT].messages["C1"].split("\n", 1)[1])
+    root = ET.fromstring(exports[EVENT].messages["merge"].split("\n", 1)[1])
     assert root.tag == "PassengerCountingMessage"
     events = root.findall("PassengerCountingEvent")
     assert [e.find("HeaderCountingEvent/SequentialNumber").text for e in events] == ["1", "2", "3", "4"]
@@ -183,7 +183,7 @@ def test_event_message_layout(exports):
 
 
 def test_journey_message_layout(exports):
-    root = ET.fromstring(exports[JOURNEY].messages["C1"].split("\n", 1)[1])
+    root = ET.fromstring(exports[JOURNEY].messages["merge"].split("\n", 1)[1])
     head = root.find("PassengerCountingServiceJourney/HeaderServiceJourney")
     assert head.find("Origin").text == "1" and head.find("Destination").text == "4"
     assert head.find("ServiceJourneyDepartureTime").text == "2025-06-02T06:00:00+00:00"
