@@ -23,6 +23,7 @@ CASES = {
     "dwell_times": (timetable_jobs.dwell_times, timetable_jobs.DWELL_TIMES_SQL),
     "route_patterns": (timetable_jobs.route_patterns, timetable_jobs.ROUTE_PATTERNS_SQL),
     "service_trips": (timetable_jobs.service_trips, timetable_jobs.SERVICE_TRIPS_SQL),
+    "x10_catalog": (timetable_jobs.x10_catalog, timetable_jobs.X10_CATALOG_SQL),
     "station_centroids": (timetable_jobs.station_centroids, timetable_jobs.STATION_CENTROIDS_SQL),
 }
 TABLES = ["x10_lines", "count_uploads", "fleet_vehicles", "object_classes", "lookup_requests"]

@@ -92,8 +92,8 @@ FROM v WHERE operation_day IS NOT NULL GROUP BY ALL
 """
 
 
-def _x10_records_sql(file_name: str) -> str:
-    """CTE text: `r` holds the record lines of one X10 file kind with their file's column names.
+def _x10_cells_sql(where: str = "") -> str:
+    """CTE text: `cells` holds every X10 line (optionally filtered) as its tag and field values.
 
     Fields split at ';' outside double quotes, are trimmed, lose one pair of
     outer quotes ("" inside stands for one quote), and the token NULL is null.
@@ -102,7 +102,7 @@ def _x10_records_sql(file_name: str) -> str:
 WITH raw AS (
     SELECT delivery_id, file_name, line_no,
            regexp_extract_all(';' || line, ';\\s*("(?:[^"]|"")*"|[^;]*)', 1) AS f
-    FROM x10_lines WHERE lower(file_name) = '{file_name}'),
+    FROM x10_lines {where}),
 cells AS (
     SELECT delivery_id, file_name, line_no, trim(f[1]) AS tag,
            list_transform(f[2:], lambda x: CASE
@@ -110,7 +110,12 @@ cells AS (
                WHEN length(trim(x)) >= 2 AND starts_with(trim(x), '"') AND ends_with(trim(x), '"')
                    THEN replace(trim(x)[2:-2], '""', '"')
                ELSE trim(x) END) AS v
-    FROM raw),
+    FROM raw)"""
+
+
+def _x10_records_sql(file_name: str) -> str:
+    """CTE text: `r` holds the record lines of one X10 file kind with their file's column names."""
+    return _x10_cells_sql(f"WHERE lower(file_name) = '{file_name}'") + """,
 h AS (SELECT delivery_id, file_name, first(v ORDER BY line_no) AS atr FROM cells WHERE tag = 'atr' GROUP BY ALL),
 r AS (SELECT c.delivery_id, c.line_no, c.v, h.atr
       FROM cells c JOIN h ON c.delivery_id = h.delivery_id AND c.file_name = h.file_name
@@ -263,6 +268,21 @@ FROM days d JOIN trips t ON d.delivery_id = t.delivery_id AND d.day_type = t.day
 """
 
 
+# Reference SQL: header fields, column names, declared types and record counts of every file.
+X10_CATALOG_SQL = _x10_cells_sql() + f"""
+SELECT delivery_id, file_name,
+       first(v[1] ORDER BY line_no) FILTER (WHERE tag = 'tbl') AS table_name,
+       coalesce(first(v ORDER BY line_no) FILTER (WHERE tag = 'atr'), []::VARCHAR[]) AS columns,
+       coalesce(first(v ORDER BY line_no) FILTER (WHERE tag = 'frm'), []::VARCHAR[]) AS types,
+       first(v[1] ORDER BY line_no) FILTER (WHERE tag = 'src') AS creator,
+       first(v[1] ORDER BY line_no) FILTER (WHERE tag = 'chs') AS charset,
+       first(v[1] ORDER BY line_no) FILTER (WHERE tag = 'ver') AS version,
+       count(*) FILTER (WHERE tag = 'rec') AS records,
+       first({_int_sql("v[1]")} ORDER BY line_no) FILTER (WHERE tag = 'end') AS declared_records
+FROM cells GROUP BY delivery_id, file_name
+"""
+
+
 def build_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated stop times of every complete delivery, all calendar days."""
     return _tt(spark, data_dir).stop_times()
