@@ -283,6 +283,41 @@ FROM cells GROUP BY delivery_id, file_name
 """
 
 
+_INTEGER_TYPE_SQL = r"'num\[\s*[0-9]+\s*\.\s*0+\s*\]'"
+
+_X10_TYPED_RECORDS_SQL = _x10_cells_sql() + """,
+h AS (SELECT delivery_id, file_name, first(v ORDER BY line_no) FILTER (WHERE tag = 'atr') AS atr,
+             first(v ORDER BY line_no) FILTER (WHERE tag = 'frm') AS frm
+      FROM cells GROUP BY ALL),
+r AS (SELECT c.delivery_id, c.file_name, c.line_no, c.v, coalesce(h.atr, []::VARCHAR[]) AS atr,
+             coalesce(h.frm, []::VARCHAR[]) AS frm
+      FROM cells c JOIN h ON c.delivery_id = h.delivery_id AND c.file_name = h.file_name
+      WHERE c.tag = 'rec')"""
+
+# Reference SQL: every record line as one row per attribute, with text and integer value.
+SCAN_X10_TABLES_SQL = _X10_TYPED_RECORDS_SQL + f""",
+e AS (SELECT delivery_id, regexp_replace(lower(file_name), '\\.[^.]*$', '') AS tbl, line_no, atr, frm, v,
+             unnest(range(1, len(atr) + 1)) AS i
+      FROM r)
+SELECT delivery_id, tbl AS "table", line_no, atr[i] AS "column", v[i] AS text_value,
+       CASE WHEN regexp_full_match(lower(frm[i]), {_INTEGER_TYPE_SQL})
+            THEN {_int_sql("v[i]")} END AS num_value
+FROM e
+"""
+
+# Reference SQL: record lines that cannot be read as their declared table.
+X10_PARSE_REJECTS_SQL = _X10_TYPED_RECORDS_SQL + f""",
+b AS (SELECT delivery_id, file_name, line_no, len(v) <> len(atr) AS wrong_count,
+             list_filter(range(1, len(atr) + 1), lambda i: regexp_full_match(lower(frm[i]), {_INTEGER_TYPE_SQL})
+                         AND v[i] IS NOT NULL AND NOT regexp_full_match(v[i], '[+-]?[0-9]+')) AS bad, atr
+      FROM r)
+SELECT delivery_id, file_name, line_no,
+       CASE WHEN wrong_count THEN 'field_count' ELSE 'not_integer' END AS reason,
+       CASE WHEN wrong_count THEN NULL ELSE atr[bad[1]] END AS "column"
+FROM b WHERE wrong_count OR len(bad) > 0
+"""
+
+
 def build_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated stop times of every complete delivery, all calendar days."""
     return _tt(spark, data_dir).stop_times()
