@@ -24,6 +24,8 @@ CASES = {
     "route_patterns": (timetable_jobs.route_patterns, timetable_jobs.ROUTE_PATTERNS_SQL),
     "service_trips": (timetable_jobs.service_trips, timetable_jobs.SERVICE_TRIPS_SQL),
     "x10_catalog": (timetable_jobs.x10_catalog, timetable_jobs.X10_CATALOG_SQL),
+    "insert_if_absent": (timetable_jobs.insert_if_absent, timetable_jobs.INSERT_IF_ABSENT_SQL),
+    "remap_keys": (timetable_jobs.remap_keys, timetable_jobs.REMAP_KEYS_SQL),
     "scan_x10_tables": (timetable_jobs.scan_x10_tables, timetable_jobs.SCAN_X10_TABLES_SQL),
     "x10_parse_rejects": (timetable_jobs.x10_parse_rejects, timetable_jobs.X10_PARSE_REJECTS_SQL),
     "station_centroids": (timetable_jobs.station_centroids, timetable_jobs.STATION_CENTROIDS_SQL),

@@ -318,6 +318,42 @@ FROM b WHERE wrong_count OR len(bad) > 0
 """
 
 
+# Reference SQL: one network-wide stop register, the first rec_ort record per id by (delivery, line).
+INSERT_IF_ABSENT_SQL = _x10_records_sql("rec_ort.x10") + f"""
+, t AS (
+    SELECT delivery_id, line_no, {_int_sql(_col_sql("ORT_NR"))} AS stop_id,
+           CAST({_int_sql(_col_sql("ONR_TYP_NR"))} AS INTEGER) AS type,
+           {_int_sql(_col_sql("ORT_REF_ORT"))} AS parent_id, {_col_sql("ORT_REF_ORT_NAME")} AS name
+    FROM r)
+SELECT stop_id, first(type ORDER BY delivery_id, line_no) AS type,
+       first(parent_id ORDER BY delivery_id, line_no) AS parent_id, first(name ORDER BY delivery_id, line_no) AS name,
+       first(delivery_id ORDER BY delivery_id, line_no) AS delivery_id,
+       first(line_no ORDER BY delivery_id, line_no) AS line_no
+FROM t WHERE stop_id IS NOT NULL GROUP BY stop_id
+"""
+
+# Reference SQL: route points with stop ids mapped to their parent ids in one step.
+REMAP_KEYS_SQL = _x10_cells_sql("WHERE lower(file_name) IN ('rec_ort.x10', 'lid_verlauf.x10')") + f""",
+h AS (SELECT delivery_id, file_name, first(v ORDER BY line_no) AS atr FROM cells WHERE tag = 'atr' GROUP BY ALL),
+r AS (SELECT c.delivery_id, lower(c.file_name) AS f, c.line_no, c.v, h.atr
+      FROM cells c JOIN h ON c.delivery_id = h.delivery_id AND c.file_name = h.file_name
+      WHERE c.tag = 'rec'),
+m AS (
+    SELECT delivery_id, ort_nr, last(to_id ORDER BY line_no) AS to_id
+    FROM (SELECT delivery_id, line_no, {_int_sql(_col_sql("ORT_NR"))} AS ort_nr,
+                 {_int_sql(_col_sql("ORT_REF_ORT"))} AS to_id
+          FROM r WHERE f = 'rec_ort.x10')
+    WHERE ort_nr IS NOT NULL GROUP BY delivery_id, ort_nr),
+lv AS (
+    SELECT delivery_id, line_no, {_int_sql(_col_sql("LI_NR"))} AS line_id, {_col_sql("STR_LI_VAR")} AS variant,
+           CAST({_int_sql(_col_sql("ONR_TYP_NR"))} AS INTEGER) AS type, {_int_sql(_col_sql("ORT_NR"))} AS ort_nr
+    FROM r WHERE f = 'lid_verlauf.x10')
+SELECT lv.delivery_id, lv.line_no, lv.line_id, lv.variant, lv.type,
+       CASE WHEN m.ort_nr IS NOT NULL THEN m.to_id ELSE lv.ort_nr END AS stop_id
+FROM lv LEFT JOIN m ON lv.delivery_id = m.delivery_id AND lv.ort_nr = m.ort_nr
+"""
+
+
 def build_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated stop times of every complete delivery, all calendar days."""
     return _tt(spark, data_dir).stop_times()
