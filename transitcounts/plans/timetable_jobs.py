@@ -354,6 +354,49 @@ FROM lv LEFT JOIN m ON lv.delivery_id = m.delivery_id AND lv.ort_nr = m.ort_nr
 """
 
 
+_KEYED_RECORDS_SQL = _x10_cells_sql("WHERE lower(file_name) IN ('rec_ort.x10', 'rec_lid.x10')") + """,
+h AS (SELECT delivery_id, file_name, first(v ORDER BY line_no) AS atr FROM cells WHERE tag = 'atr' GROUP BY ALL),
+r AS (SELECT c.delivery_id, regexp_replace(lower(c.file_name), '\\.[^.]*$', '') AS tbl, c.line_no, c.v, h.atr
+      FROM cells c JOIN h ON c.delivery_id = h.delivery_id AND c.file_name = h.file_name
+      WHERE c.tag = 'rec'),
+complete AS (
+    SELECT delivery_id FROM x10_lines
+    WHERE lower(file_name) IN ('rec_ort.x10', 'rec_lid.x10', 'lid_verlauf.x10', 'firmenkalender.x10',
+                               'sel_fzt_feld.x10', 'ort_hztf.x10', 'rec_frt_hzt.x10', 'rec_frt.x10')
+    GROUP BY delivery_id HAVING count(DISTINCT lower(file_name)) = 8),
+k AS (
+    SELECT delivery_id, tbl, line_no,
+           CASE WHEN tbl = 'rec_ort' THEN v[list_position(atr, 'ORT_NR')] ELSE v[list_position(atr, 'LI_NR')] END AS k1,
+           CASE WHEN tbl = 'rec_ort' THEN v[list_position(atr, 'ONR_TYP_NR')]
+                ELSE v[list_position(atr, 'STR_LI_VAR')] END AS k2,
+           delivery_id IN (SELECT delivery_id FROM complete) AS is_target
+    FROM r)"""
+
+_SAME_KEY_SQL = "p.tbl = t.tbl AND p.k1 IS NOT DISTINCT FROM t.k1 AND p.k2 IS NOT DISTINCT FROM t.k2"
+
+# Reference SQL: target records (complete deliveries) whose key equals some probe's key.
+FIND_RECORDS_SQL = _KEYED_RECORDS_SQL + f"""
+SELECT t.delivery_id, t.tbl AS "table", t.line_no FROM k t
+WHERE t.is_target AND EXISTS (SELECT 1 FROM k p WHERE NOT p.is_target AND {_SAME_KEY_SQL})
+"""
+
+# Reference SQL: target records whose key equals no probe's key.
+REMOVE_RECORDS_SQL = _KEYED_RECORDS_SQL + f"""
+SELECT t.delivery_id, t.tbl AS "table", t.line_no FROM k t
+WHERE t.is_target AND NOT EXISTS (SELECT 1 FROM k p WHERE NOT p.is_target AND {_SAME_KEY_SQL})
+"""
+
+# Reference SQL: for each probe record, the matching target with the lowest (delivery, line).
+FIRST_RECORD_SQL = _KEYED_RECORDS_SQL + f"""
+SELECT p.tbl AS "table", p.delivery_id AS probe_delivery_id, p.line_no AS probe_line_no,
+       first(t.delivery_id ORDER BY t.delivery_id, t.line_no) AS delivery_id,
+       first(t.line_no ORDER BY t.delivery_id, t.line_no) AS line_no
+FROM k p JOIN k t ON {_SAME_KEY_SQL}
+WHERE NOT p.is_target AND t.is_target
+GROUP BY p.tbl, p.delivery_id, p.line_no
+"""
+
+
 def build_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated stop times of every complete delivery, all calendar days."""
     return _tt(spark, data_dir).stop_times()
