@@ -397,6 +397,32 @@ GROUP BY p.tbl, p.delivery_id, p.line_no
 """
 
 
+def _sub(sql: str) -> str:
+    return "(" + sql.replace("\n", "\n    ") + ")"
+
+
+# Reference SQL: dated trips of complete deliveries with direction and headsign (default dialect).
+TRIPS_SQL = f"""
+WITH st AS {_sub(SERVICE_TRIPS_SQL)},
+vd AS {_sub(VARIANT_DIRECTIONS_SQL)},
+rp AS {_sub(ROUTE_PATTERNS_SQL)},
+s AS {_sub(STOPS_SQL)},
+complete AS (
+    SELECT delivery_id FROM x10_lines
+    WHERE lower(file_name) IN ('rec_ort.x10', 'rec_lid.x10', 'lid_verlauf.x10', 'firmenkalender.x10',
+                               'sel_fzt_feld.x10', 'ort_hztf.x10', 'rec_frt_hzt.x10', 'rec_frt.x10')
+    GROUP BY delivery_id HAVING count(DISTINCT lower(file_name)) = 8),
+last_point AS (SELECT delivery_id, line_id, variant, arg_max(stop_id, sequence) AS last_stop FROM rp GROUP BY ALL)
+SELECT st.delivery_id, st.operation_day, st.trip_id, st.line_id, vd.direction, s.name AS headsign,
+       CAST(NULL AS VARCHAR) AS international_id, CAST(NULL AS BIGINT) AS next_trip_id
+FROM st
+JOIN vd ON st.delivery_id = vd.delivery_id AND st.line_id = vd.line_id AND st.variant = vd.variant
+JOIN last_point lp ON st.delivery_id = lp.delivery_id AND st.line_id = lp.line_id AND st.variant = lp.variant
+JOIN s ON s.delivery_id = st.delivery_id AND s.stop_id = lp.last_stop
+WHERE st.delivery_id IN (SELECT delivery_id FROM complete)
+"""
+
+
 def build_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated stop times of every complete delivery, all calendar days."""
     return _tt(spark, data_dir).stop_times()
