@@ -423,6 +423,38 @@ WHERE st.delivery_id IN (SELECT delivery_id FROM complete)
 """
 
 
+_FRT_TRIPS_SQL = _x10_records_sql("rec_frt.x10") + f"""
+, t AS (
+    SELECT delivery_id, line_no, {_int_sql(_col_sql("FRT_FID"))} AS trip_id, {_int_sql(_col_sql("LI_NR"))} AS line_id,
+           {_col_sql("STR_LI_VAR")} AS variant, {_int_sql(_col_sql("FGR_NR"))} AS timing_group
+    FROM r)
+SELECT delivery_id, trip_id, last(line_id ORDER BY line_no) AS line_id, last(variant ORDER BY line_no) AS variant,
+       last(timing_group ORDER BY line_no) AS timing_group
+FROM t WHERE trip_id IS NOT NULL GROUP BY delivery_id, trip_id
+"""
+
+# Reference SQL: each trip's route with both dwell times and the run time to the next stop.
+TRIP_SEGMENTS_SQL = f"""
+WITH tr AS {_sub(_FRT_TRIPS_SQL)},
+vd AS {_sub(VARIANT_DIRECTIONS_SQL)},
+rp AS {_sub(ROUTE_PATTERNS_SQL)},
+s AS {_sub(STOPS_SQL)},
+dw AS {_sub(DWELL_TIMES_SQL)},
+rt AS {_sub(RUN_TIMES_SQL)}
+SELECT tr.delivery_id, tr.trip_id, rp.sequence, rp.stop_id, s.stop_id IS NOT NULL AS known,
+       coalesce(g.seconds, 0) AS group_dwell, coalesce(d.seconds, 0) AS trip_dwell, rt.seconds AS run_seconds
+FROM tr
+JOIN vd ON tr.delivery_id = vd.delivery_id AND tr.line_id = vd.line_id AND tr.variant = vd.variant
+JOIN rp ON tr.delivery_id = rp.delivery_id AND tr.line_id = rp.line_id AND tr.variant = rp.variant
+LEFT JOIN s ON s.delivery_id = tr.delivery_id AND s.stop_id = rp.stop_id
+LEFT JOIN dw g ON g.delivery_id = tr.delivery_id AND g.kind = 'group' AND g.owner = tr.timing_group
+                  AND g.stop_id = rp.stop_id
+LEFT JOIN dw d ON d.delivery_id = tr.delivery_id AND d.kind = 'trip' AND d.owner = tr.trip_id AND d.stop_id = rp.stop_id
+LEFT JOIN rt ON rt.delivery_id = tr.delivery_id AND rt.timing_group = tr.timing_group
+                AND rt.from_stop_id = rp.stop_id AND rt.to_stop_id = rp.next_stop_id
+"""
+
+
 def build_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated stop times of every complete delivery, all calendar days."""
     return _tt(spark, data_dir).stop_times()
