@@ -31,6 +31,8 @@ CASES = {
     "first_record": (timetable_jobs.first_record, timetable_jobs.FIRST_RECORD_SQL),
     "trips": (timetable_jobs.trips, timetable_jobs.TRIPS_SQL),
     "trip_segments": (timetable_jobs.trip_segments, timetable_jobs.TRIP_SEGMENTS_SQL),
+    "build_timetable": (timetable_jobs.build_timetable, timetable_jobs.BUILD_TIMETABLE_SQL),
+    "starting_stops": (timetable_jobs.starting_stops, timetable_jobs.STARTING_STOPS_SQL),
     "scan_x10_tables": (timetable_jobs.scan_x10_tables, timetable_jobs.SCAN_X10_TABLES_SQL),
     "x10_parse_rejects": (timetable_jobs.x10_parse_rejects, timetable_jobs.X10_PARSE_REJECTS_SQL),
     "station_centroids": (timetable_jobs.station_centroids, timetable_jobs.STATION_CENTROIDS_SQL),

@@ -455,6 +455,44 @@ LEFT JOIN rt ON rt.delivery_id = tr.delivery_id AND rt.timing_group = tr.timing_
 """
 
 
+# Reference SQL: dated stop times; a repeated autumn hour reads as standard time.
+BUILD_TIMETABLE_SQL = f"""
+WITH seg AS {_sub(TRIP_SEGMENTS_SQL)},
+dt AS {_sub(TRIPS_SQL)},
+st AS {_sub(SERVICE_TRIPS_SQL)},
+starts AS (
+    SELECT dt.delivery_id, dt.operation_day, dt.trip_id,
+           strptime(CAST(dt.operation_day AS VARCHAR), '%Y%m%d') + to_seconds(st.start_seconds) AS wall
+    FROM dt JOIN st ON dt.delivery_id = st.delivery_id AND dt.operation_day = st.operation_day
+                    AND dt.trip_id = st.trip_id),
+first_guess AS (SELECT *, wall AT TIME ZONE 'Europe/Berlin' AS i0 FROM starts),
+fixed AS (
+    SELECT *, CASE WHEN (i0 + INTERVAL 1 HOUR) AT TIME ZONE 'Europe/Berlin' = wall THEN i0 + INTERVAL 1 HOUR
+                   ELSE i0 END AS i
+    FROM first_guess),
+steps AS (
+    SELECT *, CASE WHEN known AND run_seconds IS NOT NULL THEN group_dwell + trip_dwell + run_seconds ELSE 0 END AS step,
+           max(sequence) OVER (PARTITION BY delivery_id, trip_id) AS last_seq
+    FROM seg),
+acc AS (
+    SELECT *, coalesce(sum(step) OVER (PARTITION BY delivery_id, trip_id ORDER BY sequence
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS elapsed
+    FROM steps)
+SELECT f.delivery_id, f.operation_day, f.trip_id, a.sequence, a.stop_id,
+       CAST(epoch(f.i) AS BIGINT) + a.elapsed AS arrival_timestamp,
+       CASE WHEN a.sequence = a.last_seq THEN NULL
+            ELSE CAST(epoch(f.i) AS BIGINT) + a.elapsed + a.group_dwell + a.trip_dwell END AS departure_timestamp
+FROM fixed f JOIN acc a ON f.delivery_id = a.delivery_id AND f.trip_id = a.trip_id
+WHERE a.known
+"""
+
+
+# Reference SQL: stops where some dated trip begins.
+STARTING_STOPS_SQL = f"""
+SELECT DISTINCT delivery_id, stop_id FROM {_sub(BUILD_TIMETABLE_SQL)} WHERE sequence = 1
+"""
+
+
 def build_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated stop times of every complete delivery, all calendar days."""
     return _tt(spark, data_dir).stop_times()
