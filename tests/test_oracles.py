@@ -33,6 +33,7 @@ CASES = {
     "trip_segments": (timetable_jobs.trip_segments, timetable_jobs.TRIP_SEGMENTS_SQL),
     "build_timetable": (timetable_jobs.build_timetable, timetable_jobs.BUILD_TIMETABLE_SQL),
     "starting_stops": (timetable_jobs.starting_stops, timetable_jobs.STARTING_STOPS_SQL),
+    "through_run_chains": (timetable_jobs.through_run_chains, timetable_jobs.THROUGH_RUN_CHAINS_SQL),
     "scan_x10_tables": (timetable_jobs.scan_x10_tables, timetable_jobs.SCAN_X10_TABLES_SQL),
     "x10_parse_rejects": (timetable_jobs.x10_parse_rejects, timetable_jobs.X10_PARSE_REJECTS_SQL),
     "station_centroids": (timetable_jobs.station_centroids, timetable_jobs.STATION_CENTROIDS_SQL),

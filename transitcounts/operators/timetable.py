@@ -306,7 +306,9 @@ def through_run_chains(recs: DataFrame, max_steps: int = 10_000) -> DataFrame:
 
     The walk advances all chains one link per iteration (a join of the
     frontier with the links); it stops when no chain advances.  A trip
-    already on a chain ends that chain, so cycles terminate.
+    already on a chain ends that chain, so cycles terminate.  Iterations are
+    bounded by the longest chain, not by the data; a chain longer than
+    `max_steps` raises instead of being cut short.
     """
     links = through_links(recs).where(F.col("next_trip_id").isNotNull())
     trips = trip_rows(recs).select("delivery_id", "trip_id").distinct()
@@ -328,6 +330,8 @@ def through_run_chains(recs: DataFrame, max_steps: int = 10_000) -> DataFrame:
             break
         result = _cut_lineage(spark, result.unionByName(nxt), step)
         frontier = nxt
+    else:
+        raise ValueError(f"a through-run chain is longer than {max_steps} trips")
     return result.select("delivery_id", "chain_id", "trip_id", F.col("position").cast("int"))
 
 

@@ -493,6 +493,24 @@ SELECT DISTINCT delivery_id, stop_id FROM {_sub(BUILD_TIMETABLE_SQL)} WHERE sequ
 """
 
 
+# Reference SQL: vehicle run chains following through links from trips no link points to.
+THROUGH_RUN_CHAINS_SQL = f"""
+WITH RECURSIVE links AS {_sub(THROUGH_LINKS_SQL)},
+trips AS (SELECT DISTINCT delivery_id, trip_id FROM {_sub(_FRT_TRIPS_SQL)}),
+chain AS (
+    SELECT t.delivery_id, t.trip_id AS chain_id, t.trip_id, 1 AS position, [t.trip_id] AS path
+    FROM trips t
+    WHERE NOT EXISTS (SELECT 1 FROM links l WHERE l.delivery_id = t.delivery_id AND l.next_trip_id = t.trip_id)
+    UNION ALL
+    SELECT c.delivery_id, c.chain_id, n.trip_id, c.position + 1, list_append(c.path, n.trip_id)
+    FROM chain c
+    JOIN links l ON l.delivery_id = c.delivery_id AND l.trip_id = c.trip_id
+    JOIN trips n ON n.delivery_id = c.delivery_id AND n.trip_id = l.next_trip_id
+    WHERE NOT list_contains(c.path, n.trip_id))
+SELECT delivery_id, chain_id, trip_id, CAST(position AS INTEGER) AS position FROM chain
+"""
+
+
 def build_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated stop times of every complete delivery, all calendar days."""
     return _tt(spark, data_dir).stop_times()
