@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from transitcounts.plans import count_jobs, timetable_jobs
+from transitcounts.plans import count_jobs, lookup_jobs, timetable_jobs
 
 CASES = {
     "refresh_master_data": (count_jobs.refresh_master_data, count_jobs.REFRESH_MASTER_DATA_SQL),
@@ -34,6 +34,9 @@ CASES = {
     "build_timetable": (timetable_jobs.build_timetable, timetable_jobs.BUILD_TIMETABLE_SQL),
     "starting_stops": (timetable_jobs.starting_stops, timetable_jobs.STARTING_STOPS_SQL),
     "through_run_chains": (timetable_jobs.through_run_chains, timetable_jobs.THROUGH_RUN_CHAINS_SQL),
+    "departure_board": (lookup_jobs.departure_board, lookup_jobs.DEPARTURE_BOARD_SQL),
+    "departure_lookup_volume": (lookup_jobs.departure_lookup_volume, lookup_jobs.DEPARTURE_LOOKUP_VOLUME_SQL),
+    "trip_itinerary": (lookup_jobs.trip_itinerary, lookup_jobs.TRIP_ITINERARY_SQL),
     "scan_x10_tables": (timetable_jobs.scan_x10_tables, timetable_jobs.SCAN_X10_TABLES_SQL),
     "x10_parse_rejects": (timetable_jobs.x10_parse_rejects, timetable_jobs.X10_PARSE_REJECTS_SQL),
     "station_centroids": (timetable_jobs.station_centroids, timetable_jobs.STATION_CENTROIDS_SQL),

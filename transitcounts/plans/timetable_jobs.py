@@ -397,16 +397,17 @@ GROUP BY p.tbl, p.delivery_id, p.line_no
 """
 
 
-def _sub(sql: str) -> str:
+def as_subquery(sql: str) -> str:
+    """A reference SQL statement wrapped as a parenthesised subquery."""
     return "(" + sql.replace("\n", "\n    ") + ")"
 
 
 # Reference SQL: dated trips of complete deliveries with direction and headsign (default dialect).
 TRIPS_SQL = f"""
-WITH st AS {_sub(SERVICE_TRIPS_SQL)},
-vd AS {_sub(VARIANT_DIRECTIONS_SQL)},
-rp AS {_sub(ROUTE_PATTERNS_SQL)},
-s AS {_sub(STOPS_SQL)},
+WITH st AS {as_subquery(SERVICE_TRIPS_SQL)},
+vd AS {as_subquery(VARIANT_DIRECTIONS_SQL)},
+rp AS {as_subquery(ROUTE_PATTERNS_SQL)},
+s AS {as_subquery(STOPS_SQL)},
 complete AS (
     SELECT delivery_id FROM x10_lines
     WHERE lower(file_name) IN ('rec_ort.x10', 'rec_lid.x10', 'lid_verlauf.x10', 'firmenkalender.x10',
@@ -435,12 +436,12 @@ FROM t WHERE trip_id IS NOT NULL GROUP BY delivery_id, trip_id
 
 # Reference SQL: each trip's route with both dwell times and the run time to the next stop.
 TRIP_SEGMENTS_SQL = f"""
-WITH tr AS {_sub(_FRT_TRIPS_SQL)},
-vd AS {_sub(VARIANT_DIRECTIONS_SQL)},
-rp AS {_sub(ROUTE_PATTERNS_SQL)},
-s AS {_sub(STOPS_SQL)},
-dw AS {_sub(DWELL_TIMES_SQL)},
-rt AS {_sub(RUN_TIMES_SQL)}
+WITH tr AS {as_subquery(_FRT_TRIPS_SQL)},
+vd AS {as_subquery(VARIANT_DIRECTIONS_SQL)},
+rp AS {as_subquery(ROUTE_PATTERNS_SQL)},
+s AS {as_subquery(STOPS_SQL)},
+dw AS {as_subquery(DWELL_TIMES_SQL)},
+rt AS {as_subquery(RUN_TIMES_SQL)}
 SELECT tr.delivery_id, tr.trip_id, rp.sequence, rp.stop_id, s.stop_id IS NOT NULL AS known,
        coalesce(g.seconds, 0) AS group_dwell, coalesce(d.seconds, 0) AS trip_dwell, rt.seconds AS run_seconds
 FROM tr
@@ -457,9 +458,9 @@ LEFT JOIN rt ON rt.delivery_id = tr.delivery_id AND rt.timing_group = tr.timing_
 
 # Reference SQL: dated stop times; a repeated autumn hour reads as standard time.
 BUILD_TIMETABLE_SQL = f"""
-WITH seg AS {_sub(TRIP_SEGMENTS_SQL)},
-dt AS {_sub(TRIPS_SQL)},
-st AS {_sub(SERVICE_TRIPS_SQL)},
+WITH seg AS {as_subquery(TRIP_SEGMENTS_SQL)},
+dt AS {as_subquery(TRIPS_SQL)},
+st AS {as_subquery(SERVICE_TRIPS_SQL)},
 starts AS (
     SELECT dt.delivery_id, dt.operation_day, dt.trip_id,
            strptime(CAST(dt.operation_day AS VARCHAR), '%Y%m%d') + to_seconds(st.start_seconds) AS wall
@@ -489,14 +490,14 @@ WHERE a.known
 
 # Reference SQL: stops where some dated trip begins.
 STARTING_STOPS_SQL = f"""
-SELECT DISTINCT delivery_id, stop_id FROM {_sub(BUILD_TIMETABLE_SQL)} WHERE sequence = 1
+SELECT DISTINCT delivery_id, stop_id FROM {as_subquery(BUILD_TIMETABLE_SQL)} WHERE sequence = 1
 """
 
 
 # Reference SQL: vehicle run chains following through links from trips no link points to.
 THROUGH_RUN_CHAINS_SQL = f"""
-WITH RECURSIVE links AS {_sub(THROUGH_LINKS_SQL)},
-trips AS (SELECT DISTINCT delivery_id, trip_id FROM {_sub(_FRT_TRIPS_SQL)}),
+WITH RECURSIVE links AS {as_subquery(THROUGH_LINKS_SQL)},
+trips AS (SELECT DISTINCT delivery_id, trip_id FROM {as_subquery(_FRT_TRIPS_SQL)}),
 chain AS (
     SELECT t.delivery_id, t.trip_id AS chain_id, t.trip_id, 1 AS position, [t.trip_id] AS path
     FROM trips t
