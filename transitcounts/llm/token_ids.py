@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 
 from transitcounts.llm.text import text_slices
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
+UNITS_AT_ONCE = 1 << 14
 
 
 def safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -51,7 +52,7 @@ class TextEncoder:
     Natural text repeats its words, so most units need no tokenizer call.
     """
 
-    def __init__(self, tokenizer: Tokenizer, max_known: int = 2_000_000):
+    def __init__(self, tokenizer: Tokenizer, max_known: int = 1_000_000):
         self.tokenizer, self.max_known = tokenizer, max_known
         self.forget()
 
@@ -66,12 +67,15 @@ class TextEncoder:
         place = pc.fill_null(pc.index_in(units, self.units), -1).to_numpy(zero_copy_only=False).astype(np.int64)
         new = np.flatnonzero(place < 0)
         place[new] = len(self.units) + np.arange(len(new))
-        added = units.take(pa.array(new))
-        found = [unit.ids for unit in self.tokenizer.encode_batch_fast(added.cast(pa.large_string()).to_pylist(), add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, lengths.sum())])
+        added, ids, counts = units.take(pa.array(new)), [self.ids], [self.lengths]
+        for first in range(0, len(added), UNITS_AT_ONCE):
+            words = added.slice(first, UNITS_AT_ONCE).cast(pa.large_string()).to_pylist()
+            found = [unit.ids for unit in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            lengths = np.fromiter(map(len, found), np.int64, len(found))
+            ids.append(np.fromiter(chain.from_iterable(found), np.int32, lengths.sum()))
+            counts.append(lengths)
+        self.ids, self.lengths = np.concatenate(ids), np.concatenate(counts)
+        self.starts = np.cumsum(self.lengths) - self.lengths
         self.units = pa.concat_arrays([self.units, added])
         return place
 
