@@ -15,7 +15,7 @@ from transitcounts.llm.ring_shards import ring_shards
 from transitcounts.llm.simhash import near_duplicates
 from transitcounts.llm.storage import new_folder
 from transitcounts.llm.token_files import read_token_files, write_token_files
-from transitcounts.llm.toxicity import toxicity_scorer
+from transitcounts.llm.toxicity import labelled_texts, toxicity_scorer
 from transitcounts.llm.url_filter import Rule, judge_urls
 from transitcounts.llm.vantage_trees import nearest_vectors
 from transitcounts.session import table
@@ -38,8 +38,7 @@ def held_out(doc_id):
 
 def toxicity_model(docs: DataFrame, labels: DataFrame):
     """A toxicity scorer learnt from the labelled documents that are not held out."""
-    known = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    return toxicity_scorer(docs.select("doc_id", "text").join(known, "doc_id"))
+    return toxicity_scorer(labelled_texts(docs, labels.where(~held_out(F.col("doc_id"))), "toxic"))
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

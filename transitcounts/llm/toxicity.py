@@ -135,32 +135,27 @@ def fit_weights(
     return weights * scale, float(bias)
 
 
-def toxicity_scorer(
-    labelled: DataFrame,
-    text_col: str = "text",
-    label_col: str = "toxic",
-    identity_groups: Sequence[Sequence[str]] = IDENTITY_GROUPS,
-    max_labelled: int = 20_000,
-    bits: int = 18,
-    **fit,
-):
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id", text_col: str = "text", max_labelled: int = 20_000
+) -> DataFrame:
+    """`text` and `label` of at most `max_labelled` documents with a label of 0 or 1, chosen by a hash of the id.
+
+    The bound keeps the model's training data small however many labels there are. Ids and labels are
+    chosen first, so that only the chosen texts move.
+    """
+    chosen = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("int").alias("label"))
+    chosen = F.broadcast(chosen.orderBy(F.xxhash64(id_col), id_col, "label").limit(max_labelled))
+    return docs.select(id_col, F.col(text_col).alias("text")).join(chosen, id_col).select("text", "label")
+
+
+def toxicity_scorer(labelled: DataFrame, identity_groups: Sequence[Sequence[str]] = IDENTITY_GROUPS, bits: int = 18, **fit):
     """Learn from labelled texts; return a function from a text column to a score column (0 to 1).
 
-    labelled: texts with a label of 0 or 1; rows without a label are left out. At most `max_labelled` of
-    them, chosen by a hash of the text, are fitted, so the model's memory does not grow with the input.
-    Only the distinct words of a text count: null and empty texts score the bias, repeated texts score
-    alike, and texts of any length are read whole.
+    labelled: `text` and a `label` of 0 or 1, such as `labelled_texts` gives. Only the distinct words of a text
+    count: null and empty texts score the bias, repeated texts score alike, and texts of any length are
+    read whole.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    chosen = (
-        labelled.where(F.col(label_col).isin(0, 1))
-        .select(text.alias("text"), F.col(label_col).cast("int").alias("label"))
-        .withColumn("draw", F.xxhash64("text"))
-        .orderBy("draw", "label")
-        .limit(max_labelled)
-        .select(present_words(F.col("text"), bits).alias("words"), "label")
-        .toArrow()
-    )
+    chosen = labelled.select(present_words(F.coalesce("text", F.lit("")), bits).alias("words"), "label").toArrow()
     features = [np.asarray(x, np.int64) for x in chosen["words"].to_pylist()]
     swaps: dict[int, list[int]] = {}
     for group in identity_groups:
