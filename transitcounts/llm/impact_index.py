@@ -12,7 +12,10 @@ from transitcounts.llm.vector_search import best_matches, first_copies, usable
 
 LEVELS = 16
 SCALE = 256
-SEGMENTS_BETWEEN_PROOFS = 64
+SEGMENTS_BETWEEN_PROOFS = 128
+# Scoring a quarter of the rows exactly costs less than reading on.
+CHEAP_SHARE = 4
+NOTHING = np.zeros(0, np.int64)
 
 
 @dataclass
@@ -39,7 +42,7 @@ class ImpactIndex:
         values = self.rows.T.ravel()[order]
         self.component, self.starts = found // LEVELS, np.append(starts, len(order))
         self.low, self.high = np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
-        self.postings = (order % len(self.ids)).astype(np.int32)
+        self.postings = order % len(self.ids)
 
 
 def top_products(index: ImpactIndex, ids: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,7 +57,8 @@ def _top(index: ImpactIndex, own: int, query: np.ndarray, k: int) -> tuple[np.nd
 
     A segment adds to the sums of its rows what they gain at least over the worst value of the component.
     What a row may still gain is bounded by the best segment left of each component, or by the width of
-    its segments where it has been read. Reading ends once rows outside a small set provably stay below the k-th sum.
+    its segments where it has been read. Reading ends once most rows provably stay below the k-th sum; the
+    others are scored exactly.
     """
     weight = query[index.component]
     least, most = np.minimum(weight * index.low, weight * index.high), np.maximum(weight * index.low, weight * index.high)
@@ -71,14 +75,17 @@ def _top(index: ImpactIndex, own: int, query: np.ndarray, k: int) -> tuple[np.nd
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     possible = np.flatnonzero(others)
     for first in range(0, len(order), SEGMENTS_BETWEEN_PROOFS):
-        for segment in order[first : first + SEGMENTS_BETWEEN_PROOFS]:
-            if impact[segment]:
-                sums[index.postings[index.starts[segment] : index.starts[segment + 1]]] += impact[segment]
+        read = order[first : first + SEGMENTS_BETWEEN_PROOFS]
+        read = read[impact[read] > 0]
+        starts, ends = index.starts[read], index.starts[read + 1]
+        postings = [index.postings[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+        gains = np.repeat(impact[read].astype(np.float64), ends - starts)
+        sums += np.bincount(np.concatenate([*postings, NOTHING]), gains, len(sums)).astype(np.int64)
         left, open_gain = order[first + SEGMENTS_BETWEEN_PROOFS :], width.copy()
         np.maximum.at(open_gain, index.component[left], most[left] - worst[index.component[left]])
         bar = np.partition(sums[others], -wanted)[-wanted]
         possible = np.flatnonzero(others & (sums + open_gain.sum() >= bar))
-        if len(possible) <= max(8 * k, len(sums) // 64):
+        if len(possible) <= len(sums) // CHEAP_SHARE:
             break
     scores = index.rows[possible] @ query
     best = np.lexsort((index.ids[possible], -scores))[:k]
