@@ -13,9 +13,9 @@ VIRTUAL_NODES = 64
 
 
 def _ring(df: DataFrame, shards: int, seed: int) -> list[tuple[int, int]]:
-    """Arc and shard of every virtual node, clockwise; as many rows as shards times virtual nodes."""
+    """Arc and shard of every virtual node, clockwise. A shard's nodes stay where they are when shards are added."""
     nodes = df.sparkSession.range(shards * VIRTUAL_NODES).select(
-        (F.col("id") % shards).cast("int").alias("shard"), F.xxhash64(F.lit(seed), "id").alias("place")
+        F.floor(F.col("id") / VIRTUAL_NODES).cast("int").alias("shard"), F.xxhash64(F.lit(seed), "id").alias("place")
     )
     return [tuple(row) for row in nodes.select(F.shiftrightunsigned("place", 64 - ARC_BITS), "shard").orderBy(F.shiftrightunsigned("place", 1), "shard").collect()]
 
