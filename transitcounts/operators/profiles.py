@@ -203,16 +203,17 @@ def merge_devices(records: DataFrame, consider_time: bool = True) -> DataFrame:
     return out.select(*K, F.explode("evs").alias("ev"))
 
 
-def coalesce_neighbours(merged: DataFrame) -> DataFrame:
+def coalesce_neighbours(merged: DataFrame, ranks: DataFrame) -> DataFrame:
     """Join neighbours of the merged list (by rank) that share position and overlap in time.
 
-    One pass per trip key with more than one device: each event is
+    One pass per trip key with more than one device in `ranks`, even if all
+    events of the others have been merged away: each event is
     compared with the last event kept so far and combined into it when they
     intersect.  Trips of a single device are left as they are.
     """
     per_trip = merged.groupBy(*K).agg(
-        F.array_sort(F.collect_list("ev")).alias("evs"),
-        F.count_distinct(F.col("ev.device_id")).alias("_devices"))
+        F.array_sort(F.collect_list("ev")).alias("evs"))
+    per_trip = per_trip.join(ranks.groupBy(*K).agg(F.count_distinct("device_id").alias("_devices")), K)
 
     def step(acc, e):
         n = F.size(acc)
@@ -230,12 +231,12 @@ def coalesce_neighbours(merged: DataFrame) -> DataFrame:
     return per_trip.select(*K, F.explode(folded).alias("ev"))
 
 
-def event_profile_list(records: DataFrame) -> DataFrame:
+def event_profile_list(records: DataFrame, ranks: DataFrame) -> DataFrame:
     """The event-profile list: time-aware device merge, then the neighbour pass."""
-    return coalesce_neighbours(merge_devices(records, consider_time=True))
+    return coalesce_neighbours(merge_devices(records, consider_time=True), ranks)
 
 
-def journey_stop_events(records: DataFrame, nominal: DataFrame) -> tuple[DataFrame, DataFrame]:
+def journey_stop_events(records: DataFrame, nominal: DataFrame, ranks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The journey-profile list: one event per counted nominal stop, and dropped events.
 
     Devices merge by position only, then the neighbour pass runs.  An
@@ -246,7 +247,7 @@ def journey_stop_events(records: DataFrame, nominal: DataFrame) -> tuple[DataFra
     are run-throughs) and the rest are combined, in end-time order, into the
     earliest-ending one.
     """
-    listed = coalesce_neighbours(merge_devices(records, consider_time=False))
+    listed = coalesce_neighbours(merge_devices(records, consider_time=False), ranks)
     ev = F.col("ev")
     unmatched = ev["sequence"].isNull()
     nom = nominal.select(*K, F.col("ordinal").alias("_k"), F.col("sequence").alias("_n_seq"),

@@ -10,6 +10,8 @@ the final equi-join, so the widest intermediate is the output itself.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -301,14 +303,13 @@ def station_centroids(stops_df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("stop_count"))
 
 
-def through_run_chains(recs: DataFrame, max_steps: int = 10_000) -> DataFrame:
+def through_run_chains(recs: DataFrame) -> DataFrame:
     """Vehicle run chains: follow through links from every trip that no link points to.
 
     The walk advances all chains one link per iteration (a join of the
     frontier with the links); it stops when no chain advances.  A trip
     already on a chain ends that chain, so cycles terminate.  Iterations are
-    bounded by the longest chain, not by the data; a chain longer than
-    `max_steps` raises instead of being cut short.
+    bounded by the longest chain, not by the data.
     """
     links = through_links(recs).where(F.col("next_trip_id").isNotNull())
     trips = trip_rows(recs).select("delivery_id", "trip_id").distinct()
@@ -318,7 +319,7 @@ def through_run_chains(recs: DataFrame, max_steps: int = 10_000) -> DataFrame:
                              F.lit(1).alias("position"))
     result = frontier
     spark = recs.sparkSession
-    for step in range(max_steps):
+    for step in count():
         nxt = (frontier.join(links, ["delivery_id", "trip_id"])
                .select("delivery_id", "chain_id", F.col("next_trip_id").alias("trip_id"),
                        (F.col("position") + 1).alias("position"))
@@ -330,8 +331,6 @@ def through_run_chains(recs: DataFrame, max_steps: int = 10_000) -> DataFrame:
             break
         result = _cut_lineage(spark, result.unionByName(nxt), step)
         frontier = nxt
-    else:
-        raise ValueError(f"a through-run chain is longer than {max_steps} trips")
     return result.select("delivery_id", "chain_id", "trip_id", F.col("position").cast("int"))
 
 

@@ -15,21 +15,8 @@ from transitcounts.session import table
 from transitcounts.sources import reports as rp
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer splits than the cluster has.
-
-    Large inputs already have many splits and are left alone; a small file
-    with a few large row groups would otherwise run on a few cores.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(table(spark, data_dir, "count_uploads"))
+    return table(spark, data_dir, "count_uploads")
 
 
 def facts(spark: SparkSession, data_dir: str) -> TripFacts:
@@ -65,11 +52,11 @@ def trip_headers(spark, data_dir):
 
 
 def sessionize_events(spark, data_dir):
-    return facts(spark, data_dir).events.drop("fixed")
+    return facts(spark, data_dir).all_events.drop("fixed")
 
 
 def classify_events(spark, data_dir):
-    return reconcile.classify_events(facts(spark, data_dir).events)
+    return reconcile.classify_events(facts(spark, data_dir).all_events)
 
 
 def merge_by_position(spark, data_dir):

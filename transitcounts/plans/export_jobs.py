@@ -60,9 +60,9 @@ class ProfileExport:
     @cached_property
     def _listed_and_dropped(self) -> tuple[DataFrame, DataFrame | None]:
         if self.profile == EVENT:
-            return materialize(profiles.event_profile_list(self.records)), None
+            return materialize(profiles.event_profile_list(self.records, self.f.ranks)), None
         ok = self.records.join(self.f.conflicts.select(*K).distinct(), K, "left_anti")
-        listed, dropped = profiles.journey_stop_events(ok, self.f.nominal)
+        listed, dropped = profiles.journey_stop_events(ok, self.f.nominal, self.f.ranks)
         return materialize(listed), dropped
 
     @cached_property

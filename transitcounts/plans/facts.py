@@ -64,6 +64,11 @@ class TripFacts:
     def events(self) -> DataFrame:
         return materialize(reconcile.sessionize_events(self.assigned))
 
+    @cached_property
+    def all_events(self) -> DataFrame:
+        """Events of every trip, also of those with unmatched counts only, which have no primary."""
+        return reconcile.sessionize_events(reconcile.assign_events(self.door_counts))
+
     @cached_property
     def hosts(self) -> DataFrame:
         return reconcile.host_events(self.events, self.ranks)

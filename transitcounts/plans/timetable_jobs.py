@@ -521,9 +521,9 @@ def write_timetable(spark: SparkSession, data_dir: str, out_dir: str, dialect: s
     """Build and write the stop, line, trip and stop-time tables of complete deliveries.
 
     Deliveries lacking required files are listed and not written.  Each
-    table is partitioned by delivery (the dated ones also by operation day)
+    table is partitioned by delivery
     and written with dynamic partition overwrite, so a rebuilt delivery
-    replaces its earlier snapshot and other deliveries stay as they are.
+    replaces its earlier snapshot, dropped days included, and other deliveries stay as they are.
     Rejected trips and files with a wrong `end` count are written beside.
     """
     t = Timetable(table(spark, data_dir, "x10_lines"), dialect)
@@ -531,8 +531,8 @@ def write_timetable(spark: SparkSession, data_dir: str, out_dir: str, dialect: s
     outputs = {
         "stops": (t.stops(complete_only=True), ["delivery_id"]),
         "lines": (t.lines_table().join(t.complete, "delivery_id", "left_semi"), ["delivery_id"]),
-        "trips": (trips.drop("trip_line", "start_ts"), ["delivery_id", "operation_day"]),
-        "stop_times": (tt.stop_times(t.recs, t.complete, trips=trips), ["delivery_id", "operation_day"]),
+        "trips": (trips.drop("trip_line", "start_ts"), ["delivery_id"]),
+        "stop_times": (tt.stop_times(t.recs, t.complete, trips=trips), ["delivery_id"]),
         "trip_rejects": (rejects, ["delivery_id"]),
         "missing_files": (x10.delivery_check(t.lines, t.required), None),
         "count_audit": (x10.x10_count_audit(t.lines), None),

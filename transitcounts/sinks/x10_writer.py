@@ -100,6 +100,8 @@ def _line_from_fields(quote: bool) -> Column:
 
 def write_x10_files(rendered: DataFrame, out_dir: str, encoding: str = "cp1252") -> None:
     """Write each rendered file to `<out_dir>/<delivery_id>/<file_name>`."""
+    if "://" in out_dir:
+        raise ValueError("X10 files need a mounted folder that all executors share")
     out = out_dir.rstrip("/")
     grouped = rendered.repartition(*FILE_KEY).sortWithinPartitions(*FILE_KEY, "line_no")
 
