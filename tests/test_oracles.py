@@ -36,6 +36,7 @@ CASES = {
     "through_run_chains": (timetable_jobs.through_run_chains, timetable_jobs.THROUGH_RUN_CHAINS_SQL),
     "departure_board": (lookup_jobs.departure_board, lookup_jobs.DEPARTURE_BOARD_SQL),
     "departure_lookup_volume": (lookup_jobs.departure_lookup_volume, lookup_jobs.DEPARTURE_LOOKUP_VOLUME_SQL),
+    "trip_lookup_rejects": (lookup_jobs.trip_lookup_rejects, lookup_jobs.TRIP_LOOKUP_REJECTS_SQL),
     "trip_itinerary": (lookup_jobs.trip_itinerary, lookup_jobs.TRIP_ITINERARY_SQL),
     "scan_x10_tables": (timetable_jobs.scan_x10_tables, timetable_jobs.SCAN_X10_TABLES_SQL),
     "x10_parse_rejects": (timetable_jobs.x10_parse_rejects, timetable_jobs.X10_PARSE_REJECTS_SQL),

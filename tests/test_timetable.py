@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.x10_fixture import LINES_SCHEMA, lines_rows, timetable_files
+from tests.x10_fixture import LINES_SCHEMA, lines_rows, timetable_files, x10_file
 from transitcounts.operators import timetable as tt
 from transitcounts.sources import x10
 
@@ -77,3 +77,27 @@ def test_through_run_chains(spark):
     _, recs = _recs(spark)
     rows = sorted((r.chain_id, r.trip_id, r.position) for r in tt.through_run_chains(recs).collect())
     assert rows == [(1, 1, 1), (1, 2, 2), (3, 3, 1)]
+
+
+def _linked_trips(spark, trips, links):
+    files = {
+        "rec_frt.x10": x10_file("REC_FRT", ["FRT_FID", "TAGESART_NR", "LI_NR", "STR_LI_VAR", "FGR_NR", "FRT_START"],
+                                ["num[10.0]"] * 3 + ["char[6]"] + ["num[10.0]"] * 2,
+                                [(t, 1, 7, "1", 1, 0) for t in trips]),
+        "rec_frt_durchbindung.x10": x10_file("REC_FRT_DURCHBINDUNG", ["FRT_FID1", "FRT_FID2"], ["num[10.0]"] * 2, links),
+    }
+    return x10.records(spark.createDataFrame(lines_rows("D1", files), LINES_SCHEMA))
+
+
+def test_long_run_chains_are_whole(spark):
+    n = 10_500
+    chains = tt.through_run_chains(_linked_trips(spark, range(1, n + 1), [(t, t + 1) for t in range(1, n)]))
+    assert chains.where("chain_id = 1 AND position = trip_id").count() == n == chains.count()
+
+
+def test_run_chains_that_meet_or_end_in_a_cycle(spark):
+    # 1 and 2 both lead to 3, which circles over 4 and 5; 6 leads to a trip that does not exist; 7 and 8 only circle.
+    links = [(1, 3), (2, 3), (3, 4), (4, 5), (5, 3), (6, 99), (7, 8), (8, 7)]
+    rows = tt.through_run_chains(_linked_trips(spark, range(1, 9), links)).collect()
+    assert sorted((r.chain_id, r.trip_id, r.position) for r in rows) == [
+        (1, 1, 1), (1, 3, 2), (1, 4, 3), (1, 5, 4), (2, 2, 1), (2, 3, 2), (2, 4, 3), (2, 5, 4), (6, 6, 1)]

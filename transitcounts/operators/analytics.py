@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitcounts.operators.reconcile import RUN_THROUGH_DOOR
 from transitcounts.sources.reports import K
 
 
@@ -77,6 +78,76 @@ def approx_daily_vehicles(door_counts: DataFrame, rsd: float = 0.01) -> DataFram
         F.approx_count_distinct("vehicle_id", rsd).alias("vehicles"))
 
 
+def observed_run_times(door_counts: DataFrame, nominal: DataFrame, headers: DataFrame) -> DataFrame:
+    """Observed and scheduled seconds between neighbouring stops, per line, direction and stop pair.
+
+    A run lasts from the last door closing at one stop to the first door
+    opening at the next, over all devices; both stops must have been counted
+    with an open door.
+    """
+    halts = door_counts.where(F.col("sequence").isNotNull() & (F.col("door_id") != RUN_THROUGH_DOOR)).groupBy(
+        *K, "sequence").agg(F.min("begin_ts").alias("opened"), F.max("end_ts").alias("closed"))
+    w = Window.partitionBy(*K).orderBy("ordinal")
+    runs = nominal.join(halts, [*K, "sequence"], "left").select(
+        *K, F.lag("stop_id").over(w).alias("from_stop_id"), F.col("stop_id").alias("to_stop_id"),
+        (F.col("opened") - F.lag("closed").over(w)).alias("observed"),
+        (F.col("arrival_ts") - F.lag("departure_ts").over(w)).alias("scheduled"))
+    runs = runs.where(F.col("observed").isNotNull()).join(headers.select(*K, "line_id", "direction"), K)
+    return runs.groupBy("line_id", "direction", "from_stop_id", "to_stop_id").agg(
+        F.count(F.lit(1)).alias("n"), F.median("observed").alias("observed_median"),
+        F.avg("scheduled").alias("scheduled_mean"))
+
+
+def origin_destination_flows(stop_counts: DataFrame, headers: DataFrame) -> DataFrame:
+    """Estimated passengers from each stop to each later stop, per line and direction.
+
+    Each trip is walked by stop: those who alight are taken from all earlier
+    boarding stops in equal shares of their passengers still on board.  The
+    walk is a fold over the stops of one trip.
+    """
+    def at_least_zero(name: str):
+        return F.greatest(F.col(name), F.lit(0)).cast("bigint").alias(name)
+
+    stop = F.struct("sequence", "stop_id", at_least_zero("count_in"), at_least_zero("count_out"))
+    trips = stop_counts.groupBy(*K).agg(F.array_sort(F.collect_list(stop)).alias("stops"))
+    start = F.expr("""named_struct('on_board', 0L,
+                                   'groups', cast(array() AS array<struct<stop_id: bigint, left: double>>),
+                                   'flows', cast(array() AS array<struct<from_stop_id: bigint, to_stop_id: bigint,
+                                                                         passengers: double>>))""")
+
+    def step(acc, s):
+        alight = F.least(s["count_out"], acc["on_board"])
+        share = F.when(acc["on_board"] > 0, alight / acc["on_board"]).otherwise(F.lit(0.0))
+        stay = F.when(alight < acc["on_board"], F.transform(acc["groups"], lambda g: F.struct(
+            g["stop_id"].alias("stop_id"), (g["left"] * (1 - share)).alias("left")))).otherwise(
+                F.slice(acc["groups"], 1, 0))
+        boarded = F.struct(s["stop_id"].alias("stop_id"), s["count_in"].cast("double").alias("left"))
+        flows = F.when(alight > 0, F.transform(acc["groups"], lambda g: F.struct(
+            g["stop_id"].alias("from_stop_id"), s["stop_id"].alias("to_stop_id"),
+            (g["left"] * share).alias("passengers")))).otherwise(F.slice(acc["flows"], 1, 0))
+        return F.struct(
+            (acc["on_board"] - alight + s["count_in"]).alias("on_board"),
+            F.when(s["count_in"] > 0, F.concat(stay, F.array(boarded))).otherwise(stay).alias("groups"),
+            F.concat(acc["flows"], flows).alias("flows"))
+
+    flows = trips.select(*K, F.inline(F.aggregate("stops", start, step)["flows"])).where(F.col("passengers") > 0)
+    pair = ["from_stop_id", "to_stop_id"]
+    per_trip = flows.groupBy(*K, *pair).agg(F.sum("passengers").alias("passengers"))
+    return per_trip.join(headers.select(*K, "line_id", "direction"), K).groupBy("line_id", "direction", *pair).agg(
+        F.sum("passengers").alias("passengers"), F.count(F.lit(1)).alias("trips"))
+
+
+def line_ridership_projection(trips: DataFrame, stop_counts: DataFrame) -> DataFrame:
+    """Boardings of each line and day, scaled from its counted trips to all its scheduled trips."""
+    counted = stop_counts.groupBy("operation_day", "trip_id").agg(F.sum("count_in").alias("count_in"))
+    per_line = trips.join(counted, ["operation_day", "trip_id"], "left").groupBy(
+        "delivery_id", "operation_day", "line_id").agg(
+        F.count(F.lit(1)).alias("scheduled_trips"), F.count("count_in").alias("counted_trips"),
+        F.coalesce(F.sum("count_in"), F.lit(0)).cast("bigint").alias("boardings"))
+    scaled = F.col("boardings").cast("double") * F.col("scheduled_trips") / F.col("counted_trips")
+    return per_line.withColumn("projected_boardings", F.when(F.col("counted_trips") > 0, scaled))
+
+
 # -- estimating uncounted stops -----------------------------------------------
 
 def fit_stop_estimator(train: DataFrame) -> dict[str, DataFrame]:

@@ -101,27 +101,41 @@ def departure_lookup_volume(requests: DataFrame, board: DataFrame, tz: str = DEF
         F.count(F.lit(1)).alias("requests"), F.count("_a").alias("answered"))
 
 
+def _trip_requests(requests: DataFrame, tz: str) -> DataFrame:
+    return requests.where(F.col("kind") == "trip").select(
+        "request_id", "trip_id", local_yyyymmdd(F.col("requested_at"), tz).alias("operation_day"))
+
+
 def trip_itinerary(requests: DataFrame, stop_times: DataFrame, trips: DataFrame, lines_df: DataFrame,
-                   stops_df: DataFrame, tz: str = DEFAULT_TZ) -> tuple[DataFrame, DataFrame]:
+                   stops_df: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Stop times of each requested trip on the local date of the request.
 
-    Returns (rows, rejects); a request matching no trip, or trips of more
-    than one delivery, is rejected.
+    Only requests that match the trip of exactly one delivery are answered;
+    `trip_lookup_rejects` lists the others.
     """
-    r = requests.where(F.col("kind") == "trip").select(
-        "request_id", "trip_id", local_yyyymmdd(F.col("requested_at"), tz).alias("operation_day"))
-    t = trips.select("delivery_id", "operation_day", "trip_id", "line_id")
-    m = r.join(t, ["operation_day", "trip_id"], "left")
-    per_req = m.groupBy("request_id").agg(F.count_distinct("delivery_id").alias("n"))
-    good = per_req.where(F.col("n") == 1).select("request_id")
-    rejects = per_req.where(F.col("n") != 1).select(
-        "request_id", F.when(F.col("n") == 0, F.lit("no_trip")).otherwise(F.lit("several_deliveries")).alias("reason"))
-    m = m.join(good, "request_id", "left_semi")
-    rows = (m.join(stop_times, ["delivery_id", "operation_day", "trip_id"])
+    day_trip = ["operation_day", "trip_id"]
+    single = trips.groupBy(*day_trip).agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("delivery_id", "line_id")).alias("_t")).where(F.col("n") == 1)
+    m = _trip_requests(requests, tz).join(single.select(*day_trip, "_t.delivery_id", "_t.line_id"), day_trip)
+    rows = (m.join(stop_times, ["delivery_id", *day_trip])
             .join(lines_df.select("delivery_id", "line_id", F.col("name").alias("line_name")),
                   ["delivery_id", "line_id"], "left")
             .join(stops_df.select("delivery_id", "stop_id", F.col("name").alias("stop_name"), "latitude", "longitude"),
                   ["delivery_id", "stop_id"], "left"))
     return rows.select(
         "request_id", "operation_day", "trip_id", "line_id", "line_name", "sequence", "stop_id",
-        "stop_name", "latitude", "longitude", "arrival_timestamp", "departure_timestamp"), rejects
+        "stop_name", "latitude", "longitude", "arrival_timestamp", "departure_timestamp")
+
+
+def trip_lookup_rejects(requests: DataFrame, trips: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Trip requests that not exactly one delivery can answer.
+
+    `deliveries` counts those that run the trip on the requested day;
+    `runs_otherwise` tells a trip that runs on other days from an unknown one.
+    """
+    per_day = trips.groupBy("trip_id", "operation_day").agg(F.count(F.lit(1)).alias("deliveries"))
+    days = per_day.groupBy("trip_id").agg(F.count(F.lit(1)).alias("_days"))
+    r = _trip_requests(requests, tz).join(per_day, ["trip_id", "operation_day"], "left").join(days, "trip_id", "left")
+    other_days = F.coalesce("_days", F.lit(0)) - F.when(F.col("deliveries").isNotNull(), 1).otherwise(0)
+    return r.select("request_id", "operation_day", "trip_id", F.coalesce("deliveries", F.lit(0)).alias("deliveries"),
+                    (other_days > 0).alias("runs_otherwise")).where(F.col("deliveries") != 1)

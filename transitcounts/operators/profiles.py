@@ -38,6 +38,11 @@ COUNT_TYPE = T.StructType([
     T.StructField("count_out", T.LongType()),
     T.StructField("device_id", T.StringType()),
 ])
+# A sessionised event that a merged event consists of.
+MEMBER_TYPE = T.StructType([
+    T.StructField("device_id", T.StringType()),
+    T.StructField("event_no", T.IntegerType()),
+])
 EVENT_TYPE = T.StructType([
     T.StructField("rank", T.IntegerType()),
     T.StructField("no", T.IntegerType()),
@@ -49,8 +54,9 @@ EVENT_TYPE = T.StructType([
     T.StructField("longitude", T.DoubleType()),
     T.StructField("counts", T.ArrayType(COUNT_TYPE)),
     T.StructField("conflict", T.BooleanType()),
+    T.StructField("members", T.ArrayType(MEMBER_TYPE)),
 ])
-_EVENT_SCALARS = [f.name for f in EVENT_TYPE.fields if f.name not in ("counts", "conflict")]
+_EVENT_SCALARS = [f.name for f in EVENT_TYPE.fields if f.name not in ("counts", "conflict", "members")]
 
 
 # -- event expressions ---------------------------------------------------------
@@ -140,7 +146,7 @@ def combine_events(host: Column, guest: Column, check_conflict: bool = True) ->
         conflict = conflict | counts_conflict(host["counts"], guest["counts"])
     return F.struct(*[host[n].alias(n) for n in _EVENT_SCALARS],
                     combine_counts(host["counts"], guest["counts"]).alias("counts"),
-                    conflict.alias("conflict"))
+                    conflict.alias("conflict"), F.concat(host["members"], guest["members"]).alias("members"))
 
 
 def _typed_empty(dt: T.DataType) -> Column:
@@ -165,7 +171,8 @@ def event_records(assigned: DataFrame, events: DataFrame, ranks: DataFrame) -> D
     ev = F.struct(
         F.col("device_rank").cast("int").alias("rank"), F.col("event_no").cast("int").alias("no"),
         F.col("device_id"), F.col("stop_id"), F.col("sequence"), F.col("after_stop_sequence"),
-        F.col("latitude"), F.col("longitude"), F.col("counts"), F.lit(False).alias("conflict"))
+        F.col("latitude"), F.col("longitude"), F.col("counts"), F.lit(False).alias("conflict"),
+        F.array(F.struct("device_id", F.col("event_no").cast("int").alias("event_no"))).alias("members"))
     return e.select(*K, ev.alias("ev"))
 
 
@@ -203,6 +210,14 @@ def merge_devices(records: DataFrame, consider_time: bool = True) -> DataFrame:
     return out.select(*K, F.explode("evs").alias("ev"))
 
 
+def member_hosts(merged: DataFrame) -> DataFrame:
+    """Each sessionised event of a merged list with the event it was merged into and that event's position."""
+    ev = F.col("ev")
+    return merged.where(F.size(ev["members"]) > 1).select(
+        *K, ev["sequence"].alias("sequence"), ev["after_stop_sequence"].alias("after_stop_sequence"),
+        ev["device_id"].alias("host_device"), ev["no"].alias("host_event_no"), F.inline(ev["members"]))
+
+
 def coalesce_neighbours(merged: DataFrame, ranks: DataFrame) -> DataFrame:
     """Join neighbours of the merged list (by rank) that share position and overlap in time.
 
@@ -302,7 +317,8 @@ def placeholder_records(placeholders: DataFrame) -> DataFrame:
     ev = F.struct(F.lit(None).cast("int").alias("rank"), F.lit(None).cast("int").alias("no"),
                   F.lit(None).cast("string").alias("device_id"), F.col("stop_id"), F.col("sequence"),
                   F.lit(None).cast("int").alias("after_stop_sequence"), F.col("latitude"), F.col("longitude"),
-                  F.array(c).alias("counts"), F.lit(False).alias("conflict"))
+                  F.array(c).alias("counts"), F.lit(False).alias("conflict"),
+                  _typed_empty(MEMBER_TYPE).alias("members"))
     return placeholders.select(*K, ev.alias("ev"))
 
 

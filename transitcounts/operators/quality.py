@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from transitcounts.functions.geo import haversine_m
 from transitcounts.functions.timeutil import DEFAULT_TZ, local_date, local_wall_to_epoch
-from transitcounts.operators.reconcile import RUN_THROUGH_DOOR, landed_counts
+from transitcounts.operators.reconcile import RUN_THROUGH_DOOR, landed_counts, uncounted_stops
 from transitcounts.sources.reports import K
 
 WARNING, ERROR = "WARNING", "ERROR"
@@ -123,6 +123,48 @@ def trip_rejects(trip_keys: DataFrame, primary: DataFrame, conflicts: DataFrame)
     return j.select(*K, reason.alias("reason"), "devices").where(F.col("reason").isNotNull())
 
 
+def export_rejects(trip_keys: DataFrame, primary: DataFrame, conflicts: dict[str, DataFrame],
+                   door_counts: DataFrame, nominal: DataFrame) -> DataFrame:
+    """What the export profiles cannot write, with the passengers lost.
+
+    `conflicts` holds each profile's door conflicts.  A trip is rejected for
+    the first reason that holds: no matched event, a door conflict, or a stop
+    without any scheduled time that needs one.  Of the other trips, the
+    journey profile loses counts that follow no stop or the last one; these
+    are listed by the stop number they follow.
+    """
+    untimed = nominal.where(F.col("arrival_ts").isNull() & F.col("departure_ts").isNull())
+    landed = landed_counts(door_counts, nominal).select(*K, "sequence")
+    ends = nominal.groupBy(*K).agg(F.min_by("departure_ts", "sequence").alias("first"),
+                                   F.max_by("arrival_ts", "sequence").alias("last"), F.count(F.lit(1)).alias("_stops"))
+    missing = {
+        "event": untimed.join(uncounted_stops(door_counts, nominal), [*K, "sequence"], "left_semi").select(*K),
+        "journey": untimed.join(landed, [*K, "sequence"], "left_anti").select(*K).unionByName(
+            ends.where(F.col("first").isNull() | F.col("last").isNull()).select(*K)),
+    }
+    no_match = trip_keys.join(primary, K, "left_anti").select(*K)
+    found = []
+    for profile in ("event", "journey"):
+        causes = (("no_matched_event", no_match), ("door_conflict", conflicts[profile]),
+                  ("missing_scheduled_time", missing[profile]))
+        for order, (reason, keys) in enumerate(causes):
+            found.append(keys.select(*K, F.lit(profile).alias("profile"),
+                                     F.struct(F.lit(order).alias("order"), F.lit(reason).alias("reason")).alias("_r")))
+    trips = reduce(DataFrame.unionByName, found).groupBy("profile", *K).agg(F.min("_r")["reason"].alias("reason"))
+    passengers = [F.sum(c).cast("bigint").alias(c) for c in ("count_in", "count_out")]
+    rejected = trips.join(door_counts.groupBy(*K).agg(*passengers), K, "left").select(
+        "profile", *K, "reason", F.lit(None).cast("int").alias("after_stop_sequence"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("count_in", "count_out")])
+
+    after = F.col("after_stop_sequence")
+    stray = door_counts.where(F.col("sequence").isNull()).groupBy(*K, "after_stop_sequence").agg(*passengers)
+    stray = stray.join(ends.select(*K, "_stops"), K).where((after < 0) | (after >= F.col("_stops"))).join(
+        trips.where(F.col("profile") == "journey"), K, "left_anti")
+    reason = F.when(after < 0, F.lit("event_without_stop")).otherwise(F.lit("event_after_last_stop"))
+    return rejected.unionByName(stray.select(F.lit("journey").alias("profile"), *K, reason.alias("reason"),
+                                             "after_stop_sequence", "count_in", "count_out"))
+
+
 def findings(*parts: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, [p.select(*FINDING_COLUMNS) for p in parts])
 

@@ -88,41 +88,33 @@ _POSITION = ["stop_id", "sequence", "after_stop_sequence"]
 def host_events(events: DataFrame, ranks: DataFrame) -> DataFrame:
     """Journey-profile hosts: each event with the event it merges into.
 
-    At each (K, position) the host is the event with the lowest
-    (device_rank, event_no).  Events of the host's device keep their own
-    identity; events of the other devices join the host.
+    An event of the primary device stays on its own.  An event of another
+    device joins the first event at its position, in (device_rank, event_no)
+    order, whichever device that is; the first one there is its own host.
+    Unmatched events that follow no stop (-1) join nothing.
     """
     e = events.join(ranks, [*K, "device_id"])
     w = Window.partitionBy(*K, *_POSITION)
-    host = F.min(F.struct("device_rank", "event_no", "device_id")).over(w)
-    e = e.withColumn("_h", host)
-    same_device = F.col("device_id") == F.col("_h.device_id")
+    alone = (F.col("device_rank") == 1) | F.coalesce(F.col("after_stop_sequence") == -1, F.lit(False))
+    own = F.struct("device_rank", "event_no", "device_id")
+    e = e.withColumn("_h", F.min(own).over(w)).withColumn("_h", F.when(alone, own).otherwise(F.col("_h")))
     return e.select(
-        *K, "device_id", "event_no", "device_rank", *_POSITION,
-        F.when(same_device, F.col("device_id")).otherwise(F.col("_h.device_id")).alias("host_device"),
-        F.when(same_device, F.col("event_no")).otherwise(F.col("_h.event_no")).alias("host_event_no"),
-        ((F.col("device_id") == F.col("_h.device_id")) & (F.col("event_no") == F.col("_h.event_no")))
-        .alias("is_host"),
-    )
+        *K, "device_id", "event_no", *_POSITION,
+        F.col("_h.device_id").alias("host_device"), F.col("_h.event_no").alias("host_event_no"))
 
 
 def door_conflicts(assigned: DataFrame, hosts: DataFrame) -> DataFrame:
-    """(K, position, area, door, class) counted by two devices within one merged group.
+    """(K, position, area, door, class) that two devices counted within one merged event.
 
-    A group is the host event plus all other devices' events at its
-    position; the host device's other events there keep their identity and
-    do not take part.  Run-through door '0' never conflicts.
+    `hosts` names the merged event of each event.  Run-through door '0' never
+    conflicts.  If several merged events at one position conflict, the row lists all their devices.
     """
-    h = hosts.where(F.col("is_host") | (F.col("device_id") != F.col("host_device")))
-    rows = assigned.join(h.select(*K, "device_id", "event_no", *[F.col(c).alias(f"p_{c}") for c in _POSITION]),
-                         [*K, "device_id", "event_no"])
-    rows = rows.where(F.col("door_id") != RUN_THROUGH_DOOR)
-    g = rows.groupBy(*K, "p_sequence", "p_after_stop_sequence", "p_stop_id",
-                     "counting_area_id", "door_id", "object_class").agg(
-        F.array_sort(F.collect_set("device_id")).alias("devices"))
-    return g.where(F.size("devices") > 1).select(
-        *K, F.col("p_sequence").alias("sequence"), F.col("p_after_stop_sequence").alias("after_stop_sequence"),
-        "counting_area_id", "door_id", "object_class", "devices")
+    rows = assigned.where(F.col("door_id") != RUN_THROUGH_DOOR).drop(*_POSITION).join(
+        hosts, [*K, "device_id", "event_no"])
+    key = [*K, "sequence", "after_stop_sequence", "counting_area_id", "door_id", "object_class"]
+    merged = rows.groupBy(*key, "host_device", "host_event_no").agg(F.collect_set("device_id").alias("devices"))
+    return merged.where(F.size("devices") > 1).groupBy(*key).agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("devices")))).alias("devices"))
 
 
 def merge_by_position(assigned: DataFrame, hosts: DataFrame, conflicts: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from transitcounts.functions.geo import packed_to_degrees
 from transitcounts.functions.timeutil import DEFAULT_TZ, local_wall_to_epoch
+from transitcounts.session import materialize
 from transitcounts.sources.x10 import table_rows
 
 DEFAULT_DIALECT = "default"
@@ -238,19 +239,14 @@ def dated_trips(recs: DataFrame, complete: DataFrame | None = None, dialect: str
     st = service_trips(recs, with_row=True)
     if complete is not None:
         st = st.join(complete, "delivery_id", "left_semi")
-    directions = variant_directions(recs)
+    # The markers tell an unknown variant or stop from one whose looked-up value is null.
+    directions = variant_directions(recs).withColumn("_vk", F.lit(True))
     last = _last_points(route_patterns(recs))
     stop_names = stops(recs).select("delivery_id", F.col("stop_id").alias("last_stop_id"),
-                                    F.col("name").alias("headsign"))
+                                    F.col("name").alias("headsign"), F.lit(True).alias("_sk"))
     t = (st.join(directions, ["delivery_id", "line_id", "variant"], "left")
          .join(last, ["delivery_id", "line_id", "variant"], "left")
          .join(stop_names, ["delivery_id", "last_stop_id"], "left"))
-    # Variant and last-stop existence are tested separately from the looked-up
-    # values, which may themselves be null.
-    known_variant = directions.select("delivery_id", "line_id", "variant", F.lit(True).alias("_vk"))
-    last_known = stop_names.select("delivery_id", "last_stop_id", F.lit(True).alias("_sk"))
-    t = (t.join(known_variant, ["delivery_id", "line_id", "variant"], "left")
-         .join(last_known, ["delivery_id", "last_stop_id"], "left"))
     t = t.withColumn("reason", F.when(F.col("_vk").isNull(), F.lit("unknown_line_variant"))
                      .when(F.col("_sk").isNull(), F.lit("unknown_last_stop")))
     rejects = t.where(F.col("reason").isNotNull()).select(
@@ -306,40 +302,32 @@ def station_centroids(stops_df: DataFrame) -> DataFrame:
 def through_run_chains(recs: DataFrame) -> DataFrame:
     """Vehicle run chains: follow through links from every trip that no link points to.
 
-    The walk advances all chains one link per iteration (a join of the
-    frontier with the links); it stops when no chain advances.  A trip
-    already on a chain ends that chain, so cycles terminate.  Iterations are
-    bounded by the longest chain, not by the data.
+    Each round knows every chain up to some length and the trip that lies
+    that many links ahead of each trip; joining the two doubles both, so a
+    chain of n trips takes about log2(n) rounds.  A chain that runs into a
+    cycle lists each trip once, at its first position, and ends when a round
+    finds no further trip.
     """
     links = through_links(recs).where(F.col("next_trip_id").isNotNull())
     trips = trip_rows(recs).select("delivery_id", "trip_id").distinct()
     targets = links.select("delivery_id", F.col("next_trip_id").alias("trip_id")).distinct()
     starts = trips.join(targets, ["delivery_id", "trip_id"], "left_anti")
-    frontier = starts.select("delivery_id", F.col("trip_id").alias("chain_id"), "trip_id",
-                             F.lit(1).alias("position"))
-    result = frontier
-    spark = recs.sparkSession
-    for step in count():
-        nxt = (frontier.join(links, ["delivery_id", "trip_id"])
-               .select("delivery_id", "chain_id", F.col("next_trip_id").alias("trip_id"),
-                       (F.col("position") + 1).alias("position"))
-               .join(trips, ["delivery_id", "trip_id"], "left_semi")
-               .join(result.select("delivery_id", "chain_id", "trip_id"),
-                     ["delivery_id", "chain_id", "trip_id"], "left_anti"))
-        nxt = _cut_lineage(spark, nxt, step)
-        if nxt.isEmpty():
-            break
-        result = _cut_lineage(spark, result.unionByName(nxt), step)
-        frontier = nxt
-    return result.select("delivery_id", "chain_id", "trip_id", F.col("position").cast("int"))
-
-
-def _cut_lineage(spark, df: DataFrame, step: int) -> DataFrame:
-    """Materialise an iteration's output so the plan does not grow with the walk.
-
-    Uses reliable checkpoints when the session names a checkpoint folder,
-    else keeps the rows cached (recomputable from lineage if lost).
-    """
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
+    chains = materialize(starts.select("delivery_id", F.col("trip_id").alias("chain_id"), "trip_id",
+                                       F.lit(1).cast("bigint").alias("position")))
+    known_next = trips.withColumnRenamed("trip_id", "next_trip_id")
+    ahead = materialize(links.join(trips, ["delivery_id", "trip_id"], "left_semi")
+                        .join(known_next, ["delivery_id", "next_trip_id"], "left_semi")
+                        .select("delivery_id", "trip_id", "next_trip_id"))
+    found = chains.count()
+    for doubling in count():
+        further = chains.join(ahead, ["delivery_id", "trip_id"]).select(
+            "delivery_id", "chain_id", F.col("next_trip_id").alias("trip_id"),
+            (F.col("position") + 2**doubling).alias("position"))
+        chains = materialize(chains.unionByName(further).groupBy("delivery_id", "chain_id", "trip_id").agg(
+            F.min("position").alias("position")))
+        known, found = found, chains.count()
+        if found == known:
+            return chains.select("delivery_id", "chain_id", "trip_id", F.col("position").cast("int"))
+        second = ahead.select("delivery_id", F.col("trip_id").alias("next_trip_id"), F.col("next_trip_id").alias("_far"))
+        ahead = materialize(ahead.join(second, ["delivery_id", "next_trip_id"]).select(
+            "delivery_id", "trip_id", F.col("_far").alias("next_trip_id")))

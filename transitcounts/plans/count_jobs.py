@@ -8,23 +8,48 @@ validation, de-duplication and door-count flattening are written once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitcounts.operators import analytics, master, quality, reconcile
 from transitcounts.plans.facts import TripFacts
-from transitcounts.session import table
+from transitcounts.plans.timetable_jobs import Timetable
+from transitcounts.session import materialize, scratch_dir, table
+from transitcounts.sinks import quarantine
 from transitcounts.sources import reports as rp
+from transitcounts.sources.reports import K
 
 
 def uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "count_uploads")
 
 
+def all_facts(spark: SparkSession, data_dir: str) -> TripFacts:
+    """Facts over the uploads of regular vehicles and of vehicles on trial."""
+    columns = ["upload_guid", "received_at", "body"]
+    trial = table(spark, data_dir, "trial_uploads")
+    return TripFacts(uploads(spark, data_dir).select(columns).unionByName(trial.select(columns)))
+
+
 def facts(spark: SparkSession, data_dir: str) -> TripFacts:
     return TripFacts(uploads(spark, data_dir))
 
 
+def _checked(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Every upload with its verdict, and the quarantine table that holds the rejected ones."""
+    body = F.when(~F.col("valid"), F.col("body")).alias("body")
+    checked = materialize(facts(spark, data_dir).validated.select("upload_guid", "received_at", "valid", "reason", body))
+    return checked, quarantine.keep_rejected(checked, scratch_dir(spark, "rejected-uploads"))
+
+
 def validate_reports(spark, data_dir):
-    return facts(spark, data_dir).validated.select("upload_guid", "received_at", "valid", "reason")
+    """Verdict of every upload; rejected ones are kept in a quarantine table."""
+    return _checked(spark, data_dir)[0].drop("body")
+
+
+def unrecovered_uploads(spark, data_dir):
+    """Rejected uploads that never arrived intact, to be mended or requested again."""
+    checked, rejected = _checked(spark, data_dir)
+    return quarantine.unrecovered_uploads(rejected, checked.where("valid"))
 
 
 def latest_uploads(spark, data_dir):
@@ -65,7 +90,12 @@ def merge_by_position(spark, data_dir):
 
 
 def door_conflicts(spark, data_dir):
-    return facts(spark, data_dir).conflicts
+    """Doors counted by two devices within one merged event, for each export profile."""
+    f = facts(spark, data_dir)
+    rows = f.conflicts.withColumn("profile", F.lit("journey")).unionByName(
+        f.event_profile_conflicts.withColumn("profile", F.lit("event")))
+    return rows.select("profile", *K, "sequence", "after_stop_sequence", "counting_area_id", "door_id",
+                       "object_class", "devices")
 
 
 def stop_passenger_counts(spark, data_dir):
@@ -223,3 +253,20 @@ def uncounted_stop_estimates(spark, data_dir):
     f = facts(spark, data_dir)
     return analytics.uncounted_stop_estimates(f.stop_counts, f.headers)
 
+
+def observed_run_times(spark, data_dir):
+    """Measured against scheduled run time between neighbouring stops of each line."""
+    f = facts(spark, data_dir)
+    return analytics.observed_run_times(f.door_counts, f.nominal, f.headers)
+
+
+def origin_destination_flows(spark, data_dir):
+    """Estimated passengers between every two stops of each line."""
+    f = facts(spark, data_dir)
+    return analytics.origin_destination_flows(f.stop_counts, f.headers)
+
+
+def line_ridership_projection(spark, data_dir):
+    """Daily boardings of each line, projected from the counted trips to all scheduled ones."""
+    trips = Timetable(table(spark, data_dir, "x10_lines")).trips()
+    return analytics.line_ridership_projection(trips, facts(spark, data_dir).stop_counts)

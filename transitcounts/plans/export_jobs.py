@@ -15,13 +15,13 @@ end at 03:00 local time), which names its files.
 
 from __future__ import annotations
 
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitcounts.operators import profiles, quality, reconcile
-from transitcounts.plans.count_jobs import facts
+from transitcounts.plans.count_jobs import all_facts, facts
 from transitcounts.plans.facts import TripFacts
 from transitcounts.session import materialize
 from transitcounts.sinks import messages
@@ -55,7 +55,7 @@ class ProfileExport:
 
     @cached_property
     def records(self) -> DataFrame:
-        return materialize(profiles.event_records(self.f.assigned, self.f.events, self.f.ranks))
+        return self.f.event_records
 
     @cached_property
     def _listed_and_dropped(self) -> tuple[DataFrame, DataFrame | None]:
@@ -245,9 +245,7 @@ def journey_export(spark, data_dir):
 
 
 def export_rejects(spark, data_dir):
-    """Trips and events the two profiles cannot export, with the reason."""
-    ev = _export(spark, data_dir, EVENT)
-    jo = _export(spark, data_dir, JOURNEY)
-    trips = reduce(DataFrame.unionByName, [
-        ev.rejects.withColumn("profile", F.lit(EVENT)), jo.rejects.withColumn("profile", F.lit(JOURNEY))])
-    return trips.select("profile", *K, "reason")
+    """Trips and events that each export profile cannot write, with the reason and the passengers lost."""
+    f = all_facts(spark, data_dir)
+    return quality.export_rejects(f.trip_keys, f.primary, {JOURNEY: f.conflicts, EVENT: f.event_profile_conflicts},
+                                  f.door_counts, f.nominal)

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitcounts.operators import counts, reconcile
+from transitcounts.operators import counts, profiles, reconcile
 from transitcounts.session import materialize
 from transitcounts.sources import reports as rp
 from transitcounts.sources.reports import K
@@ -73,8 +73,20 @@ class TripFacts:
     def hosts(self) -> DataFrame:
         return reconcile.host_events(self.events, self.ranks)
 
+    @cached_property
+    def event_records(self) -> DataFrame:
+        """One row per event of a trip with a primary, as the export profiles fold them."""
+        return materialize(profiles.event_records(self.assigned, self.events, self.ranks))
+
+    @cached_property
+    def event_profile_conflicts(self) -> DataFrame:
+        """Door conflicts where devices are merged by position and time."""
+        merged = profiles.merge_devices(self.event_records, consider_time=True)
+        return materialize(reconcile.door_conflicts(self.assigned, profiles.member_hosts(merged)))
+
     @cached_property
     def conflicts(self) -> DataFrame:
+        """Door conflicts where devices are merged by position only, as for stop counts."""
         return materialize(reconcile.door_conflicts(self.assigned, self.hosts))
 
     @cached_property

@@ -106,5 +106,24 @@ def departure_lookup_volume(spark, data_dir):
 
 def trip_itinerary(spark, data_dir):
     req, t = _parts(spark, data_dir)
-    rows, _ = lookup.trip_itinerary(req, t.stop_times(), t.trips(), t.lines_table(), t.stops())
-    return rows
+    return lookup.trip_itinerary(req, t.stop_times(), t.trips(), t.lines_table(), t.stops())
+
+
+# Reference SQL: trip lookups that not exactly one delivery can answer.
+TRIP_LOOKUP_REJECTS_SQL = f"""
+WITH tr AS (SELECT DISTINCT delivery_id, operation_day, trip_id FROM {as_subquery(BUILD_TIMETABLE_SQL)}),
+req AS (
+    SELECT request_id, CAST(strftime(timezone('Europe/Berlin', requested_at), '%Y%m%d') AS INTEGER) AS operation_day,
+           trip_id
+    FROM lookup_requests WHERE kind = 'trip')
+SELECT request_id, operation_day, trip_id,
+       (SELECT count(*) FROM tr WHERE tr.trip_id = req.trip_id AND tr.operation_day = req.operation_day) AS deliveries,
+       EXISTS (SELECT 1 FROM tr WHERE tr.trip_id = req.trip_id AND tr.operation_day <> req.operation_day)
+           AS runs_otherwise
+FROM req WHERE deliveries <> 1
+"""
+
+
+def trip_lookup_rejects(spark, data_dir):
+    req, t = _parts(spark, data_dir)
+    return lookup.trip_lookup_rejects(req, t.trips())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark import StorageLevel
 
@@ -63,6 +64,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run under the session's checkpoint folder."""
+    base = checkpoint_dir(spark)
+    if base is None:
+        raise ValueError("set spark.checkpoint.dir to a folder all executors share")
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of an intermediate that many later steps share.
 

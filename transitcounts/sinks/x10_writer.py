@@ -21,7 +21,7 @@ import os
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitcounts.sources.x10 import FILE_KEY, NULL_TOKEN, split_lines
+from transitcounts.sources.x10 import FILE_KEY, NULL_TOKEN, file_headers, split_lines
 
 HEADER_TAGS = ["mod", "src", "chs", "ver", "ifv", "dve", "fft"]
 # Header fields that are written without quotes (date and time formats and representation).
@@ -41,18 +41,18 @@ def _line(tag: str, fields: Column) -> Column:
 
 
 def render_x10(recs: DataFrame, lines: DataFrame) -> DataFrame:
-    """(delivery_id, file_name, line_no, line): X10 text of every file with records in `recs`.
+    """(delivery_id, file_name, line_no, line): X10 text of every file in `lines`.
 
     `lines` are the original text lines; their header tags and table name
-    are reused.
+    are reused, and also their columns if `recs` holds no record of the file.
     """
     split = split_lines(lines)
     heads = split.where(F.col("tag").isin(*HEADER_TAGS)).select(
         *FILE_KEY, F.array_position(F.array(*[F.lit(t) for t in HEADER_TAGS]), F.col("tag")).alias("o"),
         F.when(F.col("tag").isin(*_BARE_HEADER_TAGS), _line_tag_bare()).otherwise(_line_tag_quoted()).alias("line"))
     heads = heads.groupBy(*FILE_KEY, "o").agg(F.min("line").alias("line"))
-    table = split.where(F.col("tag") == "tbl").groupBy(*FILE_KEY).agg(
-        F.min_by(F.get(F.col("fields"), 0), "line_no").alias("table_name"))
+    original = file_headers(split).select(*FILE_KEY, "table_name", F.col("columns").alias("_columns"),
+                                          F.col("types").alias("_types"))
 
     is_text = F.transform(F.col("types"), lambda t: F.lower(t).startswith("char"))
     numbered = recs.select(
@@ -62,7 +62,9 @@ def render_x10(recs: DataFrame, lines: DataFrame) -> DataFrame:
     per_file = numbered.groupBy(*FILE_KEY).agg(
         F.min_by("columns", "line_no").alias("columns"), F.min_by("types", "line_no").alias("types"),
         F.count(F.lit(1)).alias("n"))
-    per_file = per_file.join(table, FILE_KEY, "left")
+    per_file = original.join(per_file, FILE_KEY, "left").select(
+        *FILE_KEY, "table_name", F.coalesce("columns", "_columns").alias("columns"),
+        F.coalesce("types", "_types").alias("types"), F.coalesce("n", F.lit(0)).alias("n"))
 
     # Sort keys: section (0 header, 1 table head, 2 records, 3 end), then position.
     head_rows = heads.select(*FILE_KEY, F.lit(0).alias("s"), F.col("o").cast("long").alias("p"), "line")
@@ -72,14 +74,13 @@ def render_x10(recs: DataFrame, lines: DataFrame) -> DataFrame:
                  F.concat(F.lit("tbl; "), F.coalesce(F.col("table_name"), F.lit(""))).alias("line")),
         F.struct(F.lit(2).cast("long").alias("p"), _line("atr", F.col("columns")).alias("line")),
         F.struct(F.lit(3).cast("long").alias("p"), _line("frm", F.col("types")).alias("line")))).alias("x"))\
-        .select(*FILE_KEY, "s", "x.p", "x.line")
+        .select(*FILE_KEY, "s", "x.p", "x.line").where(F.col("line").isNotNull())
     rec_rows = numbered.select(*FILE_KEY, F.lit(2).alias("s"), F.col("line_no").cast("long").alias("p"), "line")
     end_rows = per_file.select(*FILE_KEY, F.lit(3).alias("s"), F.explode(F.array(
         F.struct(F.lit(0).cast("long").alias("p"), F.concat(F.lit("end; "), F.col("n").cast("string")).alias("line")),
         F.struct(F.lit(1).cast("long").alias("p"), F.lit("eof; 1").alias("line")))).alias("x"))\
         .select(*FILE_KEY, "s", "x.p", "x.line")
-    files = per_file.select(*FILE_KEY)
-    rows = head_rows.join(files, FILE_KEY, "left_semi").unionByName(table_rows).unionByName(rec_rows)\
+    rows = head_rows.unionByName(table_rows).unionByName(rec_rows)\
         .unionByName(end_rows)
     w = Window.partitionBy(*FILE_KEY).orderBy("s", "p")
     return rows.select(*FILE_KEY, F.row_number().over(w).cast("int").alias("line_no"), "line")

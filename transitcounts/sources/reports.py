@@ -81,8 +81,7 @@ def _variant_leaves(dt: T.DataType) -> T.DataType:
 # Validation view of a report: containers typed, leaves as VARIANT.  A
 # container of the wrong JSON type reads as null, like a missing one.
 VALIDATION_SCHEMA = T.StructType(
-    _variant_leaves(REPORT_SCHEMA).fields
-    + [T.StructField("stop_times", T.VariantType()), T.StructField("_corrupt", T.StringType())])
+    _variant_leaves(REPORT_SCHEMA).fields + [T.StructField("stop_times", T.VariantType())])
 
 
 # -- JSON type tests on VARIANT leaves ----------------------------------------
@@ -96,8 +95,8 @@ def _is_string(v: Column) -> Column:
 
 
 def _is_integer(v: Column) -> Column:
-    k = _kind(v)
-    return F.coalesce(k.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | k.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit(False))
+    """A whole number without a fraction part: `5.0` is none, since the typed form would read it as null."""
+    return F.coalesce(_kind(v).isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit(False))
 
 
 def _is_number(v: Column) -> Column:
@@ -228,7 +227,7 @@ def _stop_time_ok(s: Column) -> Column:
 def report_ok(v: Column) -> Column:
     """The whole schema check as one predicate (one pass per array level)."""
     return _and(
-        v.isNotNull(), v["_corrupt"].isNull(),
+        v.isNotNull(),
         _is_string(v["device_id"]), _is_string(v["vca_version"]), _is_string(v["vehicle_id"]),
         _is_integer(v["vehicle_num_doors"]), _is_integer(v["direction"]), _is_integer(v["next_trip_id"]),
         _is_integer(v["operation_day"]), _is_integer(v["trip_id"]), _is_string(v["headsign"]),
@@ -239,19 +238,22 @@ def report_ok(v: Column) -> Column:
         _all(v["unmatched_passenger_counting_events"], _event_ok))
 
 
-def _parsed_for_validation() -> Column:
-    return F.from_json(F.col("body"), VALIDATION_SCHEMA,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def _is_object_text() -> Column:
-    return F.ltrim(F.col("body")).startswith("{")
 
+def _parsed_for_validation() -> Column:
+    """The report as VALIDATION_SCHEMA, or null unless the body is exactly one JSON object.
 
-def valid_uploads(uploads: DataFrame) -> DataFrame:
-    """The uploads that pass the report schema (input columns only)."""
-    ok = F.coalesce(report_ok(_parsed_for_validation()) & _is_object_text(), F.lit(False))
-    return uploads.where(ok)
+    The parser stops after the first value, so text behind it would pass
+    unseen.  Inside an array such text either breaks the array or becomes a
+    second element, unless it closes the array itself; that breaks the
+    second reading, where the body is followed by another field.
+    """
+    body = F.col("body")
+    listed = F.from_json(F.concat(F.lit('{"r":['), body, F.lit("]}")),
+                         T.StructType([T.StructField("r", T.ArrayType(VALIDATION_SCHEMA))]), _STRICT)["r"]
+    closed = F.from_json(F.concat(F.lit('{"r":'), body, F.lit(',"end":true}')), "end boolean", _STRICT)["end"]
+    return F.when((F.size(listed) == 1) & closed, F.get(listed, 0))
 
 
 def validate_reports(uploads: DataFrame) -> DataFrame:
@@ -262,11 +264,8 @@ def validate_reports(uploads: DataFrame) -> DataFrame:
     per-path reason is only evaluated for uploads that fail.
     """
     v = F.col("_v")
-    checks = report_checks(v)
-    not_object = v.isNull() | v["_corrupt"].isNotNull() | ~_is_object_text()
-    ok = F.coalesce(report_ok(v) & ~not_object, F.lit(False))
-    reason = (F.when(ok, F.lit(None).cast("string")).when(not_object, F.lit("body"))
-              .otherwise(F.coalesce(*[F.when(~c, F.lit(path)) for path, c in checks], F.lit("schema"))))
+    reason = (F.when(v.isNull(), F.lit("body")).when(report_ok(v), F.lit(None).cast("string"))
+              .otherwise(F.coalesce(*[F.when(~c, F.lit(path)) for path, c in report_checks(v)], F.lit("schema"))))
     return (uploads.withColumn("_v", _parsed_for_validation())
             .withColumn("reason", reason)
             .withColumn("valid", F.col("reason").isNull())
@@ -278,10 +277,14 @@ def latest_uploads(uploads: DataFrame) -> DataFrame:
 
     The choice is a max over (received_at, body) per id, which Spark combines
     map-side, so at most one body per id and input partition is shuffled.
+    Invalid uploads take part as null, which max passes over: a filter before
+    the grouping would parse the body once per condition.
     """
-    valid = valid_uploads(uploads)
-    best = valid.groupBy("upload_guid").agg(F.max(F.struct("received_at", "body")).alias("_b"))
-    return best.select("upload_guid", F.col("_b.received_at").alias("received_at"), F.col("_b.body").alias("body"))
+    checked = uploads.withColumn("_v", _parsed_for_validation())
+    row = F.when(F.coalesce(report_ok(F.col("_v")), F.lit(False)), F.struct("received_at", "body"))
+    best = checked.select("upload_guid", row.alias("_row")).groupBy("upload_guid").agg(F.max("_row").alias("_b"))
+    return best.where(F.col("_b").isNotNull()).select(
+        "upload_guid", F.col("_b.received_at").alias("received_at"), F.col("_b.body").alias("body"))
 
 
 def parse_reports(latest: DataFrame) -> DataFrame:
