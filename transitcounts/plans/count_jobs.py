@@ -118,11 +118,6 @@ def terminal_coverage(spark, data_dir):
     return quality.terminal_coverage(f.door_counts, f.nominal)
 
 
-def terminal_position(spark, data_dir):
-    f = facts(spark, data_dir)
-    return quality.terminal_position(f.events, f.nominal)
-
-
 def door_coverage(spark, data_dir):
     f = facts(spark, data_dir)
     return quality.door_coverage(f.door_counts, f.nominal, f.stop_counts, f.headers)

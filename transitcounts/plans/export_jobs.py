@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from transitcounts.operators import profiles, quality, reconcile
 from transitcounts.plans.count_jobs import all_facts, facts
 from transitcounts.plans.facts import TripFacts
-from transitcounts.session import materialize
-from transitcounts.sinks import messages
+from transitcounts.session import materialize, scratch_dir
+from transitcounts.sinks import files, messages
 from transitcounts.sources.reports import K
 
 EVENT, JOURNEY = "event", "journey"
@@ -222,6 +222,12 @@ def overlap_warnings(spark, data_dir):
                       "sequence", "after_stop_sequence", "begin_ts", "end_ts", "previous_begin_ts", "previous_end_ts")
 
 
+def terminal_position(spark, data_dir):
+    """Findings of the event profile where the first or last event lies too far from its stop."""
+    codes = [quality.FIRST_POSITION[0], quality.LAST_POSITION[0]]
+    return _export(spark, data_dir, EVENT).findings.where(F.col("log_code").isin(codes))
+
+
 def trip_verdicts(spark, data_dir):
     e = _export(spark, data_dir, EVENT)
     errors = e.findings.where(F.col("log_level") == quality.ERROR).groupBy(*K).agg(F.count(F.lit(1)).alias("errors"))
@@ -244,6 +250,26 @@ def journey_export(spark, data_dir):
     return _export(spark, data_dir, JOURNEY).export()
 
 
+def _written_files(spark: SparkSession, data_dir: str, pattern: str) -> DataFrame:
+    """Write the event profile's files to a fresh folder and read those that match `pattern` back."""
+    folder = scratch_dir(spark, "trip-files").removeprefix("file:")
+    files.write_trip_files(event_export(spark, data_dir), f"{folder}/success", f"{folder}/dubious", write_reports=True)
+    found = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).text(folder, wholetext=True)
+    return found.select(F.element_at(F.split("_metadata.file_path", "/"), -2).alias("verdict"),
+                        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+                        F.col("value").alias("content"))
+
+
+def write_trip_files(spark, data_dir):
+    """The message files of all exported trips, by verdict."""
+    return _written_files(spark, data_dir, "*.xml")
+
+
+def write_finding_reports(spark, data_dir):
+    """The finding reports beside the message files."""
+    return _written_files(spark, data_dir, "*_Report.txt")
+
+
 def export_rejects(spark, data_dir):
     """Trips and events that each export profile cannot write, with the reason and the passengers lost."""
     f = all_facts(spark, data_dir)
