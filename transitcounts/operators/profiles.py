@@ -396,18 +396,17 @@ def repaired_order(listed: DataFrame, placeholders: DataFrame) -> DataFrame:
 
     states = F.transform("items", state)
     fixed_times = F.aggregate(states, init, step)["out"]
-    rebuilt = F.transform("items", lambda x, i: F.struct(
-        x["synthetic"].alias("synthetic"), x["ev"].alias("ev"), F.get(fixed_times, i).alias("t"),
-        i.alias("o4")))
-    per_trip = per_trip.select(*K, rebuilt.alias("items"))
-    rows = per_trip.select(*K, F.explode("items").alias("x"))
+    # zip_with computes the times once a trip; a lookup by position would fold the trip anew for each event.
+    timed = F.zip_with("items", fixed_times, lambda x, times: F.struct(
+        x["synthetic"].alias("synthetic"), x["ev"].alias("ev"), times.alias("t")))
+    rows = per_trip.select(*K, F.posexplode(timed).alias("_o4", "x"))
     t = F.col("x.t")
     begin, end = _bounds(t)
     counts = F.transform(F.col("x.ev.counts"), lambda c, i: F.when(
         i == 0, F.struct(c["counting_area_id"], c["door_id"], c["object_class"], t["fb"].alias("begin_us"),
                          t["fe"].alias("end_us"), c["count_in"], c["count_out"], c["device_id"])).otherwise(c))
     out = rows.select(
-        *K, F.col("x.synthetic").alias("is_synthetic"), F.col("x.o4").alias("_o4"),
+        *K, F.col("x.synthetic").alias("is_synthetic"), "_o4",
         F.col("x.ev").withField("counts", counts).alias("ev"),
         begin.alias("begin_us"), end.alias("end_us"),
         (t["fb"] - F.get(F.col("x.ev.counts"), 0)["begin_us"]).alias("shift_us"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 
@@ -72,21 +73,17 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Cut the lineage of an intermediate that many later steps share.
 
-    Writes a reliable checkpoint (which survives lost executors and keeps
-    the data's partitioning) when a checkpoint folder is available.  Later
-    plans then start from a scan of the checkpoint, so they stay small
-    however many folds and joins produced the rows, and nothing stays
-    registered in the session's cache.  Without a checkpoint folder the
-    rows are persisted on local disk, recomputable from lineage.
+    Writes the rows as Parquet below the shared checkpoint folder and reads
+    them back.  Later plans start from a scan of only the columns (and, with
+    `partition_by`, the partitions) they need, and a lost executor costs its
+    running tasks alone.  Without a checkpoint folder the rows are persisted
+    on local disk, recomputable from lineage.
     """
-    if checkpoint_dir(df.sparkSession):
-        # Persist first so that writing the checkpoint does not compute the rows twice.
-        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-        out = cached.checkpoint(eager=True)
-        cached.unpersist(blocking=False)
-        return out
-    return df.persist(StorageLevel.DISK_ONLY)
-
+    if not checkpoint_dir(df.sparkSession):
+        return df.persist(StorageLevel.DISK_ONLY)
+    path = scratch_dir(df.sparkSession, "intermediate")
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
