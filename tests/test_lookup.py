@@ -1,11 +1,12 @@
 """Station-name normalisation, similarity and the bulk station search."""
 
 import difflib
+from collections import Counter
 
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from transitcounts.functions.text import normalize_name, similarity
+from transitcounts.functions.text import normalize_name, numbered_characters, similarity
 from transitcounts.operators import lookup
 
 
@@ -38,3 +39,26 @@ def test_station_search_ranks_and_threshold(spark):
     got = sorted((r.request_id, r.rank, r.parent_id, round(r.score, 6))
                  for r in lookup.station_search(requests, stations).collect())
     assert got == [(1, 1, 1, 1.0), (2, 1, 2, round(2 / 3, 6)), (4, 1, 1, 1.0)]
+
+
+def test_departure_volume_counts_answered_lookups(spark):
+    departures = spark.createDataFrame(
+        [(1, 20250602, 1, 5000), (1, 20250602, 2, 9000), (1, 20250602, 3, None)],
+        "parent_id long, operation_day int, sequence int, departure_timestamp long")
+    # Made-up lookups at 02:46:40 UTC (10,000 s), which reach back one hour to 6,400 s; the last is for an unknown station.
+    at = F.timestamp_seconds(F.lit(10_000))
+    requests = spark.createDataFrame(
+        [(1, 1, False), (2, 1, None), (3, 1, True), (4, 9, False)],
+        "request_id long, parent_stop_id long, only_starting boolean").select(
+        "*", F.lit("departures").alias("kind"), F.lit(20250602).alias("operation_day"), at.alias("requested_at"))
+    got = sorted(tuple(r) for r in lookup.departure_lookup_volume(requests, departures).collect())
+    assert got == [(1, 3, 3, 2), (9, 3, 1, 0)]
+
+
+def test_shared_characters_never_exclude_a_match(spark):
+    names = ["", "a", "aab", "abab", "bahnhof", "hauptbahnhof", "fohnhab", "nord süd", "dorn düs"]
+    pairs = spark.createDataFrame([(a, b) for a in names for b in names], "a string, b string")
+    shared = F.size(F.array_intersect(numbered_characters(F.col("a")), numbered_characters(F.col("b"))))
+    for a, b, n in pairs.select("a", "b", shared).collect():
+        assert n == (Counter(a) & Counter(b)).total()
+        assert 2 * n >= difflib.SequenceMatcher(None, a, b, autojunk=False).ratio() * len(a + b) - 1e-9

@@ -5,6 +5,9 @@ import tempfile
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from tests.x10_fixture import LINES_SCHEMA, lines_rows, timetable_files
 from transitcounts.plans import count_jobs, timetable_jobs
 
 
@@ -37,3 +40,14 @@ def test_timetable_build_writes_tables(spark, data_root):
     stop_times = spark.read.parquet(paths["stop_times"])
     assert stop_times.count() == timetable_jobs.build_timetable(spark, data_dir).count()
     assert {"stops", "lines", "trips", "stop_times"} <= set(paths)
+
+
+def test_rebuilt_delivery_keeps_no_old_trips_or_rejects(spark, tmp_path):
+    whole = spark.createDataFrame(lines_rows("D1", timetable_files()), LINES_SCHEMA)
+    without_lines = whole.where(~((F.lower("file_name") == "rec_lid.x10") & F.col("line").startswith("rec")))
+    counts = []
+    for n, lines in enumerate([without_lines, whole, without_lines]):
+        lines.write.parquet(str(tmp_path / str(n) / "x10_lines.parquet"))
+        timetable_jobs.write_timetable(spark, str(tmp_path / str(n)), str(tmp_path / "out"))
+        counts.append([timetable_jobs.read_timetable(spark, str(tmp_path / "out"), name).count() for name in ("trips", "trip_rejects")])
+    assert counts == [[0, 4], [4, 0], [0, 4]]

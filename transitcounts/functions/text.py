@@ -26,6 +26,13 @@ def normalize_name(name: Column) -> Column:
     return s
 
 
+def numbered_characters(text: Column) -> Column:
+    """The text's characters, each with its count so far ("ana": a1, n1, a2), so that sets of them compare as multisets."""
+    letters = F.filter(F.split(text, ""), lambda c: c != "")
+    return F.transform(letters, lambda c, i: F.concat(
+        c, F.size(F.filter(F.slice(letters, 1, i + 1), lambda other: other == c)).cast("string")))
+
+
 def _ratio(a: str, b: str) -> float:
     return difflib.SequenceMatcher(None, a, b, autojunk=False).ratio()
 
@@ -34,3 +41,7 @@ def _ratio(a: str, b: str) -> float:
 def similarity(station: pd.Series, query: pd.Series) -> pd.Series:
     """Ratcliff/Obershelp similarity 2M/T, station first, query second (Arrow-batched)."""
     return pd.Series([_ratio(a, b) for a, b in zip(station, query)], dtype="float64")
+
+
+# Keeps a filter on the score from computing every score a second time.
+similarity = similarity.asNondeterministic()

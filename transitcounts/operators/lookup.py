@@ -5,7 +5,8 @@ the timetable.  Station search compares names with a similarity measure
 that has no index, so candidate pairs are formed by an equi-join on name
 length: a pair can only score above one half if the longer name is shorter
 than three times the shorter one, so each request is paired only with the
-stations of admissible length.
+stations of admissible length.  Of these, a pair is scored only if the two
+names share enough characters to pass; no order of them can score more.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitcounts.functions.text import normalize_name, similarity
+from transitcounts.functions.text import normalize_name, numbered_characters, similarity
 from transitcounts.functions.timeutil import DEFAULT_TZ, local_hour, local_yyyymmdd
 
 MAX_STATION_MATCHES = 30
@@ -46,15 +47,21 @@ def station_search(requests: DataFrame, stations: DataFrame) -> DataFrame:
     req = requests.where((F.col("kind") == "stops") & F.col("name_query").isNotNull()).select(
         "request_id", F.coalesce("only_starting", F.lit(False)).alias("only_starting"),
         normalize_name(F.col("name_query")).alias("q"))
-    q = req.select("only_starting", "q").distinct().withColumn("q_len", F.length("q"))
+    q = req.select("q").distinct().withColumn("q_len", F.length("q"))
     # Admissible station lengths L: 3*min(L, q_len) > max(L, q_len); an empty
     # query only pairs with an empty name (two empty strings score 1).
     lo = F.floor(F.col("q_len") / 3) + 1
     hi = F.greatest(F.col("q_len") * 3 - 1, lo)
     q = q.withColumn("norm_len", F.explode(
         F.when(F.col("q_len") == 0, F.array(F.lit(0))).otherwise(F.sequence(lo.cast("int"), hi.cast("int")))))
-    pairs = q.join(stations, ["only_starting", "norm_len"])
-    scored = pairs.withColumn("score", similarity(F.col("norm"), F.col("q"))).where(F.col("score") > MIN_SCORE)
+    # A name that only starting stops and all stops share is scored once per text.
+    names = stations.select("norm", "norm_len").distinct().withColumn("_n", numbered_characters(F.col("norm")))
+    texts = q.select("q", "q_len", "norm_len").distinct().withColumn("_t", numbered_characters(F.col("q")))
+    shared = F.size(F.array_intersect("_n", "_t"))
+    pairs = texts.join(names, "norm_len").where(
+        (F.col("q_len") == 0) | (2 * shared > MIN_SCORE * (F.col("q_len") + F.col("norm_len"))))
+    scores = pairs.select("q", "norm", similarity(F.col("norm"), F.col("q")).alias("score")).where(F.col("score") > MIN_SCORE)
+    scored = req.select("only_starting", "q").distinct().join(scores, "q").join(stations, ["only_starting", "norm"])
     w = Window.partitionBy("only_starting", "q").orderBy(F.col("score").desc(), "parent_id", "name")
     ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= MAX_STATION_MATCHES)
     answers = req.join(ranked, ["only_starting", "q"])
@@ -70,20 +77,22 @@ def search_misses(requests: DataFrame, matches: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("requests"), F.min("requested_at").alias("first_seen"))
 
 
-def departures_by_station(stop_times: DataFrame, trips: DataFrame, stops_df: DataFrame) -> DataFrame:
-    """Stop times with their trip's line and the stop's parent station."""
-    parents = stops_df.select("delivery_id", "stop_id", "parent_id")
-    t = trips.select("delivery_id", "operation_day", "trip_id", "line_id", "direction", "headsign")
-    return stop_times.join(parents, ["delivery_id", "stop_id"]).join(t, ["delivery_id", "operation_day", "trip_id"])
+def departures_by_station(stop_times: DataFrame, stops_df: DataFrame) -> DataFrame:
+    """Stop times with the stop's parent station."""
+    return stop_times.join(stops_df.select("delivery_id", "stop_id", "parent_id"), ["delivery_id", "stop_id"])
 
 
-def departure_board(requests: DataFrame, departures: DataFrame) -> DataFrame:
-    """Departures at the requested station from one hour before the request on."""
-    r = requests.where(F.col("kind") == "departures").select(
-        "request_id", F.col("parent_stop_id").alias("parent_id"), "operation_day",
+def _departure_requests(requests: DataFrame) -> DataFrame:
+    """Departure lookups with the earliest departure time that they want."""
+    return requests.where(F.col("kind") == "departures").select(
+        "request_id", "requested_at", F.col("parent_stop_id").alias("parent_id"), "operation_day",
         F.coalesce("only_starting", F.lit(False)).alias("only_starting"),
         (F.unix_seconds("requested_at") - DEPARTURE_LOOKBACK_S).alias("cutoff"))
-    j = r.join(departures, ["parent_id", "operation_day"]).where(
+
+
+def departure_board(requests: DataFrame, departures: DataFrame) -> DataFrame:
+    """Departures at the requested station from one hour before the request on."""
+    j = _departure_requests(requests).join(departures, ["parent_id", "operation_day"]).where(
         F.col("departure_timestamp").isNotNull() & (F.col("departure_timestamp") >= F.col("cutoff"))
         & (~F.col("only_starting") | (F.col("sequence") == 1)))
     w = Window.partitionBy("request_id").orderBy("departure_timestamp", "trip_id", "sequence", "delivery_id")
@@ -92,13 +101,19 @@ def departure_board(requests: DataFrame, departures: DataFrame) -> DataFrame:
         "direction", "headsign", "operation_day", "sequence", "arrival_timestamp", "departure_timestamp")
 
 
-def departure_lookup_volume(requests: DataFrame, board: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Departure lookups per station and local hour, and how many found any departure."""
-    r = requests.where(F.col("kind") == "departures")
-    answered = board.select("request_id").distinct().withColumn("_a", F.lit(1))
-    j = r.join(answered, "request_id", "left")
-    return j.groupBy("parent_stop_id", local_hour(F.col("requested_at"), tz).alias("hour")).agg(
-        F.count(F.lit(1)).alias("requests"), F.count("_a").alias("answered"))
+def departure_lookup_volume(requests: DataFrame, departures: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Departure lookups per station and local hour, and how many found any departure.
+
+    A lookup finds one if the station's last departure of the day is not
+    before the earliest time it wants, so no board is built.
+    """
+    last = departures.groupBy("parent_id", "operation_day").agg(
+        F.max("departure_timestamp").alias("_last"),
+        F.max(F.when(F.col("sequence") == 1, F.col("departure_timestamp"))).alias("_last_start"))
+    j = _departure_requests(requests).join(last, ["parent_id", "operation_day"], "left")
+    found = F.when(F.col("only_starting"), F.col("_last_start")).otherwise(F.col("_last")) >= F.col("cutoff")
+    return j.groupBy(F.col("parent_id").alias("parent_stop_id"), local_hour(F.col("requested_at"), tz).alias("hour")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(found).alias("answered"))
 
 
 def _trip_requests(requests: DataFrame, tz: str) -> DataFrame:

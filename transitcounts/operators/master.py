@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitcounts.session import materialize
+
 _INT_TEXT = r"^[+-]?[0-9]+$"
 
 
@@ -27,12 +29,21 @@ def vehicles(fleet: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def master_data_lists(vehicles_df: DataFrame, classes: DataFrame) -> DataFrame:
-    """Vehicle and object-class lists ordered by name (code point order), then value."""
+    """Vehicle and object-class lists ordered by name (code point order), then value.
+
+    The rows are sorted in ranges.  A row's position is its place in its
+    range plus the rows of all ranges before it, so no task holds a whole list.
+    """
     v = vehicles_df.select(F.lit("vehicle").alias("kind"), "name", F.col("num_doors").cast("string").alias("value"))
     c = classes.select(F.lit("object_class").alias("kind"), "name", F.col("description").alias("value"))
     both = v.unionByName(c)
-    w = Window.partitionBy("kind").orderBy("name", "value")
-    return both.select("kind", F.row_number().over(w).cast("int").alias("position"), "name", "value")
+    ranges = materialize(both.repartitionByRange("kind", "name", "value").withColumn("_range", F.spark_partition_id()))
+    earlier = Window.partitionBy("kind").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranges.groupBy("kind", "_range").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "kind", "_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("kind", "_range").orderBy("name", "value"))
+    return ranges.withColumn("_place", place).join(before, ["kind", "_range"]).select(
+        "kind", (F.col("_before") + F.col("_place")).cast("int").alias("position"), "name", "value")
 
 
 def vehicle_door_mismatch(reports: DataFrame, vehicles_df: DataFrame) -> DataFrame:

@@ -212,16 +212,20 @@ def late_uploads(latest_keys: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
 
 
 def upload_quality_summary(validated: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Daily tally of uploads received, distinct, valid, invalid and re-sent."""
-    w = Window.partitionBy("upload_guid")
-    v = validated.withColumn("_first", F.min("received_at").over(w))
-    v = v.withColumn("received_day", local_date(F.col("received_at"), tz))
-    tally = v.groupBy("received_day").agg(
-        F.count(F.lit(1)).alias("received"),
-        F.count_if(F.col("valid")).alias("valid"),
-        F.count_if(~F.col("valid")).alias("invalid"),
-        F.count_if(F.col("received_at") > F.col("_first")).alias("resent"))
-    distinct = validated.select("upload_guid", "received_at", "body").distinct().groupBy(
-        local_date(F.col("received_at"), tz).alias("received_day")).agg(F.count(F.lit(1)).alias("distinct_rows"))
-    return tally.join(distinct, "received_day").select(
-        "received_day", "received", "distinct_rows", "valid", "invalid", "resent")
+    """Daily tally of uploads received, distinct, valid, invalid and re-sent.
+
+    Equal rows are counted together first, known by a hash of their body, so no body is shuffled.
+    """
+    rows = validated.groupBy("upload_guid", "received_at", "valid", F.sha2("body", 256).alias("_body")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    rows = rows.withColumn("_first", F.min("received_at").over(Window.partitionBy("upload_guid")))
+
+    def total(condition: F.Column) -> F.Column:
+        return F.sum(F.when(condition, F.col("_n")).otherwise(0))
+
+    return rows.groupBy(local_date(F.col("received_at"), tz).alias("received_day")).agg(
+        F.sum("_n").alias("received"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        total(F.col("valid")).alias("valid"),
+        total(~F.col("valid")).alias("invalid"),
+        total(F.col("received_at") > F.col("_first")).alias("resent"))

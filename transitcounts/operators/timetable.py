@@ -10,6 +10,7 @@ the final equi-join, so the widest intermediate is the output itself.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame, Window
@@ -175,9 +176,11 @@ def trip_segments(recs: DataFrame, per_row: bool = False) -> DataFrame:
     With `per_row`, segments are computed for every rec_frt row (keyed by
     `trip_line`) instead of the last row per trip id, which dating needs.
     """
-    variants = variant_directions(recs).select("delivery_id", "line_id", "variant")
-    trips = trip_rows(recs) if per_row else _last_trip_rows(recs)
-    trips = trips.join(variants, ["delivery_id", "line_id", "variant"], "left_semi")
+    if per_row:
+        trips = trip_rows(recs)  # dating drops trips of unknown variants
+    else:
+        variants = variant_directions(recs).select("delivery_id", "line_id", "variant")
+        trips = _last_trip_rows(recs).join(variants, ["delivery_id", "line_id", "variant"], "left_semi")
     route = route_patterns(recs)
     seg = trips.join(route, ["delivery_id", "line_id", "variant"])
     known = stops(recs).select("delivery_id", "stop_id", F.lit(True).alias("known"))
@@ -271,16 +274,19 @@ def trips_table(recs: DataFrame, complete: DataFrame | None = None, dialect: str
 
 
 def stop_times(recs: DataFrame, complete: DataFrame | None = None, tz: str = DEFAULT_TZ,
-               trips: DataFrame | None = None) -> DataFrame:
-    """Dated stop times: one row per running trip, day and known route stop."""
+               trips: DataFrame | None = None, carry: Sequence[str] = ()) -> DataFrame:
+    """Dated stop times: one row per running trip, day and known route stop.
+
+    `carry` names columns of the trips to keep on every row.
+    """
     if trips is None:
         trips, _ = dated_trips(recs, complete, tz=tz)
     off = _offsets(trip_segments(recs, per_row=True))
-    return trips.select("delivery_id", "operation_day", "trip_id", "trip_line", "start_ts").join(
+    return trips.select("delivery_id", "operation_day", "trip_id", "trip_line", "start_ts", *carry).join(
         off, ["delivery_id", "trip_line"]).select(
         "delivery_id", "operation_day", "trip_id", F.col("sequence").cast("int").alias("sequence"), "stop_id",
         (F.col("start_ts") + F.col("arr_off")).alias("arrival_timestamp"),
-        (F.col("start_ts") + F.col("dep_off")).alias("departure_timestamp"),
+        (F.col("start_ts") + F.col("dep_off")).alias("departure_timestamp"), *carry,
     )
 
 

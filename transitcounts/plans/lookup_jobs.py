@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from transitcounts.operators import lookup
 from transitcounts.plans.timetable_jobs import (BUILD_TIMETABLE_SQL, LINES_SQL, STOPS_SQL, TRIPS_SQL, Timetable,
                                                 as_subquery)
-from transitcounts.session import table
+from transitcounts.session import materialize, table
 
 
 def _parts(spark: SparkSession, data_dir: str):
-    return table(spark, data_dir, "lookup_requests"), Timetable(table(spark, data_dir, "x10_lines"))
+    return table(spark, data_dir, "lookup_requests"), Timetable(table(spark, data_dir, "x10_lines"), parse_once=True)
 
 
 def _stations(t: Timetable) -> DataFrame:
-    return lookup.searchable_stations(t.stops(complete_only=True), t.starting_stops())
+    return materialize(lookup.searchable_stations(t.stops(complete_only=True), t.starting_stops()))
 
 
 def station_search(spark, data_dir):
@@ -91,7 +91,7 @@ WHERE m.n = 1
 
 
 def _departures(t: Timetable) -> DataFrame:
-    return lookup.departures_by_station(t.stop_times(), t.trips(), t.stops(complete_only=True))
+    return lookup.departures_by_station(t.stop_times(carry=["line_id", "direction", "headsign"]), t.stops(complete_only=True))
 
 
 def departure_board(spark, data_dir):
@@ -101,7 +101,7 @@ def departure_board(spark, data_dir):
 
 def departure_lookup_volume(spark, data_dir):
     req, t = _parts(spark, data_dir)
-    return lookup.departure_lookup_volume(req, lookup.departure_board(req, _departures(t)))
+    return lookup.departure_lookup_volume(req, lookup.departures_by_station(t.stop_times(), t.stops(complete_only=True)))
 
 
 def trip_itinerary(spark, data_dir):

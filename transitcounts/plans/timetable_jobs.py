@@ -5,23 +5,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitcounts.operators import edits
 from transitcounts.operators import timetable as tt
-from transitcounts.session import table
+from transitcounts.session import materialize, table
 from transitcounts.sinks import x10_writer
 from transitcounts.sources import x10
 
 
 class Timetable:
-    """Parsed deliveries of one line table, with the derived timetable frames."""
+    """Parsed deliveries of one line table, with the derived timetable frames.
+
+    With `parse_once`, the split lines are stored by kind of file, so that a
+    result built from many X10 tables splits each line once and every table
+    reads its own files only.
+    """
 
-    def __init__(self, lines: DataFrame, dialect: str = tt.DEFAULT_DIALECT):
+    def __init__(self, lines: DataFrame, dialect: str = tt.DEFAULT_DIALECT, parse_once: bool = False):
         self.lines = lines
         self.dialect = dialect
-        self.recs = x10.records(lines)
+        split = x10.split_lines(lines)
+        self.recs = x10.with_heads(materialize(split, ["kind"]) if parse_once else split)
         required = x10.REQUIRED_FILES + ([x10.THROUGH_LINK_FILE] if dialect == tt.THROUGH_LINK_DIALECT else [])
         self.required = required
         self.complete = x10.complete_deliveries(lines, required)
@@ -39,16 +47,16 @@ class Timetable:
     def trips(self) -> DataFrame:
         return self.dated()[0].drop("trip_line", "start_ts")
 
-    def stop_times(self) -> DataFrame:
+    def stop_times(self, carry: Sequence[str] = ()) -> DataFrame:
         trips, _ = self.dated()
-        return tt.stop_times(self.recs, self.complete, trips=trips)
+        return tt.stop_times(self.recs, self.complete, trips=trips, carry=carry)
 
     def starting_stops(self) -> DataFrame:
         return tt.starting_stops(self.recs, self.complete)
 
 
-def _tt(spark: SparkSession, data_dir: str) -> Timetable:
-    return Timetable(table(spark, data_dir, "x10_lines"))
+def _tt(spark: SparkSession, data_dir: str, parse_once: bool = False) -> Timetable:
+    return Timetable(table(spark, data_dir, "x10_lines"), parse_once=parse_once)
 
 
 # Reference SQL (DuckDB, tables as views): required files each delivery lacks.
@@ -514,7 +522,7 @@ SELECT delivery_id, chain_id, trip_id, CAST(position AS INTEGER) AS position FRO
 
 def build_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated stop times of every complete delivery, all calendar days."""
-    return _tt(spark, data_dir).stop_times()
+    return _tt(spark, data_dir, parse_once=True).stop_times()
 
 
 def write_timetable(spark: SparkSession, data_dir: str, out_dir: str, dialect: str = tt.DEFAULT_DIALECT) -> dict:
@@ -525,8 +533,10 @@ def write_timetable(spark: SparkSession, data_dir: str, out_dir: str, dialect: s
     and written with dynamic partition overwrite, so a rebuilt delivery
     replaces its earlier snapshot, dropped days included, and other deliveries stay as they are.
     Rejected trips and files with a wrong `end` count are written beside.
+    A delivery without rows in a table has one row there that is null but for
+    its id, which replaces earlier rows; `read_timetable` leaves it out.
     """
-    t = Timetable(table(spark, data_dir, "x10_lines"), dialect)
+    t = Timetable(table(spark, data_dir, "x10_lines"), dialect, parse_once=True)
     trips, rejects = t.dated()
     outputs = {
         "stops": (t.stops(complete_only=True), ["delivery_id"]),
@@ -543,13 +553,19 @@ def write_timetable(spark: SparkSession, data_dir: str, out_dir: str, dialect: s
         for name, (df, parts) in outputs.items():
             w = df.write.mode("overwrite")
             if parts:
-                w = w.partitionBy(*parts)
+                w = t.complete.join(df, "delivery_id", "left").write.mode("overwrite").partitionBy(*parts)
             w.parquet(f"{out_dir.rstrip('/')}/{name}")
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
     return {name: f"{out_dir.rstrip('/')}/{name}" for name in outputs}
 
 
+def read_timetable(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """A table that `write_timetable` wrote for each delivery: stops, lines, trips, stop_times or trip_rejects."""
+    key = {"stops": "stop_id", "lines": "line_id"}.get(name, "trip_id")
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/{name}").where(F.col(key).isNotNull())
+
+
 def delivery_check(spark, data_dir):
     return x10.delivery_check(table(spark, data_dir, "x10_lines"))
 
@@ -603,7 +619,7 @@ def service_trips(spark, data_dir):
 
 
 def trips(spark, data_dir):
-    return _tt(spark, data_dir).trips()
+    return _tt(spark, data_dir, parse_once=True).trips()
 
 
 def through_links(spark, data_dir):
@@ -611,7 +627,7 @@ def through_links(spark, data_dir):
 
 
 def trip_segments(spark, data_dir):
-    return tt.trip_segments(_tt(spark, data_dir).recs)
+    return tt.trip_segments(_tt(spark, data_dir, parse_once=True).recs)
 
 
 def through_run_chains(spark, data_dir):
@@ -619,7 +635,7 @@ def through_run_chains(spark, data_dir):
 
 
 def starting_stops(spark, data_dir):
-    return _tt(spark, data_dir).starting_stops()
+    return _tt(spark, data_dir, parse_once=True).starting_stops()
 
 
 def station_centroids(spark, data_dir):

@@ -106,13 +106,21 @@ def records(lines: DataFrame) -> DataFrame:
 
     Columns: delivery_id, file_name, kind, line_no, values, columns, types.
     """
-    split = split_lines(lines)
-    heads = split.where(F.col("tag").isin("atr", "frm")).groupBy(*FILE_KEY).agg(
+    return with_heads(split_lines(lines))
+
+
+def with_heads(split: DataFrame) -> DataFrame:
+    """The records among split lines, as `records` returns them.
+
+    `kind` takes part in the join, although the file name decides it, so that
+    a filter on one kind of file reaches the header lines too.
+    """
+    heads = split.where(F.col("tag").isin("atr", "frm")).groupBy(*FILE_KEY, "kind").agg(
         _first_of("atr", F.col("fields")).alias("columns"),
         _first_of("frm", F.col("fields")).alias("types"),
     )
     recs = split.where(F.col("tag") == "rec").select(*FILE_KEY, "kind", "line_no", F.col("fields").alias("values"))
-    return recs.join(heads, FILE_KEY, "left")
+    return recs.join(heads, [*FILE_KEY, "kind"], "left")
 
 
 _INTEGER_TYPE = r"^num\[\s*\d+\s*\.\s*0+\s*\]$"
