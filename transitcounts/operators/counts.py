@@ -1,10 +1,7 @@
 """Door counts and per-trip facts derived from the latest accepted reports.
 
 Everything from here on is keyed by the trip key K = (operation_day,
-trip_id, vehicle_id).  `door_counts` hash-partitions its rows by K once;
-the device election, nominal stops and all later groupings and joins use K
-(or a superset of it) as their key, so Spark reuses that partitioning
-instead of shuffling again.  A hot vehicle spreads over its many trips and
+trip_id, vehicle_id) or a superset of it.  A hot vehicle spreads over its many trips and
 days; one trip key holds only one vehicle's counts of one trip.
 """
 

@@ -10,7 +10,7 @@ Every step is a fold (`aggregate`) over the sorted events of one group:
 one (trip key, position) for the device merge, one trip key for the
 neighbour pass and the time repair.  A group holds one vehicle's halts on
 one trip, so it is small however large the input; the work spreads over the
-trip keys, which the door counts are already hash-partitioned by.
+trip keys.
 """
 
 from __future__ import annotations
