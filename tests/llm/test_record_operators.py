@@ -112,6 +112,17 @@ def test_urls_follow_the_longest_rule_else_the_classifier(spark):
     assert {r.verdict for r in judge_urls(pages, []).collect()} == {"allow"}
 
 
+def test_repeated_urls_do_not_crowd_out_the_others(spark):
+    # Made-up URLs: one address of each kind fills the table, with a new query string each time.
+    rules = [Rule("net", "/spam/", "block"), Rule("net", "/news/", "allow")]
+    others = [(f"http://a{i}.net/{'spam' if i % 2 else 'news'}/{i}",) for i in range(200)]
+    for often in ("http://a.net/spam/", "http://a.net/news/"):
+        often = spark.range(200_000).select(F.concat(F.lit(often + "?"), "id").alias("url"))
+        pages = often.union(spark.createDataFrame([*others, ("http://q.com/spam/7",), ("http://q.com/news/7",)], "url string"))
+        got = {r.url: r.verdict for r in judge_urls(pages, rules).where("host = 'q.com'").collect()}
+        assert got == {"http://q.com/spam/7": "block", "http://q.com/news/7": "allow"}
+
+
 def vectors(spark):
     rng = np.random.default_rng(4)
     rows = [(i, rng.normal(size=8).round(3).tolist()) for i in range(900)]

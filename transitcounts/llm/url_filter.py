@@ -50,9 +50,11 @@ def best_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 def fit_url_classifier(labelled: DataFrame, max_labelled: int = 5_000) -> PipelineModel | None:
     """Logistic regression on hashed character 3-grams of `host` and `path`, for a 0/1 `label`.
 
-    At most `max_labelled` rows, chosen by a hash of the URL, are fitted. Returns None unless both labels occur.
+    At most `max_labelled` different rows, chosen by a hash of host and path, are fitted, so that addresses that
+    occur often do not crowd out the others. Returns None unless both labels occur.
     """
-    chosen = _letters(labelled.orderBy(F.xxhash64("host", "path"), "label").limit(max_labelled)).persist()
+    different = labelled.select("host", "path", "label").distinct()
+    chosen = _letters(different.orderBy(F.xxhash64("host", "path"), "label").limit(max_labelled)).persist()
     try:
         if chosen.select("label").distinct().count() < 2:
             return None
