@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import xxhash
@@ -152,6 +153,16 @@ def test_nearest_vectors_are_exact_at_factor_one(spark):
     assert nearest_vectors(df.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_nearest_vectors_of_many_ties_have_the_smallest_ids(spark):
+    ids = np.random.default_rng(5).permutation(728).tolist()
+    rows = list(zip(ids, ([float(x) for x in v] for v in list(product(range(3), repeat=6))[1:])))
+    rows += [(2000 - j, [2.0**j, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0]) for j in range(60)]  # one direction, many lengths
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    expected = brute([(i, np.array(v)) for i, v in rows], lambda a, b: float((a * b).sum() / (np.sqrt((a**2).sum()) * np.sqrt((b**2).sum()))))
+    got = sorted(tuple(r) for r in nearest_vectors(df, F.col("vec_id") % 50 == 0).collect())
+    assert [r[:3] for r in got] == [r[:3] for r in expected]
+
+
 def test_top_inner_products_equal_brute_force(spark):
     rows, df = vectors(spark)
     valid = [(i, np.floor(256 * np.array(v)).astype(int)) for i, v in rows if v and None not in v and np.isfinite(v).all()]

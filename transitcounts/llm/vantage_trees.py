@@ -12,6 +12,8 @@ from transitcounts.llm.vector_search import best_matches, first_copies, usable
 
 LEAF_ROWS = 256
 ROUNDING = 1e-6
+SCORE_ROUNDING = 1e-10
+SCORED_AT_ONCE = 1 << 14
 
 
 @dataclass
@@ -62,12 +64,12 @@ def distances(units: np.ndarray, point: np.ndarray) -> np.ndarray:
 
 
 class _Search:
-    """The best rows so far of a block of queries, some more than asked for, so that rounding loses none."""
+    """The k best scores so far of a block of queries, and all rows that reached the k-th, so that neither ties nor rounding lose any."""
 
     def __init__(self, tree: VantageTree, ids: np.ndarray, units: np.ndarray, k: int, factor: float):
         self.tree, self.ids, self.units, self.k, self.factor = tree, ids, units, k, factor
-        self.scores = np.full((len(ids), 3 * k + 3), -np.inf)
-        self.found = np.full(self.scores.shape, -1)
+        self.scores = np.full((len(ids), k), -np.inf)
+        self.reached: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
     def visit(self, node: Node, active: np.ndarray) -> None:
         """Search the nearer side of each query first, then the other side where the triangle inequality admits a better row."""
@@ -88,12 +90,19 @@ class _Search:
     def _compare(self, node: Node, active: np.ndarray) -> None:
         scores = self.units[active] @ self.tree.units[node.first : node.end].T
         scores[self.tree.ids[node.first : node.end] == self.ids[active][:, None]] = -np.inf
-        scores = np.concatenate([self.scores[active], scores], axis=1)
-        rows = np.broadcast_to(np.arange(node.first, node.end), (len(active), node.end - node.first))
-        found = np.concatenate([self.found[active], rows], axis=1)
-        best = np.argsort(-scores, axis=1, kind="stable")[:, : self.scores.shape[1]]
-        self.scores[active] = np.take_along_axis(scores, best, 1)
-        self.found[active] = np.take_along_axis(found, best, 1)
+        best = np.concatenate([self.scores[active], scores], axis=1)
+        self.scores[active] = -np.partition(-best, self.k - 1, axis=1)[:, : self.k]
+        query, row = np.nonzero(np.isfinite(scores) & (scores >= self._least(active)[:, None]))
+        self.reached.append((active[query], node.first + row, scores[query, row]))
+
+    def _least(self, queries: np.ndarray) -> np.ndarray:
+        return self.scores[queries, self.k - 1] - SCORE_ROUNDING
+
+    def found(self) -> tuple[np.ndarray, np.ndarray]:
+        """Query and row numbers of all rows whose score is at least the k-th best, up to rounding."""
+        query, row, scores = (np.concatenate(part) for part in zip(*self.reached))
+        near = scores >= self._least(query)
+        return query[near], row[near]
 
 
 def nearest(tree: VantageTree, ids: np.ndarray, rows: np.ndarray, k: int, factor: float = 1.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -101,10 +110,12 @@ def nearest(tree: VantageTree, ids: np.ndarray, rows: np.ndarray, k: int, factor
     lengths = np.sqrt((rows**2).sum(axis=1))
     search = _Search(tree, ids, rows / lengths[:, None], k, factor)
     search.visit(tree.root, np.arange(len(ids)))
-    query, place = np.nonzero(np.isfinite(search.scores))
-    row = search.found[query, place]
-    match = tree.rows[row]
-    scores = (rows[query] * match).sum(axis=1) / (lengths[query] * np.sqrt((match**2).sum(axis=1)))
+    query, row = search.found()
+    scores = np.empty(len(query))
+    for first in range(0, len(query), SCORED_AT_ONCE):
+        part = slice(first, first + SCORED_AT_ONCE)
+        match = tree.rows[row[part]]
+        scores[part] = (rows[query[part]] * match).sum(axis=1) / (lengths[query[part]] * np.sqrt((match**2).sum(axis=1)))
     order = np.lexsort((tree.ids[row], -scores, query))
     query, row, scores = query[order], row[order], scores[order]
     best = np.arange(len(query)) - np.searchsorted(query, query) < k
