@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from transitcounts.llm.byte_pairs import BytePairs, cut
+from transitcounts.llm.jobs import documents_of, resample_quality
 from transitcounts.llm.mixing import mix
 from transitcounts.llm.rans import FrequencyTable, decode, encode
 from transitcounts.llm.resampling import kth_largest, resample
@@ -113,6 +114,17 @@ def test_resampling_keeps_texts_like_the_target(spark):
     assert resample(docs, docs.limit(0)).count() == docs.count()
 
 
+def test_all_good_texts_describe_the_target(spark):
+    docs = spark.range(30_000).selectExpr("id as doc_id", "concat('text ', sha2(string(id), 256)) as text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 10 > 0) as quality")
+    good = docs.where("doc_id % 10 > 0")
+    weights = [{r.doc_id: r.log_weight for r in kept.collect()} for kept in (resample_quality(docs, labels), resample(docs, good))]
+    assert weights[0] == weights[1]
+    ids = labels.where("quality = 1").select("doc_id")
+    found = documents_of(docs, ids.union(ids.limit(5)), ids_at_once=10_000)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, good.collect()))
+
+
 def test_kth_largest_equals_sorting(spark):
     values = [*np.random.default_rng(2).normal(size=3000), *[0.5] * 50, 1e9, -1e9]
     df = spark.createDataFrame([(float(v),) for v in values], "v double")

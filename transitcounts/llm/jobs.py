@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,6 @@ from transitcounts.llm.vantage_trees import nearest_vectors
 from transitcounts.session import table
 
 TOXIC_FROM = 0.3
-MAX_TARGET_TEXTS = 20_000
 URL_RULES = (
     Rule("org", "/", "allow"),
     Rule("example.org", "/es/", "block"),
@@ -50,13 +50,21 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def resample_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that a sample drawn towards those labelled as good keeps.
+def documents_of(docs: DataFrame, ids: DataFrame, ids_at_once: int = 2_000_000) -> DataFrame:
+    """`doc_id` and `text` of all documents whose `doc_id` is in `ids`.
 
-    At most 20,000 good texts, chosen by a hash of their id, describe the target.
+    Ids go to the machines, so that no text has to move. They go in parts of about `ids_at_once`, which fit
+    into memory however many ids there are; the documents are read once for each part.
     """
-    good = labels.where("quality = 1").select("doc_id").orderBy(F.xxhash64("doc_id")).limit(MAX_TARGET_TEXTS)
-    return resample(docs, docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left_semi"))
+    parts = max(1, -(-ids.count() // ids_at_once))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(parts))
+    texts = docs.select("doc_id", "text")
+    return reduce(DataFrame.union, [texts.join(F.broadcast(ids.where(part == n)), "doc_id", "left_semi") for n in range(parts)])
+
+
+def resample_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that a sample drawn towards those labelled as good keeps; all good texts describe the target."""
+    return resample(docs, documents_of(docs, labels.where("quality = 1").select("doc_id")))
 
 
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
