@@ -97,7 +97,7 @@ def top_inner_products(df: DataFrame, is_query: Column, k: int = 5, id_col: str
 
     Each component x counts as floor(256 * x). Returns `query_id`, `rank`, `vec_id` and `score` (long). Rows
     with a null id, and vectors that are null, empty or hold null or non-finite components take no part; all-zero
-    ones do. Fewer candidates than k give fewer rows; equal scores rank by the smaller id. Sums are exact as
+    ones do. A repeated id counts once, with the least of its vectors. Fewer candidates than k give fewer rows; equal scores rank by the smaller id. Sums are exact as
     long as they fit 64 bits.
     """
     given = F.col(vector_col).cast("array<double>")

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitcounts.llm.byte_pairs import BytePairs
+from transitcounts.llm.chat_format import format_conversations, formatted, learned, read_turns
 from transitcounts.llm.impact_index import top_inner_products
+from transitcounts.llm.merkle import folded, merkle_proofs, row_digest, siblings
 from transitcounts.llm.mixing import mix, words
 from transitcounts.llm.resampling import resample
 from transitcounts.llm.ring_shards import ring_shards
@@ -134,3 +136,29 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     write_token_files(table(spark, data_dir, "documents"), path, tokenizer, end_id=2)
     return read_token_files(spark, path, with_ids=False)
+
+
+def audited_manifest(docs: DataFrame) -> DataFrame:
+    """Merkle manifest of all documents, and whether the texts as delivered (`delivered_text`) still prove to belong to it."""
+    given = ("doc_id", "source", "lang", "n_chars")
+    rows = docs.select(
+        "doc_id", F.col("source").alias("tree_key"), F.col("doc_id").alias("order_key"),
+        row_digest(*map(F.col, given), F.col("text")).alias("leaf"), row_digest(*map(F.col, given), F.col("delivered_text")).alias("delivered"),
+    )
+    proof = merkle_proofs(rows).withColumn("folded_root", folded(F.col("delivered"), F.col("proof")))
+    return proof.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings(F.col("proof")), 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format all conversations, and digest the turns and the learned texts that read back from them."""
+    read = format_conversations(conversations).withColumn("text", formatted(F.col("segments")))
+    read = read.select("conv_id", "text", read_turns(F.col("text")).alias("turns"), learned(F.col("segments")).alias("learned"))
+    lines = F.array_join(F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n"))), "")
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
+        F.char_length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+        F.char_length("text").cast("long").alias("formatted_chars"),
+    )

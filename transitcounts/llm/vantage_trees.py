@@ -128,7 +128,8 @@ def nearest_vectors(df: DataFrame, is_query: Column, k: int = 5, factor: float =
     A subtree is skipped if `factor` times the least distance that the triangle inequality allows for its
     rows exceeds the k-th best distance found. A factor of 1 gives exact results; larger ones skip more
     and may miss neighbours. Rows with a null id, and vectors that are null, empty, all zero or hold null or
-    non-finite components take no part. Fewer candidates than k give fewer rows. Copies of a vector tie, and the
+    non-finite components take no part. A repeated id counts once, with the least of its vectors. Fewer candidates than k
+    give fewer rows. Copies of a vector tie, and the
     smaller ids come first.
     """
     vector = F.col(vector_col).cast("array<double>")

@@ -23,6 +23,12 @@ def usable(vector: Column) -> Column:
     return vector.isNotNull() & (F.size(vector) > 0) & finite
 
 
+def one_per_id(ids: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+    """Positions of one row for each id, in ascending order; of rows that repeat an id, the least by `keys`."""
+    order = np.lexsort((*reversed(keys), ids)) if len(np.unique(ids)) < len(ids) else np.argsort(ids)
+    return order[np.append(True, ids[order][1:] != ids[order][:-1])]
+
+
 def first_copies(ids: np.ndarray, rows: np.ndarray, most: int) -> np.ndarray:
     """Positions of rows without those equal to at least `most` rows of smaller id.
 
@@ -51,17 +57,22 @@ def best_matches(
     vectors, queries: `id` (long) and `vector` (array<double>). An index is built for each shard of about
     `shard_rows` vectors, once. Every block of about `query_rows` queries visits every shard, and only
     its k best of each go on. Vectors meet queries of their own length only. Equal scores rank by `vec_id`.
+    An id that several rows repeat searches once and is found once, with the least of its vectors.
     """
     shards = max(1, -(-vectors.count() // shard_rows))
     blocks = max(1, -(-queries.count() // query_rows))
 
+    def arrays(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        ids, matrix = rows["id"].to_numpy(), np.stack(rows["vector"].to_numpy())
+        kept = one_per_id(ids, *matrix.T)
+        return ids[kept], matrix[kept]
+
     def build_index(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        index = build(rows["id"].to_numpy(), np.stack(rows["vector"].to_numpy()), k)
+        index = build(*arrays(rows), k)
         return pd.DataFrame({"size": [key[0]], "shard": [key[1]], "data": [pickle.dumps(index)]})
 
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        block = rows["id"].to_numpy(), np.stack(rows["vector"].to_numpy())
-        return pd.DataFrame({"size": [key[0]], "block": [key[1]], "queries": [pickle.dumps(block)]})
+        return pd.DataFrame({"size": [key[0]], "block": [key[1]], "queries": [pickle.dumps(arrays(rows))]})
 
     def answer(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
