@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from transitcounts.llm.byte_pairs import BytePairs, cut
-from transitcounts.llm.jobs import documents_of, resample_quality
+from transitcounts.llm.jobs import resample_quality
 from transitcounts.llm.mixing import mix
 from transitcounts.llm.rans import FrequencyTable, decode, encode
-from transitcounts.llm.resampling import kth_largest, resample
+from transitcounts.llm.resampling import gumbel, kth_largest, resample
 from transitcounts.llm.token_files import read_token_files, write_token_files
 from transitcounts.llm.toxicity import IDENTITY_GROUPS, fit_weights, toxicity_scorer
 
@@ -105,24 +106,43 @@ def test_resampling_keeps_texts_like_the_target(spark):
     junk = [(1000 + i, f"@@##{i}$$ " * 8, "x") for i in range(60)]
     odd = [(2000, None, "x"), (2001, "", "x"), (2002, "ab", "x"), (2003, good[0][1], "x"), (2003, good[0][1], "x")]
     docs = spark.createDataFrame(good + junk + odd, "doc_id long, text string, log_weight string")
-    kept = resample(docs, docs.where("doc_id < 100"))
+    kept = resample(docs, docs.where("doc_id < 100"), share=305 / 365)
     ids = [r.doc_id for r in kept.select("doc_id").collect()]
     assert {r[0] for r in good + odd} <= set(ids) and ids.count(2003) == 2
     assert not any(1000 <= i < 2000 for i in ids)
-    assert 40 <= resample(docs, docs.where("doc_id < 100"), size=40).count() <= 41  # the repeated row may tie
+    assert 40 <= resample(docs, docs.where("doc_id < 100"), share=40 / 365).count() <= 41  # the repeated row may tie
     assert resample(docs.limit(0), docs).count() == 0
-    assert resample(docs, docs.limit(0)).count() == docs.count()
+    assert resample(docs, docs.limit(0), share=1.0).count() == docs.count()
 
 
-def test_all_good_texts_describe_the_target(spark):
-    docs = spark.range(30_000).selectExpr("id as doc_id", "concat('text ', sha2(string(id), 256)) as text")
-    labels = docs.selectExpr("doc_id", "int(doc_id % 10 > 0) as quality")
-    good = docs.where("doc_id % 10 > 0")
-    weights = [{r.doc_id: r.log_weight for r in kept.collect()} for kept in (resample_quality(docs, labels), resample(docs, good))]
-    assert weights[0] == weights[1]
-    ids = labels.where("quality = 1").select("doc_id")
-    found = documents_of(docs, ids.union(ids.limit(5)), ids_at_once=10_000)
-    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, good.collect()))
+def plain_ngrams(text):
+    data = (text or "").encode()
+    return [data[i : i + 4] for i in range(len(data) - 3)]
+
+
+def test_draw_equals_plain_weights_and_noise(spark):
+    choose = np.random.default_rng(4)
+    texts = ["".join(choose.choice(list("abc" if i % 2 else "abx"), size=30)) for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    raw, target = (Counter(g for text in some for g in plain_ngrams(text)) for some in (texts, texts[::2]))
+    total = sum(target.values()) / sum(raw.values())
+    weight = [np.mean([np.log((target[g] + 1) / (raw[g] * total + 1)) for g in plain_ngrams(text)]) * 3 for text in texts]
+    noise = {r.doc_id: r.noise for r in docs.select("doc_id", gumbel(F.col("doc_id")).alias("noise")).collect()}
+    drawn = sorted(range(200), key=lambda i: -(weight[i] + noise[i]))[:80]
+    kept = {r.doc_id: r.log_weight for r in resample(docs, docs.where("doc_id % 2 = 0"), share=0.4, strength=3.0).collect()}
+    assert set(kept) == set(drawn) and np.allclose([kept[i] for i in drawn], [weight[i] for i in drawn])
+    assert 10 < len(set(drawn) - set(np.argsort(weight)[-80:]))  # chance decides, not the weights alone
+
+
+def test_labels_set_target_and_size_in_one_read(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet") for name in ("documents", "labels"))
+    seen = labels.where("doc_id % 4 > 0")
+    kept = resample_quality(docs, seen)
+    assert abs(kept.count() - docs.count() * seen.agg(F.avg("quality")).first()[0]) < 2
+    found = labels.where("doc_id % 4 = 0").join(kept.select("doc_id", F.lit(1).alias("kept")), "doc_id", "left").groupBy("quality").agg(F.avg(F.coalesce("kept", F.lit(0))))
+    share = {row[0]: row[1] for row in found.collect()}
+    assert share[1] > 0.9 and share[0] < 0.2  # labels that the model has not seen
+    assert resample_quality(docs, labels.limit(0)).count() == docs.count()
 
 
 def test_kth_largest_equals_sorting(spark):
@@ -156,5 +176,9 @@ def test_pipeline_drops_and_encodes(spark, data_root):
     kept = docs.join(out.select("doc_id").distinct(), "doc_id")
     assert 0.5 * docs.count() < kept.count() < docs.count()
     assert out.where("n_tokens <> size(token_ids)").count() == 0
-    for name, stage in corpus_pipeline.STAGES[:3]:
+    own = docs.withColumns({name: F.lit("own") for name in ("place", "pass", "log_weight", "sample_key")})
+    for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), f"{data_root}/sf0.001").count() == 0, name
+        if name != corpus_pipeline.STAGES[-1][0]:
+            kept = stage(spark, own, f"{data_root}/sf0.001")
+            assert kept.columns == own.columns and {tuple(r) for r in kept.select(own.columns[-4:]).distinct().collect()} == {("own",) * 4}, name

@@ -58,9 +58,10 @@ class BytePairs:
 
         @F.arrow_udf("array<int>")
         def ids(texts: pa.Array) -> pa.Array:
-            encode, found, ends = _encoding(file, pattern).encode_ordinary, [np.zeros(0, np.int32)], [0]
-            for text in texts:
-                parts = [np.array(encode(part), np.int32) for part in cut(text.as_py() or "")]
+            encode, found, ends, last = _encoding(file, pattern).encode_ordinary, [np.zeros(0, np.int32)], [0], None
+            for text in texts.to_pylist():
+                if text != last or last is None:  # neighbouring copies are encoded once
+                    parts, last = [np.array(encode(part), np.int32) for part in cut(text or "")], text
                 found += parts
                 ends.append(ends[-1] + sum(map(len, parts)))
             return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found)))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,21 +51,16 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def documents_of(docs: DataFrame, ids: DataFrame, ids_at_once: int = 2_000_000) -> DataFrame:
-    """`doc_id` and `text` of all documents whose `doc_id` is in `ids`.
+def resample_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """A sample of the documents drawn towards those labelled as good, as large as the labels lead one to expect.
 
-    Ids go to the machines, so that no text has to move. They go in parts of about `ids_at_once`, which fit
-    into memory however many ids there are; the documents are read once for each part.
+    All good texts describe the target. Their share among the labelled documents is the share of documents kept;
+    without labels, all stay.
     """
-    parts = max(1, -(-ids.count() // ids_at_once))
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(parts))
-    texts = docs.select("doc_id", "text")
-    return reduce(DataFrame.union, [texts.join(F.broadcast(ids.where(part == n)), "doc_id", "left_semi") for n in range(parts)])
-
-
-def resample_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that a sample drawn towards those labelled as good keeps; all good texts describe the target."""
-    return resample(docs, documents_of(docs, labels.where("quality = 1").select("doc_id")))
+    labels = labels.select("doc_id", "quality")
+    good = docs.select("doc_id", "text").join(labels.where("quality = 1"), "doc_id", "left_semi")
+    share = labels.join(docs.select("doc_id"), "doc_id", "left_semi").agg(F.avg("quality")).first()[0]
+    return resample(docs, good, share=1.0 if share is None else share)
 
 
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:

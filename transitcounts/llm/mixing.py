@@ -109,7 +109,8 @@ def mix(
     )
     order = F.xxhash64(F.lit(seed), F.col("_source"), F.col("pass"), F.col("_block"))
     within = Window.partitionBy("_source", "pass").orderBy(order, "_block")
-    uses = (
+    # Stored, so that its size is known: small tables go to the documents, and no text moves.
+    uses = shared_table(
         blocks.join(budgets, "_source", "left")
         .withColumn("pass", F.explode(F.sequence(F.lit(1), F.coalesce(F.col("full") + 1, F.lit(1)).cast("int"))))
         .withColumn("before", F.coalesce(F.sum("tokens").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))

@@ -58,11 +58,11 @@ def ngram_counts(texts: DataFrame, text_col: str = "text") -> np.ndarray:
     return counts
 
 
-def importance(target: np.ndarray, raw: np.ndarray, strength: float = 200.0, shrink: float = 1.0) -> Callable[[Column], Column]:
+def importance(target: np.ndarray, raw: np.ndarray, strength: float = 50.0, shrink: float = 1.0) -> Callable[[Column], Column]:
     """Log importance weight of a text column, from the n-gram counts of target and raw texts.
 
     The weight is the mean log ratio over the text's n-grams times `strength`: every text counts as if it
-    had that many n-grams, so length alone neither admits nor rejects it. `shrink` pseudo-counts pull
+    had that many n-grams, so length alone neither admits nor rejects it. More strength leaves less to chance in a draw. `shrink` pseudo-counts pull
     rare buckets to a ratio of one. Null, empty and very short texts, which hold no n-gram, weigh 0 (as
     likely in either collection), and so does every text if there are no target texts.
     """
@@ -113,30 +113,20 @@ def kth_largest(values: DataFrame, column: str, k: int, bins: int = 1024) -> flo
 
 
 def resample(
-    docs: DataFrame,
-    target: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    size: int | None = None,
-    floor: float = -40.0,
-    seed: int = 0,
+    docs: DataFrame, target: DataFrame, share: float = 0.5, id_col: str = "doc_id", text_col: str = "text", strength: float = 50.0, seed: int = 0
 ) -> DataFrame:
-    """Draw `size` documents in proportion to how much more likely they are as target than as raw text.
+    """Draw a share of the documents in proportion to how much more likely they are as target than as raw text.
 
     Returns the drawn rows with all their columns, plus `log_weight` and `sample_key` (which replace
-    columns of those names). Without a size, as many are drawn as have a log weight of at least `floor`:
-    the noise may swap documents near that limit, but junk with far lower weights practically never
-    gets in. Rows that tie with the last one drawn, such as repeated rows, are all kept. An empty table
-    gives an empty result.
+    columns of those names). The number drawn is `share` times that of all documents, rounded. Rows that tie with the last
+    one drawn, such as repeated rows, are all kept. An empty table gives an empty result.
     """
-    weigh = importance(ngram_counts(target, text_col), ngram_counts(docs, text_col))
+    weigh = importance(ngram_counts(target, text_col), ngram_counts(docs, text_col), strength)
     keyed = docs.withColumn("log_weight", weigh(F.col(text_col))).withColumn(
         "sample_key", F.col("log_weight") + gumbel(F.col(id_col), seed=seed)
     )
-    keys = shared_table(keyed.select("log_weight", "sample_key"))
-    if size is None:
-        size = keys.where(F.col("log_weight") >= floor).count()
+    keys = shared_table(keyed.select("sample_key"))
+    size = round(share * keys.count())
     if size <= 0:
         return keyed.limit(0)
-    least = kth_largest(keys, "sample_key", size)
-    return keyed if least is None else keyed.where(F.col("sample_key") >= F.lit(least))
+    return keyed.where(F.col("sample_key") >= F.lit(kth_largest(keys, "sample_key", size)))
