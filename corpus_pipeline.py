@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, de-duplicate, mix and encode a text collection.
 
 Each stage takes (spark, docs, data_dir) and returns a DataFrame, which is written as Parquet and read again
-as the next stage's documents.
+as the next stage's documents. Null and empty texts pass through every stage like others and have no token ids, and copies
+of a text count as near duplicates. All stages but the last return the documents' own columns, whatever they are called.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitcounts.llm import jobs
-from transitcounts.llm.mixing import mix
+from transitcounts.llm.mixing import mix, words
 from transitcounts.llm.simhash import without_near_duplicates
 from transitcounts.llm.storage import shared_table
 from transitcounts.session import table
@@ -24,7 +25,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a sample drawn towards good texts keeps."""
-    return jobs.resample_quality(docs, table(spark, data_dir, "labels")).select(docs.columns)
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    return jobs.resample_quality(rows, table(spark, data_dir, "labels")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,7 +36,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document at least once, those of small sources up to twice, so that no source dominates."""
-    return mix(docs, max_passes=2.0).select(docs.columns)
+    rows = docs.select("doc_id", "source", F.struct("*").alias("row"))
+    return mix(rows, tokens=words(F.col("row.text")), max_passes=2.0).select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
