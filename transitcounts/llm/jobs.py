@@ -55,10 +55,10 @@ def resample_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """A sample of the documents drawn towards those labelled as good, as large as the labels lead one to expect.
 
     All good texts describe the target. Their share among the labelled documents is the share of documents kept;
-    without labels, all stay.
+    without labels, all stay. The labels are joined by a shuffle at any size, as they grow with the documents.
     """
     labels = labels.select("doc_id", "quality")
-    good = docs.select("doc_id", "text").join(labels.where("quality = 1"), "doc_id", "left_semi")
+    good = docs.select("doc_id", "text").join(labels.where("quality = 1").hint("merge"), "doc_id", "left_semi")
     share = labels.join(docs.select("doc_id"), "doc_id", "left_semi").agg(F.avg("quality")).first()[0]
     return resample(docs, good, share=1.0 if share is None else share)
 

@@ -78,7 +78,8 @@ def importance(target: np.ndarray, raw: np.ndarray, strength: float = 50.0, shri
             out.append(np.bincount(rows, ratio[buckets], last - first) / np.maximum(found, 1))
         return pa.array(np.concatenate(out))
 
-    return lambda text: weigh(text.cast("string"))
+    once = weigh.asNondeterministic()  # else a filter on the weight computes it a second time
+    return lambda text: once(text.cast("string"))
 
 
 def gumbel(*key: Column, seed: int = 0) -> Column:
