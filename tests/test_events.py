@@ -4,7 +4,7 @@ from tests.report_fixture import UPLOAD_SCHEMA, count, report, upload
 from transitcounts.operators import reconcile
 from transitcounts.plans.export_jobs import EVENT, ProfileExport
 from transitcounts.plans.facts import TripFacts
-from transitcounts.sinks.files import safe_name
+from transitcounts.named_files import safe_name
 
 
 def test_trips_with_unmatched_counts_only_have_events(spark):
@@ -27,3 +27,4 @@ def test_neighbours_join_although_the_second_device_was_merged_away(spark):
 
 def test_file_names_stay_in_their_folder():
     assert safe_name("BUS 1/../x.xml") == "BUS 1%2F..%2Fx.xml"
+    assert safe_name("..") == "%2E." and safe_name("_%2F") == "%5F%252F"

@@ -20,6 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from transitcounts.named_files import read_files
 from transitcounts.operators import profiles, quality, reconcile
 from transitcounts.plans.count_jobs import all_facts, facts
 from transitcounts.plans.facts import TripFacts
@@ -250,24 +251,23 @@ def journey_export(spark, data_dir):
     return _export(spark, data_dir, JOURNEY).export()
 
 
-def _written_files(spark: SparkSession, data_dir: str, pattern: str) -> DataFrame:
-    """Write the event profile's files to a fresh folder and read those that match `pattern` back."""
-    folder = scratch_dir(spark, "trip-files").removeprefix("file:")
+def _written_files(spark: SparkSession, data_dir: str, suffix: str) -> DataFrame:
+    """Write the event profile's files to a fresh folder and read those that end in `suffix` back."""
+    folder = scratch_dir(spark, "trip-files")
     files.write_trip_files(event_export(spark, data_dir), f"{folder}/success", f"{folder}/dubious", write_reports=True)
-    found = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).text(folder, wholetext=True)
-    return found.select(F.element_at(F.split("_metadata.file_path", "/"), -2).alias("verdict"),
-                        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-                        F.col("value").alias("content"))
+    path = F.split("path", "/")
+    return read_files(spark, folder, suffix).select(
+        path[0].alias("verdict"), path[1].alias("file_name"), F.col("content").cast("string").alias("content"))
 
 
 def write_trip_files(spark, data_dir):
     """The message files of all exported trips, by verdict."""
-    return _written_files(spark, data_dir, "*.xml")
+    return _written_files(spark, data_dir, ".xml")
 
 
 def write_finding_reports(spark, data_dir):
     """The finding reports beside the message files."""
-    return _written_files(spark, data_dir, "*_Report.txt")
+    return _written_files(spark, data_dir, "_Report.txt")
 
 
 def export_rejects(spark, data_dir):

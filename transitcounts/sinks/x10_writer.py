@@ -10,17 +10,16 @@ back gives the same records.
 
 `write_x10_files` writes the rendered lines of each file to
 `<out_dir>/<delivery_id>/<file_name>` in cp1252.  Lines are grouped by file
-with one shuffle and written by the executors, so the folder must be
-visible to all of them.
+with one shuffle and written by the executors.
 """
 
 from __future__ import annotations
 
-import os
-
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitcounts.named_files import Connect, connect, write_files
 from transitcounts.sources.x10 import FILE_KEY, NULL_TOKEN, file_headers, split_lines
 
 HEADER_TAGS = ["mod", "src", "chs", "ver", "ifv", "dve", "fft"]
@@ -99,29 +98,13 @@ def _line_from_fields(quote: bool) -> Column:
     return F.concat(F.col("tag"), F.lit(";"), F.array_join(F.transform(fields, lambda x: F.concat(F.lit(" "), x)), ";"))
 
 
-def write_x10_files(rendered: DataFrame, out_dir: str, encoding: str = "cp1252") -> None:
-    """Write each rendered file to `<out_dir>/<delivery_id>/<file_name>`."""
-    if "://" in out_dir:
-        raise ValueError("X10 files need a mounted folder that all executors share")
-    out = out_dir.rstrip("/")
-    grouped = rendered.repartition(*FILE_KEY).sortWithinPartitions(*FILE_KEY, "line_no")
-
-    def write_partition(rows):
-        handle, current = None, None
-        try:
-            for r in rows:
-                key = (r["delivery_id"], r["file_name"])
-                if key != current:
-                    if handle:
-                        handle.close()
-                    folder = os.path.join(out, str(r["delivery_id"]))
-                    os.makedirs(folder, exist_ok=True)
-                    handle = open(os.path.join(folder, str(r["file_name"])), "w", encoding=encoding,
-                                  errors="replace", newline="\r\n")
-                    current = key
-                handle.write(r["line"] + "\n")
-        finally:
-            if handle:
-                handle.close()
-
-    grouped.foreachPartition(write_partition)
+def write_x10_files(rendered: DataFrame, out_dir: str, encoding: str = "cp1252", connect: Connect = connect) -> None:
+    """Write each rendered file to `<out_dir>/<delivery_id>/<file_name>`; signs that the encoding lacks become `?`."""
+
+    @F.pandas_udf("binary")
+    def encoded(line: pd.Series) -> pd.Series:
+        return (line + "\r\n").str.encode(encoding, "replace")
+
+    path = F.array(F.col("delivery_id").cast("string"), "file_name")
+    lines = rendered.select(path.alias("path"), "line_no", encoded("line").alias("content"))
+    write_files(lines, out_dir, order="line_no", connect=connect)

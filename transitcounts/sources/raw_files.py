@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from transitcounts.named_files import Connect, connect, read_files
 from transitcounts.session import table
 
 VEHICLES_FILE, CLASSES_FILE = "vehicles.csv", "object_classes.csv"
@@ -22,8 +23,8 @@ def _windows_1252(line: Column) -> Column:
 
 
 def _decoded(path: Column) -> Column:
-    """A file path as its owner wrote it, not percent-encoded; `+` stands for itself in paths."""
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    """A file name without percent-encoding; a `+`, or a `%` before anything but two hex digits, stands for itself."""
+    return F.url_decode(F.replace(F.regexp_replace(path, "%(?![0-9A-Fa-f]{2})", "%25"), F.lit("+"), F.lit("%2B")))
 
 
 def read_x10_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +38,8 @@ def read_x10_folder(spark: SparkSession, folder: str) -> DataFrame:
     path = F.split(F.col("_metadata.file_path"), "/")
     block = ["delivery_id", "file_name", "_start"]
     lines = lines.select(
-        _decoded(F.element_at(path, -2)).alias("delivery_id"), _decoded(F.element_at(path, -1)).alias("file_name"),
+        _decoded(_decoded(F.element_at(path, -2))).alias("delivery_id"),  # Spark encodes paths once more
+        _decoded(_decoded(F.element_at(path, -1))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_id"),
         F.regexp_replace(_windows_1252(F.col("value")), r"\r\z", "").alias("line"))
     earlier = Window.partitionBy("delivery_id", "file_name").orderBy("_start").rowsBetween(
@@ -49,16 +51,15 @@ def read_x10_folder(spark: SparkSession, folder: str) -> DataFrame:
         "delivery_id", "file_name", (F.col("_before") + F.col("_pos")).cast("int").alias("line_no"), "line")
 
 
-def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """(upload_guid, received_at, body) of all JSON files below `folder`.
+def read_report_folder(spark: SparkSession, folder: str, connect: Connect = connect) -> DataFrame:
+    """(upload_guid, received_at, body) of all JSON files below `folder`, whatever their names start with.
 
     The file's name is the upload id, its modification time the time of receipt.
     """
-    files = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.[jJ][sS][oO][nN]")
-             .text(folder, wholetext=True))
-    return files.select(
-        F.regexp_replace(_decoded(F.col("_metadata.file_name")), r"\.[^.]*$", "").alias("upload_guid"),
-        F.col("_metadata.file_modification_time").alias("received_at"), F.col("value").alias("body"))
+    files = read_files(spark, folder, ".json", connect)
+    name = _decoded(F.element_at(F.split("path", "/"), -1))
+    return files.select(F.regexp_replace(name, r"\.[^.]*$", "").alias("upload_guid"),
+                        F.col("modified_at").alias("received_at"), F.col("content").cast("string").alias("body"))
 
 
 def _find(spark: SparkSession, folder: str, name: str) -> str:
