@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitcounts.session import checkpoint_dir
+from transitcounts.session import checkpoint_dir, remove_at_end
 
 
 def new_folder(spark: SparkSession) -> str:
@@ -21,8 +21,8 @@ def shared_table(df: DataFrame) -> DataFrame:
     """Write `df` as Parquet below the session's checkpoint folder and read it back.
 
     Later steps start from the files, so an executor that is lost costs only its running tasks, and a
-    table that several steps read is computed once.
+    table that several steps read is computed once. The files go when the application ends.
     """
-    path = new_folder(df.sparkSession)
-    df.write.parquet(path)
+    path = remove_at_end(df.sparkSession, new_folder(df.sparkSession))
+    df.write.mode("append").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
