@@ -221,3 +221,18 @@ def test_repeated_rows_and_partitioning_do_not_change_stop_counts(spark):
     a = sorted(map(tuple, TripFacts(once).stop_counts.collect()))
     b = sorted(map(tuple, TripFacts(twice).stop_counts.collect()))
     assert a == b and len(a) > 0
+
+
+def test_steps_after_the_reports_hardly_move_trips(spark):
+    uploads = spark.createDataFrame([upload("a", device_a("V1")), upload("b", device_b("V1"))], UPLOAD_SCHEMA)
+    off = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.requireAllClusterKeysForCoPartition": "false"}
+    before = {key: spark.conf.get(key) for key in off}
+    try:
+        for key, value in off.items():
+            spark.conf.set(key, value)
+        f = TripFacts(uploads)
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in (f.stop_counts, f.all_events, f.hosts)]
+        assert sum(plan.count("Exchange hashpartitioning") for plan in plans) <= 2
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

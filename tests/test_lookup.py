@@ -62,3 +62,17 @@ def test_shared_characters_never_exclude_a_match(spark):
     for a, b, n in pairs.select("a", "b", shared).collect():
         assert n == (Counter(a) & Counter(b)).total()
         assert 2 * n >= difflib.SequenceMatcher(None, a, b, autojunk=False).ratio() * len(a + b) - 1e-9
+
+
+def test_departure_board_takes_the_end_of_the_day(spark):
+    day = 20250602
+    departures = spark.createDataFrame(
+        [("D1", 1, day, 11, 7, 1, 5000, "early"), ("D1", 1, day, 11, 8, 1, 9000, "a"), ("D1", 1, day, 12, 9, 3, 7000, "b"),
+         ("D1", 1, day, 12, 6, 2, 9000, "c"), ("D1", 1, day, 12, 5, 9, None, "last stop"), ("D1", 2, day, 21, 8, 2, 9500, "elsewhere")],
+        "delivery_id string, parent_id long, operation_day int, stop_id long, trip_id long, sequence int, departure_timestamp long, headsign string",
+    ).withColumns({"line_id": F.lit(3), "direction": F.lit(1), "arrival_timestamp": F.col("departure_timestamp") - 30})
+    # Made-up lookups at 10,000 s, which reach back to 6,400 s.
+    requests = spark.createDataFrame([(1, 1, None), (2, 1, True), (3, 9, False)], "request_id long, parent_stop_id long, only_starting boolean").select(
+        "*", F.lit("departures").alias("kind"), F.lit(day).alias("operation_day"), F.timestamp_seconds(F.lit(10_000)).alias("requested_at"))
+    found = lookup.departure_board(requests, departures).select("request_id", "rank", "headsign").collect()
+    assert sorted(map(tuple, found)) == [(1, 1, "b"), (1, 2, "c"), (1, 3, "a"), (2, 1, "a")]

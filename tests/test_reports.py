@@ -39,6 +39,10 @@ def test_only_one_whole_json_object_of_the_right_types_is_valid(spark):
         json.dumps(_changed(["stop_times"], [])): "stop_times",
         json.dumps(_changed([*first_count, "in"], 5.0)):
             "counted_stop_times[].passenger_counting_events[].counting_sequences[].in",
+        # Whole numbers beyond 32 bits, which the count columns cannot hold.
+        json.dumps(_changed([*first_count, "in"], 3_000_000_000)):
+            "counted_stop_times[].passenger_counting_events[].counting_sequences[].in",
+        json.dumps(_changed(["operation_day"], 20250602000)): "operation_day",
     }
     rows = [upload(str(i), text) for i, text in enumerate(cases)]
     uploads = spark.createDataFrame(rows, UPLOAD_SCHEMA)

@@ -51,3 +51,31 @@ def test_rebuilt_delivery_keeps_no_old_trips_or_rejects(spark, tmp_path):
         timetable_jobs.write_timetable(spark, str(tmp_path / str(n)), str(tmp_path / "out"))
         counts.append([timetable_jobs.read_timetable(spark, str(tmp_path / "out"), name).count() for name in ("trips", "trip_rejects")])
     assert counts == [[0, 4], [4, 0], [0, 4]]
+
+
+def test_failed_build_leaves_the_earlier_snapshot(spark, tmp_path, monkeypatch):
+    out = str(tmp_path / "out")
+
+    def build(name, *deliveries):
+        rows = [row for delivery in deliveries for row in lines_rows(delivery, timetable_files())]
+        spark.createDataFrame(rows, LINES_SCHEMA).write.parquet(str(tmp_path / name / "x10_lines.parquet"))
+        timetable_jobs.write_timetable(spark, str(tmp_path / name), out)
+
+    def snapshot():
+        names = ("stops", "lines", "trips", "stop_times", "trip_rejects", "missing_files", "count_audit")
+        return {name: sorted(map(str, timetable_jobs.read_timetable(spark, out, name).collect())) for name in names}
+
+    build("first", "D1")
+    before = snapshot()
+    assert len(before["trips"]) == 4
+
+    def broken(*_, **__):
+        return spark.createDataFrame([("D1", 1)], "delivery_id string, trip_id long").withColumn("x", F.raise_error(F.lit("disk full")).cast("int"))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(timetable_jobs.tt, "stop_times", broken)  # stops, lines and trips are written before
+        with pytest.raises(Exception, match="disk full"):
+            build("second", "D1", "D2")
+    assert snapshot() == before
+    build("third", "D2")
+    assert len(snapshot()["trips"]) == 8 and set(before["stops"]) < set(snapshot()["stops"])

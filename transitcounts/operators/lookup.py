@@ -91,14 +91,19 @@ def _departure_requests(requests: DataFrame) -> DataFrame:
 
 
 def departure_board(requests: DataFrame, departures: DataFrame) -> DataFrame:
-    """Departures at the requested station from one hour before the request on."""
-    j = _departure_requests(requests).join(departures, ["parent_id", "operation_day"]).where(
-        F.col("departure_timestamp").isNotNull() & (F.col("departure_timestamp") >= F.col("cutoff"))
-        & (~F.col("only_starting") | (F.col("sequence") == 1)))
-    w = Window.partitionBy("request_id").orderBy("departure_timestamp", "trip_id", "sequence", "delivery_id")
-    return j.select(
-        "request_id", F.row_number().over(w).cast("int").alias("rank"), "stop_id", "trip_id", "line_id",
-        "direction", "headsign", "operation_day", "sequence", "arrival_timestamp", "departure_timestamp")
+    """Departures at the requested station from one hour before the request on.
+
+    The departures of each station and day are sorted once, into one array; every request takes its end.
+    """
+    order = ["departure_timestamp", "trip_id", "sequence", "delivery_id"]
+    entry = F.struct(*order, "stop_id", "line_id", "direction", "headsign", "arrival_timestamp")
+    boards = departures.where(F.col("departure_timestamp").isNotNull()).groupBy("parent_id", "operation_day").agg(
+        F.array_sort(F.collect_list(entry)).alias("board"))
+    wanted = F.filter("board", lambda d: (d.departure_timestamp >= F.col("cutoff")) & (~F.col("only_starting") | (d.sequence == 1)))
+    j = _departure_requests(requests).join(boards, ["parent_id", "operation_day"])
+    return j.select("request_id", "operation_day", F.posexplode(wanted).alias("place", "d")).select(
+        "request_id", (F.col("place") + 1).alias("rank"), "d.stop_id", "d.trip_id", "d.line_id",
+        "d.direction", "d.headsign", "operation_day", "d.sequence", "d.arrival_timestamp", "d.departure_timestamp")
 
 
 def departure_lookup_volume(requests: DataFrame, departures: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:

@@ -18,6 +18,11 @@ from transitcounts.sources import reports as rp
 from transitcounts.sources.reports import K
 
 
+def by_trip(df: DataFrame) -> DataFrame:
+    """`df`, stored in buckets of whole trips, so that no later step has to move them."""
+    return materialize(df, bucket_by=K)
+
+
 class TripFacts:
     """Lazily built intermediates over one set of uploads."""
 
@@ -31,38 +36,38 @@ class TripFacts:
     @cached_property
     def reports(self) -> DataFrame:
         """Typed latest valid report per upload id (without way points), materialised."""
-        return materialize(rp.parse_reports(rp.latest_uploads(self.uploads)))
+        return by_trip(rp.parse_reports(rp.latest_uploads(self.uploads)).repartition(*K))
 
     @cached_property
     def door_counts(self) -> DataFrame:
         """Distinct door counts, partitioned by trip key, materialised."""
-        return materialize(counts.door_counts(self.reports))
+        return by_trip(counts.door_counts(self.reports, partition=False))
 
     @cached_property
     def primary(self) -> DataFrame:
-        return materialize(counts.primary_device(self.reports))
+        return by_trip(counts.primary_device(self.reports))
 
     @cached_property
     def ranks(self) -> DataFrame:
-        return materialize(counts.secondary_devices(self.reports, self.primary))
+        return by_trip(counts.secondary_devices(self.reports, self.primary))
 
     @cached_property
     def nominal(self) -> DataFrame:
-        return materialize(counts.nominal_stops(self.reports, self.ranks))
+        return by_trip(counts.nominal_stops(self.reports, self.ranks))
 
     @cached_property
     def headers(self) -> DataFrame:
-        return materialize(counts.trip_headers(self.reports, self.primary, self.nominal))
+        return by_trip(counts.trip_headers(self.reports, self.primary, self.nominal))
 
     @cached_property
     def assigned(self) -> DataFrame:
         """Door counts of trips with a primary, with their event numbers."""
         dc = self.door_counts.join(self.primary.select(*K), K, "left_semi")
-        return materialize(reconcile.assign_events(dc))
+        return by_trip(reconcile.assign_events(dc))
 
     @cached_property
     def events(self) -> DataFrame:
-        return materialize(reconcile.sessionize_events(self.assigned))
+        return by_trip(reconcile.sessionize_events(self.assigned))
 
     @cached_property
     def all_events(self) -> DataFrame:
@@ -76,18 +81,18 @@ class TripFacts:
     @cached_property
     def event_records(self) -> DataFrame:
         """One row per event of a trip with a primary, as the export profiles fold them."""
-        return materialize(profiles.event_records(self.assigned, self.events, self.ranks))
+        return by_trip(profiles.event_records(self.assigned, self.events, self.ranks))
 
     @cached_property
     def event_profile_conflicts(self) -> DataFrame:
         """Door conflicts where devices are merged by position and time."""
         merged = profiles.merge_devices(self.event_records, consider_time=True)
-        return materialize(reconcile.door_conflicts(self.assigned, profiles.member_hosts(merged)))
+        return by_trip(reconcile.door_conflicts(self.assigned, profiles.member_hosts(merged)))
 
     @cached_property
     def conflicts(self) -> DataFrame:
         """Door conflicts where devices are merged by position only, as for stop counts."""
-        return materialize(reconcile.door_conflicts(self.assigned, self.hosts))
+        return by_trip(reconcile.door_conflicts(self.assigned, self.hosts))
 
     @cached_property
     def stop_counts(self) -> DataFrame:

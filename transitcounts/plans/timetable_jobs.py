@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+import time
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -525,45 +527,48 @@ def build_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tt(spark, data_dir, parse_once=True).stop_times()
 
 
+_WHOLE_BUILD = ("missing_files", "count_audit")  # checks that describe a build, not single deliveries
+
+
 def write_timetable(spark: SparkSession, data_dir: str, out_dir: str, dialect: str = tt.DEFAULT_DIALECT) -> dict:
     """Build and write the stop, line, trip and stop-time tables of complete deliveries.
 
-    Deliveries lacking required files are listed and not written.  Each
-    table is partitioned by delivery
-    and written with dynamic partition overwrite, so a rebuilt delivery
-    replaces its earlier snapshot, dropped days included, and other deliveries stay as they are.
-    Rejected trips and files with a wrong `end` count are written beside.
-    A delivery without rows in a table has one row there that is null but for
-    its id, which replaces earlier rows; `read_timetable` leaves it out.
+    Deliveries lacking required files are listed and not written.  Rejected trips and files with a wrong `end` count
+    are written beside.  Every build adds a version of the deliveries that it holds to each table.  Readers see it only once the
+    list of versions names it, which is written last; so all tables change together, and a build that fails
+    leaves the earlier snapshot readable.  Deliveries that a build lacks keep their version.  Read the tables with `read_timetable`.
     """
     t = Timetable(table(spark, data_dir, "x10_lines"), dialect, parse_once=True)
     trips, rejects = t.dated()
     outputs = {
-        "stops": (t.stops(complete_only=True), ["delivery_id"]),
-        "lines": (t.lines_table().join(t.complete, "delivery_id", "left_semi"), ["delivery_id"]),
-        "trips": (trips.drop("trip_line", "start_ts"), ["delivery_id"]),
-        "stop_times": (tt.stop_times(t.recs, t.complete, trips=trips), ["delivery_id"]),
-        "trip_rejects": (rejects, ["delivery_id"]),
-        "missing_files": (x10.delivery_check(t.lines, t.required), None),
-        "count_audit": (x10.x10_count_audit(t.lines), None),
+        "stops": t.stops(complete_only=True),
+        "lines": t.lines_table(),
+        "trips": trips.drop("trip_line", "start_ts"),
+        "stop_times": tt.stop_times(t.recs, t.complete, trips=trips),
+        "trip_rejects": rejects,
+        "missing_files": x10.delivery_check(t.lines, t.required),
+        "count_audit": x10.x10_count_audit(t.lines),
     }
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        for name, (df, parts) in outputs.items():
-            w = df.write.mode("overwrite")
-            if parts:
-                w = t.complete.join(df, "delivery_id", "left").write.mode("overwrite").partitionBy(*parts)
-            w.parquet(f"{out_dir.rstrip('/')}/{name}")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-    return {name: f"{out_dir.rstrip('/')}/{name}" for name in outputs}
+    out, version = out_dir.rstrip("/"), time.time_ns()
+    for name, df in outputs.items():
+        rows = df if name in _WHOLE_BUILD else df.join(t.complete, "delivery_id", "left_semi")
+        rows.write.parquet(f"{out}/{name}/version={version}")
+    # The null row stands for the build itself.  One file, so that it appears at once.
+    built = t.complete.select("delivery_id").union(spark.createDataFrame([(None,)], "delivery_id string"))
+    built.select("delivery_id", F.lit(version).alias("version")).coalesce(1).write.mode("append").parquet(f"{out}/versions")
+    return {name: f"{out}/{name}" for name in outputs}
 
 
 def read_timetable(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """A table that `write_timetable` wrote for each delivery: stops, lines, trips, stop_times or trip_rejects."""
-    key = {"stops": "stop_id", "lines": "line_id"}.get(name, "trip_id")
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/{name}").where(F.col(key).isNotNull())
+    """The present rows of a table that `write_timetable` wrote: each delivery's newest version, or the newest build's checks."""
+    out = out_dir.rstrip("/")
+    newest = spark.read.parquet(f"{out}/versions").groupBy("delivery_id").agg(F.max("version").alias("version"))
+    rows = spark.read.parquet(f"{out}/{name}")
+    if name in _WHOLE_BUILD:
+        newest, key = newest.where(F.col("delivery_id").isNull()), ["version"]
+    else:
+        key = ["delivery_id", "version"]
+    return rows.join(newest, key, "left_semi").drop("version")
 
 
 def delivery_check(spark, data_dir):

@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
+    # Lets joins on a trip and more columns use tables that are bucketed by trip.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.files.maxPartitionBytes": "128MB",
@@ -73,17 +75,36 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def remove_at_end(spark: SparkSession, path: str) -> str:
+    """Have a folder that this run is about to write removed when the Spark application ends."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    store.mkdirs(folder)  # only folders that exist can be marked
+    store.deleteOnExit(folder)
+    return path
+
+
+def materialize(df: DataFrame, partition_by: Sequence[str] = (), bucket_by: Sequence[str] = ()) -> DataFrame:
     """Cut the lineage of an intermediate that many later steps share.
 
     Writes the rows as Parquet below the shared checkpoint folder and reads
     them back.  Later plans start from a scan of only the columns (and, with
     `partition_by`, the partitions) they need, and a lost executor costs its
-    running tasks alone.  Without a checkpoint folder the rows are persisted
-    on local disk, recomputable from lineage.
+    running tasks alone.  With `bucket_by`, later joins and groups on these
+    columns need no shuffle.  Without a checkpoint folder the rows are persisted
+    on local disk, recomputable from lineage.  The files go when the application ends.
     """
-    if not checkpoint_dir(df.sparkSession):
+    spark = df.sparkSession
+    if not checkpoint_dir(spark):
         return df.persist(StorageLevel.DISK_ONLY)
-    path = scratch_dir(df.sparkSession, "intermediate")
-    df.write.partitionBy(*partition_by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+    path = remove_at_end(spark, scratch_dir(spark, "intermediate"))
+    if not bucket_by:
+        df.write.mode("append").partitionBy(*partition_by).parquet(path)
+        return spark.read.schema(df.schema).parquet(path).select(df.columns)
+    # Only catalog tables know their buckets.  The entry goes at once; the files and the plan that reads them stay.
+    name = f"intermediate_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, *bucket_by).mode("append").option("path", path).saveAsTable(name)
+    stored = spark.table(name).select(df.columns)
+    spark.sql(f"DROP TABLE {name}")
+    return stored

@@ -99,6 +99,11 @@ def _is_integer(v: Column) -> Column:
     return F.coalesce(_kind(v).isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit(False))
 
 
+def _is_int(v: Column) -> Column:
+    """A whole number that an INT column holds; a larger one would read as null, and its counts would be lost."""
+    return _is_integer(v) & F.try_variant_get(v, "$", "int").isNotNull()
+
+
 def _is_number(v: Column) -> Column:
     k = _kind(v)
     return F.coalesce(
@@ -145,7 +150,7 @@ def _each(pred):
 
 _COUNT_FIELDS = [
     ("count_begin_timestamp", _is_integer), ("count_end_timestamp", _is_integer),
-    ("in", _is_integer), ("out", _is_integer),
+    ("in", _is_int), ("out", _is_int),
     ("counting_area_id", _is_string), ("door_id", _is_string), ("object_class", _is_string),
 ]
 
@@ -153,7 +158,7 @@ _COUNT_FIELDS = [
 def _event_array_checks():
     """Checks of an array of events, as functions of the array, with path suffixes."""
     out = [("", _present), ("[]", _each(_present))]
-    for name, test in [("after_stop_sequence", _is_integer), ("latitude", _is_number),
+    for name, test in [("after_stop_sequence", _is_int), ("latitude", _is_number),
                        ("longitude", _is_number), ("counting_sequences", _present)]:
         out.append((f"[].{name}", _each(_field(name, test))))
     out.append(("[].counting_sequences[]", _each(_field("counting_sequences", _each(_present)))))
@@ -168,8 +173,8 @@ def report_checks(v: Column) -> list[tuple[str, Column]]:
     checks: list[tuple[str, Column]] = [("counted_stop_times", _present(v["counted_stop_times"]))]
     for name, test in [("device_id", _is_string), ("unmatched_passenger_counting_events", _present),
                        ("vca_version", _is_string), ("vehicle_id", _is_string),
-                       ("vehicle_num_doors", _is_integer), ("direction", _is_integer),
-                       ("next_trip_id", _is_integer), ("operation_day", _is_integer),
+                       ("vehicle_num_doors", _is_int), ("direction", _is_int),
+                       ("next_trip_id", _is_integer), ("operation_day", _is_int),
                        ("trip_id", _is_integer), ("headsign", _is_string), ("line", _present)]:
         checks.append((name, test(v[name])))
     checks += [("line.line_id", _is_integer(v["line"]["line_id"])),
@@ -179,7 +184,7 @@ def report_checks(v: Column) -> list[tuple[str, Column]]:
                ("stop_times", _absent_or_null(v["stop_times"]))]
     st = v["counted_stop_times"]
     checks.append(("counted_stop_times[]", _all(st, _present)))
-    for name, test in [("sequence", _is_integer), ("arrival_timestamp", _is_integer),
+    for name, test in [("sequence", _is_int), ("arrival_timestamp", _is_integer),
                        ("departure_timestamp", _is_integer), ("stop", _present),
                        ("passenger_counting_events", _present)]:
         checks.append((f"counted_stop_times[].{name}", _all(st, _field(name, test))))
@@ -210,13 +215,13 @@ def _count_ok(c: Column) -> Column:
 
 
 def _event_ok(e: Column) -> Column:
-    return _and(_present(e), _is_integer(e["after_stop_sequence"]), _is_number(e["latitude"]),
+    return _and(_present(e), _is_int(e["after_stop_sequence"]), _is_number(e["latitude"]),
                 _is_number(e["longitude"]), _all(e["counting_sequences"], _count_ok))
 
 
 def _stop_time_ok(s: Column) -> Column:
     stop = s["stop"]
-    return _and(_present(s), _is_integer(s["sequence"]), _is_integer(s["arrival_timestamp"]),
+    return _and(_present(s), _is_int(s["sequence"]), _is_integer(s["arrival_timestamp"]),
                 _is_integer(s["departure_timestamp"]), _present(stop),
                 _is_integer(stop["stop_id"]), _is_integer(stop["parent_id"]), _is_string(stop["name"]),
                 _is_number(stop["latitude"]), _is_number(stop["longitude"]),
@@ -229,8 +234,8 @@ def report_ok(v: Column) -> Column:
     return _and(
         v.isNotNull(),
         _is_string(v["device_id"]), _is_string(v["vca_version"]), _is_string(v["vehicle_id"]),
-        _is_integer(v["vehicle_num_doors"]), _is_integer(v["direction"]), _is_integer(v["next_trip_id"]),
-        _is_integer(v["operation_day"]), _is_integer(v["trip_id"]), _is_string(v["headsign"]),
+        _is_int(v["vehicle_num_doors"]), _is_int(v["direction"]), _is_integer(v["next_trip_id"]),
+        _is_int(v["operation_day"]), _is_integer(v["trip_id"]), _is_string(v["headsign"]),
         _present(v["line"]), _is_integer(v["line"]["line_id"]), _is_string(v["line"]["name"]),
         _optional_string(v["line"]["international_id"]), _optional_string(v["international_id"]),
         _absent_or_null(v["stop_times"]),
