@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from transitcounts.named_files import read_files
 from transitcounts.operators import profiles, quality, reconcile
 from transitcounts.plans.count_jobs import all_facts, facts
-from transitcounts.plans.facts import TripFacts, by_trip
+from transitcounts.plans.facts import TripFacts
 from transitcounts.session import scratch_dir
 from transitcounts.sinks import files, messages
 from transitcounts.sources.reports import K
@@ -61,35 +61,35 @@ class ProfileExport:
     @cached_property
     def _listed_and_dropped(self) -> tuple[DataFrame, DataFrame | None]:
         if self.profile == EVENT:
-            return by_trip(profiles.event_profile_list(self.records, self.f.ranks)), None
+            return self.f.by_trip(profiles.event_profile_list(self.records, self.f.ranks)), None
         ok = self.records.join(self.f.conflicts.select(*K).distinct(), K, "left_anti")
         listed, dropped = profiles.journey_stop_events(ok, self.f.nominal, self.f.ranks)
-        return by_trip(listed), dropped
+        return self.f.by_trip(listed), dropped
 
     @cached_property
     def conflict_keys(self) -> DataFrame:
         if self.profile == EVENT:
             listed, _ = self._listed_and_dropped
-            return by_trip(listed.where(F.col("ev.conflict")).select(*K).distinct())
-        return by_trip(self.f.conflicts.select(*K).distinct())
+            return self.f.by_trip(listed.where(F.col("ev.conflict")).select(*K).distinct())
+        return self.f.by_trip(self.f.conflicts.select(*K).distinct())
 
     @cached_property
     def listed(self) -> DataFrame:
         """Events of exportable trips after merging (and, for journeys, one per stop), checkpointed."""
         listed, _ = self._listed_and_dropped
-        return by_trip(listed.join(self.conflict_keys, K, "left_anti"))
+        return self.f.by_trip(listed.join(self.conflict_keys, K, "left_anti"))
 
     @cached_property
     def trips(self) -> DataFrame:
         """Keys of the trips in `listed`."""
-        return by_trip(self.listed.select(*K).distinct())
+        return self.f.by_trip(self.listed.select(*K).distinct())
 
     @cached_property
     def findings(self) -> DataFrame:
         """Terminal and door findings, checked before gap filling."""
         rows = profiles.event_rows(self.listed)
         nominal = self.f.nominal.join(self.trips, K, "left_semi")
-        return by_trip(quality.findings(
+        return self.f.by_trip(quality.findings(
             quality.list_terminal_coverage(rows, nominal),
             quality.terminal_position(rows, nominal, order=("end_us", "rank", "no")),
             quality.door_mismatch(profiles.counted_doors(self.listed), self.f.headers)))
@@ -98,7 +98,7 @@ class ProfileExport:
     def _filled(self) -> tuple[DataFrame, DataFrame]:
         uncounted = profiles.uncounted_nominal(self.listed, self.f.nominal.join(self.trips, K, "left_semi"))
         placeholders, bad = reconcile.fill_stops(uncounted, self.f.nominal)
-        return by_trip(placeholders), bad
+        return self.f.by_trip(placeholders), bad
 
     @cached_property
     def missing_times(self) -> DataFrame:
@@ -108,7 +108,7 @@ class ProfileExport:
         if self.profile == JOURNEY:
             h = self.f.headers.where(F.col("departure_ts").isNull() | F.col("arrival_ts").isNull())
             keys = keys.unionByName(h.join(self.trips, K, "left_semi").select(*K))
-        return by_trip(keys.distinct())
+        return self.f.by_trip(keys.distinct())
 
     @cached_property
     def ordered(self) -> DataFrame:
@@ -116,12 +116,12 @@ class ProfileExport:
         placeholders, _ = self._filled
         listed = self.listed.join(self.missing_times, K, "left_anti")
         placeholders = placeholders.join(self.missing_times, K, "left_anti")
-        return by_trip(profiles.repaired_order(listed, placeholders))
+        return self.f.by_trip(profiles.repaired_order(listed, placeholders))
 
     @cached_property
     def verdicts(self) -> DataFrame:
         trips = self.trips.join(self.missing_times, K, "left_anti")
-        return by_trip(quality.trip_verdicts(trips, self.findings))
+        return self.f.by_trip(quality.trip_verdicts(trips, self.findings))
 
     @cached_property
     def rejects(self) -> DataFrame:

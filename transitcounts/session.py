@@ -84,14 +84,15 @@ def remove_at_end(spark: SparkSession, path: str) -> str:
     return path
 
 
-def materialize(df: DataFrame, partition_by: Sequence[str] = (), bucket_by: Sequence[str] = ()) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = (), bucket_by: Sequence[str] = (),
+                buckets: int = 1) -> DataFrame:
     """Cut the lineage of an intermediate that many later steps share.
 
     Writes the rows as Parquet below the shared checkpoint folder and reads
     them back.  Later plans start from a scan of only the columns (and, with
     `partition_by`, the partitions) they need, and a lost executor costs its
     running tasks alone.  With `bucket_by`, later joins and groups on these
-    columns need no shuffle.  Without a checkpoint folder the rows are persisted
+    columns need no shuffle among tables of equally many `buckets`.  Without a checkpoint folder the rows are persisted
     on local disk, recomputable from lineage.  The files go when the application ends.
     """
     spark = df.sparkSession
@@ -103,7 +104,6 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = (), bucket_by: Sequ
         return spark.read.schema(df.schema).parquet(path).select(df.columns)
     # Only catalog tables know their buckets.  The entry goes at once; the files and the plan that reads them stay.
     name = f"intermediate_{uuid.uuid4().hex}"
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     df.write.bucketBy(buckets, *bucket_by).mode("append").option("path", path).saveAsTable(name)
     stored = spark.table(name).select(df.columns)
     spark.sql(f"DROP TABLE {name}")
