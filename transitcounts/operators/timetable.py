@@ -230,6 +230,20 @@ def _offsets(segments: DataFrame) -> DataFrame:
         F.when(~F.col("is_last"), F.col("arr_off") + dwell).alias("dep_off"))
 
 
+def _checked_trips(recs: DataFrame, running: DataFrame) -> DataFrame:
+    """Running trips with direction and headsign, and the `reason` for which a trip is rejected (else null)."""
+    # The markers tell an unknown variant or stop from one whose looked-up value is null.
+    directions = variant_directions(recs).withColumn("_vk", F.lit(True))
+    last = _last_points(route_patterns(recs))
+    stop_names = stops(recs).select("delivery_id", F.col("stop_id").alias("last_stop_id"),
+                                    F.col("name").alias("headsign"), F.lit(True).alias("_sk"))
+    t = (running.join(directions, ["delivery_id", "line_id", "variant"], "left")
+         .join(last, ["delivery_id", "line_id", "variant"], "left")
+         .join(stop_names, ["delivery_id", "last_stop_id"], "left"))
+    return t.withColumn("reason", F.when(F.col("_vk").isNull(), F.lit("unknown_line_variant"))
+                        .when(F.col("_sk").isNull(), F.lit("unknown_last_stop")))
+
+
 def dated_trips(recs: DataFrame, complete: DataFrame | None = None, dialect: str = DEFAULT_DIALECT,
                 tz: str = DEFAULT_TZ) -> tuple[DataFrame, DataFrame]:
     """Running trips per day, checked, and the rejects.
@@ -242,16 +256,7 @@ def dated_trips(recs: DataFrame, complete: DataFrame | None = None, dialect: str
     st = service_trips(recs, with_row=True)
     if complete is not None:
         st = st.join(complete, "delivery_id", "left_semi")
-    # The markers tell an unknown variant or stop from one whose looked-up value is null.
-    directions = variant_directions(recs).withColumn("_vk", F.lit(True))
-    last = _last_points(route_patterns(recs))
-    stop_names = stops(recs).select("delivery_id", F.col("stop_id").alias("last_stop_id"),
-                                    F.col("name").alias("headsign"), F.lit(True).alias("_sk"))
-    t = (st.join(directions, ["delivery_id", "line_id", "variant"], "left")
-         .join(last, ["delivery_id", "line_id", "variant"], "left")
-         .join(stop_names, ["delivery_id", "last_stop_id"], "left"))
-    t = t.withColumn("reason", F.when(F.col("_vk").isNull(), F.lit("unknown_line_variant"))
-                     .when(F.col("_sk").isNull(), F.lit("unknown_last_stop")))
+    t = _checked_trips(recs, st)
     rejects = t.where(F.col("reason").isNotNull()).select(
         "delivery_id", "operation_day", "trip_id", "line_id", "variant", "reason")
     ok = t.where(F.col("reason").isNull())
@@ -290,6 +295,26 @@ def stop_times(recs: DataFrame, complete: DataFrame | None = None, tz: str = DEF
     )
 
 
+def day_type_trips(recs: DataFrame, complete: DataFrame) -> DataFrame:
+    """Accepted trips of complete deliveries, once per day type that some calendar day has instead of once per day."""
+    days = day_types(recs).join(complete, "delivery_id", "left_semi").select("delivery_id", "day_type").distinct()
+    row = F.struct("line_id", "variant", "start_seconds", "trip_line")
+    running = trip_rows(recs).join(days, ["delivery_id", "day_type"], "left_semi").groupBy(
+        "delivery_id", "day_type", "trip_id").agg(F.max_by(row, "trip_line").alias("_r"))
+    trips = _checked_trips(recs, running.select("delivery_id", "day_type", "trip_id", "_r.*"))
+    return trips.where(F.col("reason").isNull()).select(
+        "delivery_id", "day_type", "trip_id", "line_id", "direction", "headsign", "trip_line", "start_seconds")
+
+
+def day_type_stop_times(recs: DataFrame, trips: DataFrame) -> DataFrame:
+    """Stop times of `day_type_trips` in seconds since midnight; a trip leaves its last stop when it arrives."""
+    off = _offsets(trip_segments(recs, per_row=True))
+    return trips.join(off, ["delivery_id", "trip_line"]).select(
+        "delivery_id", "day_type", "trip_id", F.col("sequence").cast("int").alias("sequence"), "stop_id",
+        (F.col("start_seconds") + F.col("arr_off")).alias("arrival_seconds"),
+        (F.col("start_seconds") + F.coalesce("dep_off", "arr_off")).alias("departure_seconds"))
+
+
 def starting_stops(recs: DataFrame, complete: DataFrame | None = None) -> DataFrame:
     """Stops where some dated trip has its sequence-1 stop time."""
     trips, _ = dated_trips(recs, complete)

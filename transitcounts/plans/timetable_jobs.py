@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from transitcounts.operators import edits
 from transitcounts.operators import timetable as tt
-from transitcounts.session import materialize, table
-from transitcounts.sinks import x10_writer
+from transitcounts.session import materialize, remove_at_end, scratch_dir, table
+from transitcounts.sinks import gtfs, x10_writer
 from transitcounts.sources import x10
 
 
@@ -571,6 +571,14 @@ def read_timetable(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     return rows.join(newest, key, "left_semi").drop("version")
 
 
+def gtfs_feed(spark, data_dir):
+    """Publish a GTFS feed of every complete delivery and read the stop times back from the files."""
+    out = remove_at_end(spark, scratch_dir(spark, "gtfs"))
+    t = _tt(spark, data_dir, parse_once=True)
+    gtfs.write_feeds(gtfs.feed_tables(t.recs, t.complete), out)
+    return gtfs.read_stop_times(spark, out)
+
+
 def delivery_check(spark, data_dir):
     return x10.delivery_check(table(spark, data_dir, "x10_lines"))
 

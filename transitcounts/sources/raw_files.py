@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from transitcounts.named_files import Connect, connect, read_files
+from transitcounts.named_files import Connect, connect, decoded_name, read_files
 from transitcounts.session import table
 
 VEHICLES_FILE, CLASSES_FILE = "vehicles.csv", "object_classes.csv"
@@ -22,11 +22,6 @@ def _windows_1252(line: Column) -> Column:
     return F.translate(latin, bytes(_CP1252_BYTES).decode("latin-1"), bytes(_CP1252_BYTES).decode("cp1252"))
 
 
-def _decoded(path: Column) -> Column:
-    """A file name without percent-encoding; a `+`, or a `%` before anything but two hex digits, stands for itself."""
-    return F.url_decode(F.replace(F.regexp_replace(path, "%(?![0-9A-Fa-f]{2})", "%25"), F.lit("+"), F.lit("%2B")))
-
-
 def read_x10_folder(spark: SparkSession, folder: str) -> DataFrame:
     """(delivery_id, file_name, line_no, line) of all X10 files below `folder`, one sub-folder per delivery.
 
@@ -38,8 +33,8 @@ def read_x10_folder(spark: SparkSession, folder: str) -> DataFrame:
     path = F.split(F.col("_metadata.file_path"), "/")
     block = ["delivery_id", "file_name", "_start"]
     lines = lines.select(
-        _decoded(_decoded(F.element_at(path, -2))).alias("delivery_id"),  # Spark encodes paths once more
-        _decoded(_decoded(F.element_at(path, -1))).alias("file_name"),
+        decoded_name(decoded_name(F.element_at(path, -2))).alias("delivery_id"),  # Spark encodes paths once more
+        decoded_name(decoded_name(F.element_at(path, -1))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_id"),
         F.regexp_replace(_windows_1252(F.col("value")), r"\r\z", "").alias("line"))
     earlier = Window.partitionBy("delivery_id", "file_name").orderBy("_start").rowsBetween(
@@ -57,7 +52,7 @@ def read_report_folder(spark: SparkSession, folder: str, connect: Connect = conn
     The file's name is the upload id, its modification time the time of receipt.
     """
     files = read_files(spark, folder, ".json", connect)
-    name = _decoded(F.element_at(F.split("path", "/"), -1))
+    name = decoded_name(F.element_at(F.split("path", "/"), -1))
     return files.select(F.regexp_replace(name, r"\.[^.]*$", "").alias("upload_guid"),
                         F.col("modified_at").alias("received_at"), F.col("content").cast("string").alias("body"))
 
