@@ -8,6 +8,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
+from transitcounts.llm import simhash
 from transitcounts.llm.components import connected_components
 from transitcounts.llm.impact_index import top_inner_products
 from transitcounts.llm.ring_shards import ring_shards, write_shards
@@ -49,6 +50,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_frequent_and_rare_copies_keep_their_groups(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "OFTEN", 4)  # of 40 documents, only the 25 copies are frequent
+    texts = ["a text that many share"] * 25 + ["a text that few share"] * 3 + [f"text {i} stands alone {i * i}" for i in range(12)]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.component_id for r in found] == groups([plain_simhash(t) for t in texts], range(40), 2)
+
+
 def test_trie_join_finds_all_close_pairs(spark):
     rng = np.random.default_rng(3)
     seeds = rng.integers(0, 1 << 63, 20, dtype=np.uint64)

@@ -15,6 +15,7 @@ from transitcounts.llm.components import connected_components
 from transitcounts.llm.storage import shared_table
 
 SEED = 42
+OFTEN = 1000  # a fingerprint of at least one in so many documents counts as frequent
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -152,11 +153,18 @@ def near_duplicates(
     id keep their fingerprint and take the group of the others, or null if there are none. Other columns play no part.
     """
     prints = shared_table(docs.select(F.col(id_col).cast("long").alias("id"), simhash(F.col(text_col), shingle_words).alias("fingerprint")))
-    distinct = shared_table(prints.where("id is not null").groupBy("fingerprint").agg(F.min("id").alias("node")))
+    distinct = shared_table(prints.groupBy("fingerprint").agg(F.min("id").alias("node"), F.count("*").alias("copies")))
     # An id that repeats with other texts stands for one node, which links their fingerprints.
-    groups = connected_components(near_links(distinct, max_bits))
-    groups = distinct.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(groups, "fingerprint", "left").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    groups = connected_components(near_links(distinct.where("node is not null"), max_bits))
+    groups = shared_table(distinct.join(groups, "node", "left").select(
+        "fingerprint", F.coalesce("component", "node").alias("component_id"), "copies"))
+    # At most OFTEN fingerprints can each have that part of all documents: few enough to broadcast. The others join by a shuffle.
+    documents = groups.agg(F.sum("copies")).first()[0] or 0
+    often = F.col("copies") * OFTEN >= documents
+    frequent = F.broadcast(groups.where(often).drop("copies"))
+    others = prints.join(frequent, "fingerprint", "left_anti").join(groups.where(~often).drop("copies"), "fingerprint")
+    found = prints.join(frequent, "fingerprint").unionByName(others)
+    return found.select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how) -> DataFrame:
