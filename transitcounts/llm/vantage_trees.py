@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitcounts.llm.vector_search import best_matches, first_copies, usable
+from transitcounts.llm.vector_search import best_matches, first_copies, slim, usable
 
 LEAF_ROWS = 256
 ROUNDING = 1e-6
@@ -39,9 +39,17 @@ class VantageTree:
     root: Node = field(init=False)
 
     def __post_init__(self) -> None:
-        self.units = self.rows / np.sqrt((self.rows**2).sum(axis=1))[:, None]
+        self.units = unit_vectors(self.rows)
         self.root = self._split(0, len(self.ids))
 
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"rows": slim(self.rows), "units": None}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        self.rows = self.rows.astype(np.float64)
+        self.units = unit_vectors(self.rows)
+
     def _split(self, first: int, end: int) -> Node:
         if end - first <= LEAF_ROWS:
             return Node(first, end)
@@ -59,6 +67,10 @@ class VantageTree:
         return node
 
 
+def unit_vectors(rows: np.ndarray) -> np.ndarray:
+    return rows / np.sqrt((rows**2).sum(axis=1))[:, None]
+
+
 def distances(units: np.ndarray, point: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0, 2 - 2 * (units @ point)))
 

@@ -7,11 +7,9 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from transitcounts.llm.storage import shared_table
-
 # ids and rows of one shard, k -> an index; the index, ids and rows of queries, k -> query number, id and score of the best.
 Build = Callable[[np.ndarray, np.ndarray, int], object]
 Search = Callable[[object, np.ndarray, np.ndarray, int], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -42,6 +40,38 @@ def first_copies(ids: np.ndarray, rows: np.ndarray, most: int) -> np.ndarray:
     return order[place < most]
 
 
+def slim(numbers: np.ndarray) -> np.ndarray:
+    """The same numbers in a narrower type, if one holds them all."""
+    for narrow in (np.int16, np.int32) if numbers.dtype.kind == "i" else (np.float32,):
+        with np.errstate(over="ignore"):
+            small = numbers.astype(narrow)
+        if (small == numbers).all():
+            return small
+    return numbers
+
+
+def meet(homes: DataFrame, visitors: DataFrame, parts: int, answer: Callable[[object, object], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
+    """What `answer` makes of every home and every visitor with vectors of its length.
+
+    homes: `size` (of the vectors), `part` (below `parts`) and `data`, a pickled object; visitors: `size` and `data`.
+    Each part is sent its home and then the visitors one after the other, so a task holds one of each. A join
+    would repeat the home for every visitor, and could gather the copies of all visitors on Spark's driver to broadcast them.
+    """
+
+    def answers(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        place = home = None
+        for frame in frames:
+            for size, part, visits, data in frame.itertuples(index=False):
+                if not visits:
+                    place, home = (size, part), pickle.loads(data)
+                elif place == (size, part):
+                    yield from answer(home, pickle.loads(data))
+
+    visits = visitors.select("size", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), F.lit(True).alias("visits"), "data")
+    both = homes.select("size", "part", F.lit(False).alias("visits"), "data").union(visits)
+    return both.repartition("size", "part").sortWithinPartitions("size", "part", "visits").mapInPandas(answers, schema)
+
+
 def best_matches(
     vectors: DataFrame,
     queries: DataFrame,
@@ -54,7 +84,7 @@ def best_matches(
 ) -> DataFrame:
     """The k best vectors of every query: `query_id`, `rank` (from 1), `vec_id`, `score`.
 
-    vectors, queries: `id` (long) and `vector` (array<double>). An index is built for each shard of about
+    vectors, queries: `id` (long) and `vector` (of doubles, or of longs if the scores are). An index is built for each shard of about
     `shard_rows` vectors, once. Every block of about `query_rows` queries visits every shard, and only
     its k best of each go on. Vectors meet queries of their own length only. Equal scores rank by `vec_id`.
     An id that several rows repeat searches once and is found once, with the least of its vectors.
@@ -69,29 +99,24 @@ def best_matches(
 
     def build_index(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         index = build(*arrays(rows), k)
-        return pd.DataFrame({"size": [key[0]], "shard": [key[1]], "data": [pickle.dumps(index)]})
+        return pd.DataFrame({"size": [key[0]], "part": [key[1]], "data": [pickle.dumps(index)]})
 
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"size": [key[0]], "block": [key[1]], "queries": [pickle.dumps(arrays(rows))]})
-
-    def answer(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for data, packed in zip(frame["data"], frame["queries"]):
-                ids, rows = pickle.loads(packed)
-                query, found, scores = search(pickle.loads(data), ids, rows, k)
-                yield pd.DataFrame({"query_id": ids[query], "vec_id": found, "score": scores})
-
-    size, place = F.size("vector").alias("size"), F.xxhash64("id")
-    indexes = shared_table(
-        vectors.select("id", "vector", size, F.pmod(place, F.lit(shards)).cast("int").alias("shard"))
-        .groupBy("size", "shard")
-        .applyInPandas(build_index, "size int, shard int, data binary")
-    )
-    packed = queries.select("id", "vector", size, F.pmod(place, F.lit(blocks)).cast("int").alias("block")).groupBy("size", "block")
-    visits = packed.applyInPandas(pack, "size int, block int, queries binary").withColumn(
-        "shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
-    )
-    found = visits.join(indexes, ["size", "shard"]).select("data", "queries")
-    found = found.mapInPandas(answer, f"query_id long, vec_id long, score {score_type}")
+        ids, matrix = arrays(rows)
+        return pd.DataFrame({"size": [key[0]], "data": [pickle.dumps((ids, slim(matrix)))]})
+
+    def answer(index: object, block: tuple[np.ndarray, np.ndarray]) -> Iterator[pd.DataFrame]:
+        ids, matrix = block
+        query, found, scores = search(index, ids, matrix.astype(number), k)
+        yield pd.DataFrame({"query_id": ids[query], "vec_id": found, "score": scores})
+
+    def dealt(df: DataFrame, parts: int) -> GroupedData:
+        part = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part")
+        return df.select("id", "vector", F.size("vector").alias("size"), part).groupBy("size", "part")
+
+    number = np.int64 if score_type == "long" else np.float64
+    indexes = dealt(vectors, shards).applyInPandas(build_index, "size int, part int, data binary")
+    packed = dealt(queries, blocks).applyInPandas(pack, "size int, data binary")
+    found = meet(indexes, packed, shards, answer, f"query_id long, vec_id long, score {score_type}")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
