@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitcounts.llm.vector_search import best_matches, first_copies, usable
+from transitcounts.llm.vector_search import best_matches, first_copies, slim, usable
 
 LEVELS = 16
 SCALE = 256
@@ -44,6 +44,12 @@ class ImpactIndex:
         self.low, self.high = np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
         self.postings = order % len(self.ids)
 
+    def __getstate__(self) -> dict:
+        return {name: slim(values) for name, values in self.__dict__.items()}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update({name: values.astype(np.int64) for name, values in state.items()})
+
 
 def top_products(index: ImpactIndex, ids: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query number, id and inner product of each query's k best rows in one index; the query's own id is passed over."""
