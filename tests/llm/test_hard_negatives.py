@@ -1,10 +1,11 @@
 """Hard-negative mining against plain Python, and the exactness of its products."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from transitcounts.llm.hard_negatives import exact_products, hard_negatives
+from transitcounts.llm.hard_negatives import exact_products, hard_negatives, packed, score_blocks
 from transitcounts.llm.impact_index import top_inner_products
 from transitcounts.llm.vantage_trees import nearest_vectors
 
@@ -64,3 +65,18 @@ def test_repeated_ids_search_and_are_found_once(spark):
         wanted = sorted(map(tuple, search(once, F.col("vec_id") % 10 == 0).collect()))
         assert len(wanted) == 30
         assert sorted(map(tuple, search(repeated, F.col("vec_id") % 10 == 0).collect())) == wanted
+
+
+def test_searches_send_no_vectors_through_the_driver(spark):
+    random = np.random.default_rng(2)
+    rows = spark.createDataFrame([(i, i % 3, random.normal(size=4).tolist(), "x") for i in range(200)], SCHEMA).repartition(4)
+    numbered = rows.selectExpr("vec_id AS id", "label", "transform(embedding, x -> floor(256 * x)) AS vector")
+    blocks, parts = packed(numbered)
+
+    def ids(some, others, scores):
+        return pd.DataFrame({"id": some["id"]})
+
+    searches = [search(rows, F.col("vec_id") % 10 == 0) for search in (nearest_vectors, top_inner_products)]
+    for found in (*searches, score_blocks(blocks, blocks, parts, ids, "id long")):
+        assert len(found.collect()) >= 100
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()

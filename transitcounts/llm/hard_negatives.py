@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitcounts.llm.storage import shared_table
-from transitcounts.llm.vector_search import one_per_id, usable
+from transitcounts.llm.vector_search import meet, one_per_id, slim, usable
 
 SCALE = 256
 # Residues of these primes lie within 125 of zero, so float32, exact up to 2**24, can add 1,024 of their products.
@@ -61,7 +61,7 @@ def highest(scores: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray
     return tuple(np.concatenate(part) for part in zip(*found))
 
 
-def packed(df: DataFrame, name: str) -> tuple[DataFrame, int]:
+def packed(df: DataFrame) -> tuple[DataFrame, int]:
     """Rows in blocks of about `BLOCK_COMPONENTS` vector components, and the number of blocks for each vector length.
 
     df: `id`, `label`, `vector` and, if any, other columns of numbers or of equally long arrays. Of rows with
@@ -72,26 +72,23 @@ def packed(df: DataFrame, name: str) -> tuple[DataFrame, int]:
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         block = {c: np.stack(rows[c].to_numpy()) for c in rows.columns if c not in ("size", "part")}
         kept = one_per_id(block["id"], np.unique(block["label"], return_inverse=True)[1], *block["vector"].T)
-        return pd.DataFrame({"size": [key[0]], "part": [key[1]], name: [pickle.dumps({c: values[kept] for c, values in block.items()})]})
+        block = {name: values[kept] for name, values in block.items()}
+        return pd.DataFrame({"size": [key[0]], "part": [key[1]], "data": [pickle.dumps(block | {"vector": slim(block["vector"])})]})
 
     dealt = df.withColumn("size", F.size("vector")).withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
-    return dealt.groupBy("size", "part").applyInPandas(pack, f"size int, part int, {name} binary"), parts
+    return dealt.groupBy("size", "part").applyInPandas(pack, "size int, part int, data binary"), parts
 
 
 def score_blocks(anchors: DataFrame, rows: DataFrame, parts: int, choose: Callable[[Block, Block, np.ndarray], pd.DataFrame], schema: str) -> DataFrame:
     """Let every block of anchors meet every block of rows: what `choose` makes of the two and their scores."""
 
-    def meet(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for some, others in zip(frame["anchors"], frame["rows"]):
-                some, others = pickle.loads(some), pickle.loads(others)
-                step = max(1, SCORES_AT_ONCE // len(others["id"]))
-                for first in range(0, len(some["id"]), step):
-                    part = {name: values[first : first + step] for name, values in some.items()}
-                    yield choose(part, others, exact_products(part["vector"], others["vector"]))
+    def chosen(others: Block, some: Block) -> Iterator[pd.DataFrame]:
+        step = max(1, SCORES_AT_ONCE // len(others["id"]))
+        for first in range(0, len(some["id"]), step):
+            part = {name: values[first : first + step] for name, values in some.items()}
+            yield choose(part, others, exact_products(part["vector"].astype(np.int64), others["vector"].astype(np.int64)))
 
-    visits = anchors.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    return visits.join(rows, ["size", "part"]).select("anchors", "rows").mapInPandas(meet, schema)
+    return meet(rows, anchors, parts, chosen, schema)
 
 
 def hard_negatives(
@@ -120,7 +117,7 @@ def hard_negatives(
     length = F.aggregate(given, F.lit(0.0), lambda total, x: total + x * x)
     valid = df.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull() & usable(given) & (length < float(1 << 38)))
     columns = F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.transform(given, lambda x: F.floor(x * SCALE)).alias("vector")
-    rows, parts = packed(valid.select(*columns), "rows")
+    rows, parts = packed(valid.select(*columns))
     rows, anchors = shared_table(rows), valid.where(is_anchor).select(*columns)
 
     def same_label(some: Block, others: Block, scores: np.ndarray) -> pd.DataFrame:
@@ -137,14 +134,14 @@ def hard_negatives(
         return pd.DataFrame(dict(zip(("anchor_id", "positive_score", "negative_id", "negative_score"), map(np.concatenate, zip(*found)))))
 
     best = Window.partitionBy("anchor_id").orderBy(F.desc("positive_score"), "positive_id")
-    found = score_blocks(packed(anchors, "anchors")[0].drop("part"), rows, parts, same_label, "anchor_id long, positive_id long, positive_score long")
+    found = score_blocks(packed(anchors)[0], rows, parts, same_label, "anchor_id long, positive_id long, positive_score long")
     chosen = shared_table(found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= positives).drop("place"))
 
     # A score below zero has no window, so -1 fills up the windows of anchors with fewer positives.
     windows = F.slice(F.concat(F.collect_set("positive_score"), F.array_repeat(F.lit(-1).cast("long"), positives)), 1, positives)
     searching = anchors.join(chosen.groupBy(F.col("anchor_id").alias("id")).agg(windows.alias("windows")), "id")
     schema = "anchor_id long, positive_score long, negative_id long, negative_score long"
-    hard = score_blocks(packed(searching, "anchors")[0].drop("part"), rows, parts, in_window, schema)
+    hard = score_blocks(packed(searching)[0], rows, parts, in_window, schema)
     order = Window.partitionBy("anchor_id", "positive_score").orderBy(F.desc("negative_score"), "negative_id")
     hard = hard.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= negatives)
     return chosen.join(hard, ["anchor_id", "positive_score"]).select(
