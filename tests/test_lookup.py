@@ -2,11 +2,12 @@
 
 import difflib
 from collections import Counter
+from random import Random
 
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from transitcounts.functions.text import normalize_name, numbered_characters, similarity
+from transitcounts.functions.text import normalize_name, numbered_characters, similar_names, similarity
 from transitcounts.operators import lookup
 
 
@@ -76,3 +77,23 @@ def test_departure_board_takes_the_end_of_the_day(spark):
         "*", F.lit("departures").alias("kind"), F.lit(day).alias("operation_day"), F.timestamp_seconds(F.lit(10_000)).alias("requested_at"))
     found = lookup.departure_board(requests, departures).select("request_id", "rank", "headsign").collect()
     assert sorted(map(tuple, found)) == [(1, 1, "b"), (1, 2, "c"), (1, 3, "a"), (2, 1, "a")]
+
+
+def test_similar_names_are_the_best_of_all_pairs():
+    random = Random(3)
+    names = sorted({"".join(random.choices("abcde ", k=random.randrange(9))) for _ in range(400)})
+    queries = names[1::20] + ["", "zzz"]
+    found = {}
+    for query, name, score in similar_names(queries, names, 0.5, 5):
+        found.setdefault(query, []).append((-score, name))
+    for query in queries:
+        scores = sorted((-difflib.SequenceMatcher(None, name, query, autojunk=False).ratio(), name) for name in names)
+        assert sorted(found.get(query, []))[:5] == [s for s in scores if s[0] < -0.5][:5]
+
+
+def test_station_search_spreads_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "TEXTS_PER_BLOCK", 10)
+    texts = spark.range(100).selectExpr("false AS only_starting", "concat('platz ', id) AS q")
+    scores = lookup._name_scores(texts, texts.withColumnRenamed("q", "norm"))
+    assert scores.where("q = norm AND score = 1").count() == 100
+    assert scores.select(F.spark_partition_id()).distinct().count() > 5

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import difflib
+import heapq
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,6 +40,38 @@ def _ratio(a: str, b: str) -> float:
     return difflib.SequenceMatcher(None, a, b, autojunk=False).ratio()
 
 
+def character_counts(texts: Sequence[str], alphabet: dict[str, int]) -> np.ndarray:
+    """How often each text holds each character of the alphabet."""
+    counts = np.zeros((len(texts), len(alphabet)), np.int32)
+    for row, text in zip(counts, texts):
+        for c in text:
+            row[alphabet[c]] += 1
+    return counts
+
+
+def similar_names(queries: Sequence[str], names: Sequence[str], above: float, most: int) -> Iterator[tuple[str, str, float]]:
+    """Query, name and similarity of all pairs above a score that can be among the `most` best distinct names of their query.
+
+    Shared characters bound the similarity. Names are compared in descending order of this bound, until
+    it falls below the last of the best scores so far; equal scores are all kept.
+    """
+    alphabet = {c: i for i, c in enumerate(sorted(set("".join(queries)) | set("".join(names))))}
+    held, lengths = character_counts(names, alphabet), np.array([len(name) for name in names])
+    for query, wanted in zip(queries, character_counts(queries, alphabet)):
+        total = lengths + len(query)
+        bound = np.where(total > 0, 2.0 * np.minimum(held, wanted).sum(axis=1) / np.maximum(total, 1), 1.0)
+        matcher, best = difflib.SequenceMatcher(None, "", query, autojunk=False), []
+        possible = np.flatnonzero(bound > above)
+        for i in possible[np.argsort(-bound[possible], kind="stable")]:
+            if len(best) == most and bound[i] < best[0]:
+                break
+            matcher.set_seq1(names[i])
+            score = matcher.ratio()
+            if score > above:
+                (heapq.heappush if len(best) < most else heapq.heappushpop)(best, score)
+                yield query, names[i], score
+
+
 @pandas_udf(DoubleType())
 def similarity(station: pd.Series, query: pd.Series) -> pd.Series:
     """Ratcliff/Obershelp similarity 2M/T, station first, query second (Arrow-batched)."""

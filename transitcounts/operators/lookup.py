@@ -2,23 +2,26 @@
 
 Requests are rows; each kind of lookup is a join of the request table with
 the timetable.  Station search compares names with a similarity measure
-that has no index, so candidate pairs are formed by an equi-join on name
-length: a pair can only score above one half if the longer name is shorter
-than three times the shorter one, so each request is paired only with the
-stations of admissible length.  Of these, a pair is scored only if the two
-names share enough characters to pass; no order of them can score more.
+that has no index, so blocks of search texts meet blocks of station names.
+The pairs of blocks are small but costly, so they are spread over as many
+tasks as there are blocks of texts, whatever their size in bytes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitcounts.functions.text import normalize_name, numbered_characters, similarity
+from transitcounts.functions.text import normalize_name, similar_names
 from transitcounts.functions.timeutil import DEFAULT_TZ, local_hour, local_yyyymmdd
 
 MAX_STATION_MATCHES = 30
 MIN_SCORE = 0.5
+TEXTS_PER_BLOCK = 128
+NAMES_PER_BLOCK = 8192
 DEPARTURE_LOOKBACK_S = 3600
 
 
@@ -36,32 +39,41 @@ def searchable_stations(stops_df: DataFrame, starting: DataFrame) -> DataFrame:
     return st.withColumn("norm_len", F.length("norm"))
 
 
+def _name_scores(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """Scores of the names that can be among the best of each text: `only_starting`, `q`, `norm`, `score`.
+
+    texts: distinct `only_starting` and `q`; names: distinct `only_starting` and `norm`.
+    """
+
+    def blocks(df: DataFrame, column: str, rows: int) -> tuple[DataFrame, int]:
+        parts = max(1, -(-df.count() // rows))
+        part = F.pmod(F.xxhash64(column), F.lit(parts))
+        return df.groupBy("only_starting", part.alias("part")).agg(F.collect_list(column).alias(column)).drop("part"), parts
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for only_starting, q, norm in frame[["only_starting", "q", "norm"]].itertuples(index=False):
+                found = pd.DataFrame(similar_names(q, norm, MIN_SCORE, MAX_STATION_MATCHES), columns=["q", "norm", "score"])
+                yield found.assign(only_starting=only_starting)
+
+    text_blocks, parts = blocks(texts, "q", TEXTS_PER_BLOCK)
+    pairs = text_blocks.join(blocks(names, "norm", NAMES_PER_BLOCK)[0], "only_starting").repartition(parts)
+    return pairs.mapInPandas(compare, "only_starting boolean, q string, norm string, score double")
+
+
 def station_search(requests: DataFrame, stations: DataFrame) -> DataFrame:
     """Best station matches (score > 0.5, at most 30) for every 'stops' request.
 
     Search texts repeat across requests, so each distinct normalised text
     is scored and ranked once and the ranking is joined back to its
-    requests; the similarity UDF sees every (text, admissible station) pair
-    exactly once, and a popular text costs no more than a rare one.
+    requests; a popular text costs no more than a rare one.
     """
     req = requests.where((F.col("kind") == "stops") & F.col("name_query").isNotNull()).select(
         "request_id", F.coalesce("only_starting", F.lit(False)).alias("only_starting"),
         normalize_name(F.col("name_query")).alias("q"))
-    q = req.select("q").distinct().withColumn("q_len", F.length("q"))
-    # Admissible station lengths L: 3*min(L, q_len) > max(L, q_len); an empty
-    # query only pairs with an empty name (two empty strings score 1).
-    lo = F.floor(F.col("q_len") / 3) + 1
-    hi = F.greatest(F.col("q_len") * 3 - 1, lo)
-    q = q.withColumn("norm_len", F.explode(
-        F.when(F.col("q_len") == 0, F.array(F.lit(0))).otherwise(F.sequence(lo.cast("int"), hi.cast("int")))))
-    # A name that only starting stops and all stops share is scored once per text.
-    names = stations.select("norm", "norm_len").distinct().withColumn("_n", numbered_characters(F.col("norm")))
-    texts = q.select("q", "q_len", "norm_len").distinct().withColumn("_t", numbered_characters(F.col("q")))
-    shared = F.size(F.array_intersect("_n", "_t"))
-    pairs = texts.join(names, "norm_len").where(
-        (F.col("q_len") == 0) | (2 * shared > MIN_SCORE * (F.col("q_len") + F.col("norm_len"))))
-    scores = pairs.select("q", "norm", similarity(F.col("norm"), F.col("q")).alias("score")).where(F.col("score") > MIN_SCORE)
-    scored = req.select("only_starting", "q").distinct().join(scores, "q").join(stations, ["only_starting", "norm"])
+    names = stations.where(F.col("norm").isNotNull()).select("only_starting", "norm").distinct()
+    scores = _name_scores(req.select("only_starting", "q").distinct(), names)
+    scored = scores.join(stations, ["only_starting", "norm"])
     w = Window.partitionBy("only_starting", "q").orderBy(F.col("score").desc(), "parent_id", "name")
     ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= MAX_STATION_MATCHES)
     answers = req.join(ranked, ["only_starting", "q"])
