@@ -10,6 +10,7 @@ import pytest
 
 from tests.report_fixture import DAY, START, TRIP, UPLOAD_SCHEMA, count, device_a, device_b, report, upload
 from tests.x10_fixture import LINES_SCHEMA, lines_rows, timetable_files
+from transitcounts.operators.analytics import approx_daily_vehicles
 from transitcounts.plans import count_jobs, export_jobs, timetable_jobs
 
 
@@ -62,3 +63,13 @@ def test_column_edits_keep_names_types_and_values_in_step(spark, tmp_path):
     assert row["columns"] == ["ORT_NR", "NAME", "ORT_STATUS"]
     assert row["types"] == ["num[6.0]", "char[9]", "num[1.0]"]
     assert row["values"] == ["1", "a;b", "1"]
+
+
+def test_daily_vehicles_are_counted_in_sketches_that_start_small(spark):
+    visits = [(20250602, 1, f"bus {i % 300}", 1) for i in range(900)] + [(20250602, 2, "", 1), (20250602, 2, None, 1), (20250602, 3, None, 1), (20250602, 4, "bus 1", None)]
+    found = approx_daily_vehicles(spark.createDataFrame(visits, "operation_day int, parent_id long, vehicle_id string, sequence int"))
+    vehicles = {row.parent_id: row.vehicles for row in found.collect()}
+    assert abs(vehicles.pop(1) - 300) <= 15
+    assert vehicles == {2: 1, 3: 0}
+    # approx_count_distinct reserves the registers of every group from the start.
+    assert "approx_count_distinct" not in found._jdf.queryExecution().executedPlan().toString()

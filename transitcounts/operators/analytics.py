@@ -7,6 +7,8 @@ Spark combines map-side before shuffling.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,10 +74,16 @@ def approx_stop_load_quantiles(stop_counts: DataFrame, headers: DataFrame, accur
 
 
 def approx_daily_vehicles(door_counts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct vehicles counted at each station per operation day (HyperLogLog++)."""
+    """Approximate distinct vehicles counted at each station per operation day (HyperLogLog).
+
+    The sketches grow with the vehicles they have seen, so many stations with few vehicles each need little memory.
+    """
     m = door_counts.where(F.col("sequence").isNotNull() & F.col("parent_id").isNotNull())
+    registers = math.ceil(2 * math.log2(1.04 / rsd))
+    # Sketches pass over empty strings, but not over their hashes.
+    vehicle = F.when(F.col("vehicle_id").isNotNull(), F.xxhash64("vehicle_id"))
     return m.groupBy("operation_day", "parent_id").agg(
-        F.approx_count_distinct("vehicle_id", rsd).alias("vehicles"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(vehicle, registers)).alias("vehicles"))
 
 
 def observed_run_times(door_counts: DataFrame, nominal: DataFrame, headers: DataFrame) -> DataFrame:
