@@ -82,7 +82,7 @@ def test_departure_board_takes_the_end_of_the_day(spark):
 def test_similar_names_are_the_best_of_all_pairs():
     random = Random(3)
     names = sorted({"".join(random.choices("abcde ", k=random.randrange(9))) for _ in range(400)})
-    queries = names[1::20] + ["", "zzz"]
+    queries = names[1::20] + ["", "zzz", "abcde " * 11]
     found = {}
     for query, name, score in similar_names(queries, names, 0.5, 5):
         found.setdefault(query, []).append((-score, name))
@@ -91,6 +91,16 @@ def test_similar_names_are_the_best_of_all_pairs():
         assert sorted(found.get(query, []))[:5] == [s for s in scores if s[0] < -0.5][:5]
 
 
+def test_names_with_the_same_letters_in_another_order_are_not_compared(monkeypatch):
+    compared = []
+    ratio = difflib.SequenceMatcher.ratio
+    monkeypatch.setattr(difflib.SequenceMatcher, "ratio", lambda self: compared.append(self.a) or ratio(self))
+    reversed_names = [f"{i:02}{'zyxwvutsrqponmlk'}" for i in range(50)]
+    found = list(similar_names(["klmnopqrstuvwxyz", "klmnopqrstuvwxyz" * 5], [*reversed_names, "klmnopqrstuvwxy"], 0.5, 30))
+    assert [name for _, name, _ in found] == ["klmnopqrstuvwxy"]
+    assert compared == ["klmnopqrstuvwxy"]
+
+
 def test_station_search_spreads_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(lookup, "TEXTS_PER_BLOCK", 10)
     texts = spark.range(100).selectExpr("false AS only_starting", "concat('platz ', id) AS q")

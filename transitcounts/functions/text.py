@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import difflib
 import heapq
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -49,19 +50,48 @@ def character_counts(texts: Sequence[str], alphabet: dict[str, int]) -> np.ndarr
     return counts
 
 
+def numbered_texts(texts: Sequence[str], alphabet: dict[str, int]) -> np.ndarray:
+    """The texts' characters as numbers: a row for each place, a column for each text. Shorter texts end in `len(alphabet)`."""
+    numbers = np.full((max(map(len, texts), default=0), len(texts)), len(alphabet), np.int32)
+    for i, text in enumerate(texts):
+        numbers[: len(text), i] = [alphabet[c] for c in text]
+    return numbers
+
+
+def common_subsequences(query: str, texts: np.ndarray, alphabet: dict[str, int]) -> np.ndarray:
+    """Length of the longest common subsequence of a query of at most 64 characters and each of the `numbered_texts`.
+
+    A word of bits for each text marks the query's characters that lengthen no common subsequence yet (Hyyrö's method).
+    """
+    places = np.zeros(len(alphabet) + 1, np.uint64)
+    for i, c in enumerate(query):
+        places[alphabet[c]] |= np.uint64(1 << i)
+    free = np.full(texts.shape[1], ~np.uint64(0))
+    for characters in texts:
+        met = free & places[characters]
+        free = (free + met) | (free - met)
+    return np.bitwise_count(~free)
+
+
 def similar_names(queries: Sequence[str], names: Sequence[str], above: float, most: int) -> Iterator[tuple[str, str, float]]:
     """Query, name and similarity of all pairs above a score that can be among the `most` best distinct names of their query.
 
-    Shared characters bound the similarity. Names are compared in descending order of this bound, until
-    it falls below the last of the best scores so far; equal scores are all kept.
+    Shared characters bound the similarity, and so does the longest common subsequence, since the matched blocks form one.
+    Names are compared in descending order of this bound, until it falls below the last of the best scores so far; equal
+    scores are all kept.
     """
     alphabet = {c: i for i, c in enumerate(sorted(set("".join(queries)) | set("".join(names))))}
-    held, lengths = character_counts(names, alphabet), np.array([len(name) for name in names])
-    for query, wanted in zip(queries, character_counts(queries, alphabet)):
+    held, lengths = np.ascontiguousarray(character_counts(names, alphabet).T), np.array([len(name) for name in names])
+    numbered = numbered_texts(names, alphabet)
+    for query in queries:
         total = lengths + len(query)
-        bound = np.where(total > 0, 2.0 * np.minimum(held, wanted).sum(axis=1) / np.maximum(total, 1), 1.0)
+        shared = sum((np.minimum(held[alphabet[c]], n) for c, n in Counter(query).items()), np.zeros(len(names), np.int32))
+        possible = np.flatnonzero((2 * shared > above * total) | (total == 0))
+        if len(query) <= 64:
+            shared[possible] = common_subsequences(query, numbered[:, possible], alphabet)
+        bound = np.where(total > 0, 2.0 * shared / np.maximum(total, 1), 1.0)
+        possible = possible[bound[possible] > above]
         matcher, best = difflib.SequenceMatcher(None, "", query, autojunk=False), []
-        possible = np.flatnonzero(bound > above)
         for i in possible[np.argsort(-bound[possible], kind="stable")]:
             if len(best) == most and bound[i] < best[0]:
                 break
