@@ -82,3 +82,12 @@ def test_sinks_write_to_a_store(spark, store, tmp_path):
 def test_schemes():
     assert connect("file:/tmp/x")[1] == connect("file:///tmp/x")[1] == connect("/tmp/x")[1] == "/tmp/x"
     assert connect("relative/a:b")[1] == "relative/a:b"
+
+
+def test_trip_files_are_neither_stored_nor_moved_before(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("transitcounts.session.scratch_dir", lambda *_: pytest.fail("stored"))
+    # Made-up messages.
+    export = spark.createDataFrame([("success", "a/ö.xml", "<ö/>"), ("dubious", "b.xml", "<b/>")], "verdict string, file_name string, xml string")
+    write_trip_files(export, str(tmp_path / "ok"), str(tmp_path / "not"))
+    assert [(f.name, f.read_text("utf-8")) for f in (tmp_path / "ok").iterdir()] == [("a%2Fö.xml", "<ö/>")]
+    assert [(f.name, f.read_text("utf-8")) for f in (tmp_path / "not").iterdir()] == [("b.xml", "<b/>")]
