@@ -12,6 +12,7 @@ from tests.report_fixture import (START, UPLOAD_SCHEMA, count, device_a, device_
 from transitcounts.operators import profiles
 from transitcounts.plans.export_jobs import EVENT, JOURNEY, ProfileExport
 from transitcounts.plans.facts import TripFacts
+from transitcounts.sinks.messages import counting_areas
 
 US = 1_000_000
 
@@ -236,3 +237,8 @@ def test_steps_after_the_reports_hardly_move_trips(spark):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def test_counts_of_a_door_are_searched_a_few_times_only(spark):
+    event = counting_areas(F.col("ev"), F.col("seq"), F.col("begin_us"), F.col("end_us"), "0", journey=False)
+    assert str(event).count("filter(") < 10
