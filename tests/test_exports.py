@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.report_fixture import (START, UPLOAD_SCHEMA, count, device_a, device_b, report, upload)
 from transitcounts.operators import profiles
+from transitcounts.plans import facts
 from transitcounts.plans.export_jobs import EVENT, JOURNEY, ProfileExport
 from transitcounts.plans.facts import TripFacts
 from transitcounts.sinks.messages import counting_areas
@@ -242,3 +243,10 @@ def test_steps_after_the_reports_hardly_move_trips(spark):
 def test_counts_of_a_door_are_searched_a_few_times_only(spark):
     event = counting_areas(F.col("ev"), F.col("seq"), F.col("begin_us"), F.col("end_us"), "0", journey=False)
     assert str(event).count("filter(") < 10
+
+
+def test_events_used_once_are_not_stored(spark, monkeypatch):
+    f = TripFacts(spark.createDataFrame([upload("a", device_a("V1")), upload("b", device_b("V1"))], UPLOAD_SCHEMA))
+    assert f.assigned.count() and f.ranks.count()
+    monkeypatch.setattr(facts, "materialize", lambda *_, **__: pytest.fail("stored once more"))
+    assert f.event_records.count() > 0
