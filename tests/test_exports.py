@@ -250,3 +250,10 @@ def test_events_used_once_are_not_stored(spark, monkeypatch):
     assert f.assigned.count() and f.ranks.count()
     monkeypatch.setattr(facts, "materialize", lambda *_, **__: pytest.fail("stored once more"))
     assert f.event_records.count() > 0
+
+
+def test_journeys_merge_devices_once(spark):
+    f = TripFacts(spark.createDataFrame([upload("a", device_a("V1")), upload("b", device_b("V1"))], UPLOAD_SCHEMA))
+    listed, _ = profiles.journey_stop_events(f.event_records, f.nominal, f.ranks)
+    plan = listed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("collect_list(ev#") == 2  # by position, then by trip
