@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.report_fixture import (START, UPLOAD_SCHEMA, count, device_a, device_b, report, upload)
-from transitcounts.operators import profiles
+from transitcounts.operators import counts, profiles
 from transitcounts.plans import facts
 from transitcounts.plans.export_jobs import EVENT, JOURNEY, ProfileExport
 from transitcounts.plans.facts import TripFacts
@@ -240,6 +240,19 @@ def test_steps_after_the_reports_hardly_move_trips(spark):
             spark.conf.set(key, value)
 
 
+def test_steps_by_trip_move_no_rows_with_default_settings(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+        f = TripFacts(spark.createDataFrame([upload("a", device_a("V1")), upload("b", device_b("V1"))], UPLOAD_SCHEMA))
+        steps = {"door counts": counts.door_counts(f.reports, partition=False),
+                 "hosts": f.hosts}
+        moved = [name for name, df in steps.items() if "Exchange" in df._jdf.queryExecution().executedPlan().toString()]
+        assert moved == []
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_counts_of_a_door_are_searched_a_few_times_only(spark):
     event = counting_areas(F.col("ev"), F.col("seq"), F.col("begin_us"), F.col("end_us"), "0", journey=False)
     assert str(event).count("filter(") < 10
