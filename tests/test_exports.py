@@ -246,7 +246,7 @@ def test_steps_by_trip_move_no_rows_with_default_settings(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
         f = TripFacts(spark.createDataFrame([upload("a", device_a("V1")), upload("b", device_b("V1"))], UPLOAD_SCHEMA))
         steps = {"door counts": counts.door_counts(f.reports, partition=False),
-                 "hosts": f.hosts}
+                 "hosts": f.hosts, "list": profiles.event_profile_list(f.event_records, f.ranks)}
         moved = [name for name, df in steps.items() if "Exchange" in df._jdf.queryExecution().executedPlan().toString()]
         assert moved == []
     finally:
