@@ -135,3 +135,9 @@ def test_ridership_projection_scales_counted_to_scheduled_trips(spark):
                                    "operation_day int, trip_id long, vehicle_id string, count_in long")
     got = sorted(map(tuple, analytics.line_ridership_projection(trips, counts).collect()))
     assert got == [("D", 20250602, 7, 3, 2, 8, 12.0), ("D", 20250602, 8, 1, 0, 0, None)]
+
+
+def test_each_way_of_reading_a_body_is_used_once(spark):
+    checked = rp.latest_uploads(spark.createDataFrame([upload("a", device_a("V1"))], UPLOAD_SCHEMA))
+    plan = checked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 2
